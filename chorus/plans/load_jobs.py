@@ -114,3 +114,79 @@ def register_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     location = f"{run_folder(spark, 'register_communities')}/communities"
     write_table(updated, location)
     return spark.read.schema(schemas.COMMUNITIES).parquet(location)
+
+
+# DuckDB statements of what the jobs above return, over views named after the tables.
+
+_EDITED_SQL = """CASE WHEN edited IS NULL OR edited IN ('', 'false') THEN false
+                WHEN try_cast(edited AS DOUBLE) = 0 THEN false ELSE true END"""
+
+NORMALIZED_COMMENTS_SQL = f"""
+    SELECT id, subreddit, parent_id, link_id, replace(author, chr(0), '') AS author,
+           to_timestamp(created) AS created, to_timestamp(created_utc) AS created_utc,
+           author_flair_text, author_flair_css_class AS author_flair_css,
+           {_EDITED_SQL} AS edited,
+           replace(body, chr(0), '') AS body
+    FROM raw_comments"""
+
+NORMALIZED_SUBMISSIONS_SQL = """
+    SELECT id, subreddit, replace(author, chr(0), '') AS author, author_flair_text,
+           author_flair_css_class AS author_flair_css, to_timestamp(created) AS created,
+           to_timestamp(created_utc) AS created_utc, domain, downs, ups, score, num_comments, name, permalink, url,
+           replace(selftext, chr(0), '') AS selftext, title
+    FROM raw_submissions"""
+
+NORMALIZED_HISTORY_SQL = """
+    SELECT id, replace(author, chr(0), '') AS author, subreddit, to_timestamp(created) AS created,
+           to_timestamp(created_utc) AS created_utc, author_flair_text, author_flair_css_class AS author_flair_css,
+           link_permalink, replace(body, chr(0), '') AS body
+    FROM raw_history"""
+
+NEW_RECORDS_SQL = """
+    SELECT id, CAST(count(*) AS BIGINT) AS records FROM raw_comments r
+    WHERE id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM comments c WHERE c.id = r.id)
+    GROUP BY id"""
+
+_REASON_SQL = """CASE WHEN id IS NULL THEN 'null_id'
+             WHEN length(id) > 15 THEN 'too_long:id'
+             WHEN length(subreddit) > 50 THEN 'too_long:subreddit'
+             WHEN length(parent_id) > 15 THEN 'too_long:parent_id'
+             WHEN length(link_id) > 15 THEN 'too_long:link_id'
+             WHEN length(author) > 20 THEN 'too_long:author'
+             WHEN length(author_flair_text) > 100 THEN 'too_long:author_flair_text'
+             WHEN length(author_flair_css) > 100 THEN 'too_long:author_flair_css'
+             WHEN length(body) > 50000 THEN 'too_long:body'
+             WHEN contains(id, chr(0)) OR contains(subreddit, chr(0)) OR contains(parent_id, chr(0))
+                  OR contains(link_id, chr(0)) OR contains(author, chr(0)) OR contains(author_flair_text, chr(0))
+                  OR contains(author_flair_css, chr(0)) OR contains(body, chr(0)) THEN 'nul'
+        END"""
+
+REJECTED_RECORDS_SQL = f"""
+    WITH normalized AS ({NORMALIZED_COMMENTS_SQL})
+    SELECT id, reject_reason FROM (SELECT id, {_REASON_SQL} AS reject_reason FROM normalized)
+    WHERE reject_reason IS NOT NULL"""
+
+INGEST_AUDIT_SQL = f"""
+    WITH normalized AS ({NORMALIZED_COMMENTS_SQL}),
+    tagged AS (SELECT id, {_REASON_SQL} IS NULL AS valid,
+                      id IN (SELECT id FROM comments WHERE id IS NOT NULL) AS known FROM normalized),
+    per_id AS (SELECT id, count(*) AS n, bool_or(valid) AS any_valid, bool_or(known) AS known
+               FROM tagged WHERE id IS NOT NULL GROUP BY id),
+    statuses(status) AS (VALUES ('inserted'), ('skipped'), ('failed')),
+    counts AS (
+        SELECT 'inserted' AS status, count(*) FILTER (WHERE NOT known AND any_valid) AS n FROM per_id
+        UNION ALL
+        SELECT 'skipped', coalesce(sum(CASE WHEN known THEN n ELSE n - 1 END), 0) FROM per_id
+        UNION ALL
+        SELECT 'failed', count(*) FILTER (WHERE NOT known AND NOT any_valid)
+                         + (SELECT count(*) FROM tagged WHERE id IS NULL) FROM per_id)
+    SELECT s.status, CAST(coalesce(c.n, 0) AS BIGINT) AS n FROM statuses s LEFT JOIN counts c USING (status)"""
+
+UPDATED_REGISTRY_SQL = """
+    WITH names AS (
+        SELECT subreddit, 0 AS source FROM communities WHERE subreddit IS NOT NULL
+        UNION ALL
+        SELECT DISTINCT subreddit, 1 FROM comments),
+    ranked AS (SELECT subreddit, row_number() OVER (PARTITION BY lower(subreddit) ORDER BY source, subreddit) AS rn
+               FROM names)
+    SELECT subreddit FROM ranked WHERE rn = 1"""

@@ -106,3 +106,104 @@ def term_trend_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     from chorus.functions.text import term_labels
     trend = _terms(spark, tables_dir, "day")
     return trends.stack_series(trend, "term", term_labels(COMPARED_TERMS))
+
+
+# DuckDB statements of what the reports above return, over views named after
+# the tables.  They join the hourly spine to the comments first, the way the
+# reports were first written, so they check the aggregate-first plans rather
+# than repeat them.
+
+def _spine_sql(start: str, end: str, key: str) -> str:
+    return f"""
+    ticks AS (
+        SELECT t FROM generate_series(date_trunc('hour', TIMESTAMP '{start}'), TIMESTAMP '{end}', INTERVAL 1 HOUR) g(t)
+        WHERE t BETWEEN TIMESTAMP '{start}' AND TIMESTAMP '{end}'),
+    buckets AS (SELECT DISTINCT strftime(t, '{key}') AS period FROM ticks)"""
+
+
+def _topic_trend_sql(key: str, start: str, end: str, excluded: bool = False) -> str:
+    exclusion = "AND NOT coalesce(lower(c.body) LIKE '%budget%', false)" if excluded else ""
+    return f"""
+    WITH {_spine_sql(start, end, key)},
+    series AS (SELECT DISTINCT subreddit FROM comments)
+    SELECT s.subreddit, b.period, CAST(count(DISTINCT c.id) AS BIGINT) AS n
+    FROM series s CROSS JOIN buckets b
+    LEFT JOIN comments c ON c.subreddit = s.subreddit
+        AND strftime(c.created_utc AT TIME ZONE 'UTC', '{key}') = b.period
+        AND (lower(c.body) LIKE '% solar %' OR lower(c.body) LIKE '%rocket%') {exclusion}
+    GROUP BY s.subreddit, b.period"""
+
+
+def _term_trend_sql(key: str) -> str:
+    return f"""
+    WITH {_spine_sql(*PERIOD, key)},
+    terms(term, pattern) AS (VALUES ('solar', '% solar %'), ('rocket', '%rocket%'), ('the', '% the %'))
+    SELECT tm.term, b.period, CAST(count(DISTINCT c.id) AS BIGINT) AS n
+    FROM terms tm CROSS JOIN buckets b
+    LEFT JOIN comments c ON c.subreddit = 'CasualCoffeeTalk'
+        AND strftime(c.created_utc AT TIME ZONE 'UTC', '{key}') = b.period
+        AND lower(c.body) LIKE tm.pattern
+    GROUP BY tm.term, b.period"""
+
+
+HOURLY_TOPIC_TREND_SQL = _topic_trend_sql("%Y%m%d%H", *PERIOD)
+DAILY_TOPIC_TREND_SQL = _topic_trend_sql("%Y%m%d", *PERIOD)
+WEEKLY_TOPIC_TREND_SQL = _topic_trend_sql("%G%V", *PERIOD)
+CALENDAR_WEEK_TOPIC_TREND_SQL = _topic_trend_sql("%Y%V", *FIRST_WEEK_2017)
+MONTHLY_TOPIC_TREND_SQL = _topic_trend_sql("%Y%m", *MONTH_PERIOD)
+DAILY_TOPIC_TREND_EXCLUDING_SQL = _topic_trend_sql("%Y%m%d", *PERIOD, excluded=True)
+HOURLY_TERM_TREND_SQL = _term_trend_sql("%Y%m%d%H")
+DAILY_TERM_TREND_SQL = _term_trend_sql("%Y%m%d")
+WEEKLY_TERM_TREND_SQL = _term_trend_sql("%G%V")
+
+STACKED_DAILY_TOPIC_TREND_SQL = f"""
+    WITH trend AS ({DAILY_TOPIC_TREND_SQL})
+    SELECT subreddit, period, n,
+           CAST(sum(n) OVER (PARTITION BY period ORDER BY subreddit ROWS UNBOUNDED PRECEDING) - n AS BIGINT) AS y0,
+           CAST(sum(n) OVER (PARTITION BY period ORDER BY subreddit ROWS UNBOUNDED PRECEDING) AS BIGINT) AS y1
+    FROM trend"""
+
+STACKED_DAILY_TERM_TREND_SQL = f"""
+    WITH trend AS ({DAILY_TERM_TREND_SQL}),
+    ordered AS (SELECT *, CASE term WHEN 'solar' THEN 1 WHEN 'rocket' THEN 2 ELSE 3 END AS pos FROM trend)
+    SELECT term, period, n,
+           CAST(sum(n) OVER (PARTITION BY period ORDER BY pos ROWS UNBOUNDED PRECEDING) - n AS BIGINT) AS y0,
+           CAST(sum(n) OVER (PARTITION BY period ORDER BY pos ROWS UNBOUNDED PRECEDING) AS BIGINT) AS y1
+    FROM ordered"""
+
+WEEKLY_TOPIC_MATRIX_SQL = f"""
+    WITH trend AS ({WEEKLY_TOPIC_TREND_SQL})
+    SELECT subreddit,
+           CAST(sum(CASE WHEN period = '201652' THEN n ELSE 0 END) AS BIGINT) AS "201652",
+           CAST(sum(CASE WHEN period = '201701' THEN n ELSE 0 END) AS BIGINT) AS "201701",
+           CAST(sum(CASE WHEN period = '201702' THEN n ELSE 0 END) AS BIGINT) AS "201702",
+           CAST(sum(CASE WHEN period = '201703' THEN n ELSE 0 END) AS BIGINT) AS "201703"
+    FROM trend GROUP BY subreddit"""
+
+DAILY_TREND_AXES_SQL = f"""
+    WITH {_spine_sql(*PERIOD, '%Y%m%d')},
+    series AS (SELECT DISTINCT subreddit FROM comments)
+    SELECT 'series' AS axis, CAST(row_number() OVER (ORDER BY subreddit) - 1 AS INT) AS position, subreddit AS value
+    FROM series
+    UNION ALL
+    SELECT 'period', CAST(row_number() OVER (ORDER BY period) - 1 AS INT), period FROM buckets"""
+
+TERM_MATCHES_SQL = """
+    WITH terms(term, pattern) AS (VALUES ('solar', '% solar %'), ('rocket', '%rocket%'), ('the', '% the %'),
+                                         ('CIA', '%CIA%'))
+    SELECT DISTINCT tm.term, c.id FROM comments c JOIN terms tm ON lower(c.body) LIKE tm.pattern"""
+
+CHART_WEEKLY_TOPIC_TREND_SQL = f"""
+    WITH {_spine_sql(*QUARTER, '%G%V')},
+    series(subreddit, pos) AS (VALUES ('CasualCoffeeTalk', 1), ('PixelGardening', 2), ('MapMakers', 3)),
+    trend AS (
+        SELECT s.subreddit, s.pos, b.period, CAST(count(DISTINCT c.id) AS BIGINT) AS n
+        FROM series s CROSS JOIN buckets b
+        LEFT JOIN comments c ON c.subreddit = s.subreddit
+            AND strftime(c.created_utc AT TIME ZONE 'UTC', '%G%V') = b.period
+            AND (lower(c.body) LIKE '% solar %' OR lower(c.body) LIKE '%rocket%')
+        GROUP BY s.subreddit, s.pos, b.period)
+    SELECT subreddit, period, n,
+           CAST(sum(n) OVER (PARTITION BY period ORDER BY pos ROWS UNBOUNDED PRECEDING) - n AS BIGINT) AS y0,
+           CAST(sum(n) OVER (PARTITION BY period ORDER BY pos ROWS UNBOUNDED PRECEDING) AS BIGINT) AS y1
+    FROM trend"""
