@@ -108,7 +108,10 @@ def comment_store(location: str, snapshots: Sequence[str] = ()) -> Store:
 
 
 def history_store(location: str, snapshots: Sequence[str] = ()) -> Store:
-    return Store(schemas.USER_COMMENTS, location, list(snapshots))
+    """Histories span years per user and are read per user, so they are
+    clustered by user rather than split into date folders."""
+    return Store(schemas.USER_COMMENTS, location, list(snapshots), partition_by_date=False,
+                 cluster_by=("author",))
 
 
 def submission_store(location: str, snapshots: Sequence[str] = ()) -> Store:

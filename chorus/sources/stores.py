@@ -26,11 +26,19 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 @dataclass
 class Store:
-    """A stored table: `location` receives appends; `snapshots` are read along with it."""
+    """A stored table: `location` receives appends; `snapshots` are read along with it.
+
+    With `partition_by_date` new rows go to `created_date` folders; without it
+    they are written clustered by `cluster_by` (for example the user key of a
+    history, whose rows span years), so each append writes few files and
+    Parquet statistics still let lookups skip row groups.
+    """
 
     schema: T.StructType
     location: str
     snapshots: list[str] = field(default_factory=list)
+    partition_by_date: bool = True
+    cluster_by: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored rows in the table layout; empty when nothing is stored yet."""
@@ -38,9 +46,11 @@ class Store:
         parts = [spark.read.schema(self.schema).parquet(p).select(*cols)
                  for p in self.snapshots if exists(spark, p)]
         if exists(spark, self.location):
-            with_date = T.StructType(list(self.schema.fields)
-                                     + [T.StructField(schemas.PARTITION_COLUMN, T.DateType(), True)])
-            parts.append(spark.read.schema(with_date).parquet(self.location).select(*cols))
+            layout = self.schema
+            if self.partition_by_date:
+                layout = T.StructType(list(self.schema.fields)
+                                      + [T.StructField(schemas.PARTITION_COLUMN, T.DateType(), True)])
+            parts.append(spark.read.schema(layout).parquet(self.location).select(*cols))
         if not parts:
             return spark.createDataFrame([], self.schema)
         out = parts[0]
@@ -53,8 +63,11 @@ class Store:
         return Store(self.schema, self.location).read(spark)
 
     def append(self, df: DataFrame) -> None:
-        """Append rows, partitioned by the UTC date of `created_utc`."""
-        append_partitioned(df, self.location)
+        """Append rows, partitioned by the UTC date of `created_utc` or clustered."""
+        if self.partition_by_date:
+            append_partitioned(df, self.location)
+        else:
+            append_clustered(df, self.location, self.cluster_by)
 
 
 def append_partitioned(df: DataFrame, location: str, ts_col: str = "created_utc") -> None:
@@ -69,5 +82,11 @@ def append_partitioned(df: DataFrame, location: str, ts_col: str = "created_utc"
         .write.mode("append").partitionBy(schemas.PARTITION_COLUMN).parquet(location))
 
 
+def append_clustered(df: DataFrame, location: str, cluster_by: tuple[str, ...] = ()) -> None:
+    """Append rows without partition folders, range-clustered by `cluster_by`."""
+    keys = [F.lower(F.col(c)) if c == "author" else F.col(c) for c in cluster_by] or [F.col("id")]
+    df.repartitionByRange(*keys, F.col("id")).sortWithinPartitions(*keys).write.mode("append").parquet(location)
+
+
 def write_table(df: DataFrame, location: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(location)

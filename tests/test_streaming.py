@@ -64,3 +64,19 @@ def test_stream_trend_survives_a_restart(spark):
     go()
     got = {(r["period"], r["n"]) for r in spark.read.parquet(f"{run}/trend").collect()}
     assert got == {("2017010110", 2), ("2017010111", 1), ("2017010102", 1)}
+
+
+def test_bounded_dedup_drops_repeats_and_records_past_the_delay(spark):
+    from chorus.streaming.ingest import dedup_within, stream_comments
+
+    run = run_folder(spark, "test-stream-bounded")
+    landed = f"{run}/landed"
+    land(spark, landed, "b1", [record("a", 10), record("b", 10), record("a", 10)])
+    land(spark, landed, "b2", [record("c", 11), record("b", 10)])
+    land(spark, landed, "b3", [record("late", 2), record("d", 12)])
+    seed = spark.createDataFrame([("d",)], "id string")
+    stream = dedup_within(stream_comments(spark, f"{landed}/*", max_files_per_trigger=1), "1 hour", seed)
+    q = (stream.writeStream.format("parquet").option("path", f"{run}/out")
+         .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sorted(r["id"] for r in spark.read.parquet(f"{run}/out").collect()) == ["a", "b", "c"]
