@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chorus.functions.time import MICROS_PER_HOUR, bucket_key
+from chorus.schemas import PARTITION_COLUMN
 
 UTC = timezone.utc
 HOUR = timedelta(hours=1)
@@ -98,6 +99,15 @@ class Period:
             return F.lit(False)
         return (ts >= F.lit(self.lower)) & (ts < F.lit(self.upper))
 
+    def prune(self, df: DataFrame, ts_col: str = "created_utc") -> DataFrame:
+        """Rows of `df` inside the bucket edges.  On a store read with its
+        `created_date` partition column the same range also prunes folders."""
+        out = df.where(self.contains(F.col(ts_col)))
+        if self.lower is not None and PARTITION_COLUMN in df.columns:
+            last_day = (self.upper - timedelta(microseconds=1)).date()
+            out = out.where(F.col(PARTITION_COLUMN).between(F.lit(self.lower.date()), F.lit(last_day)))
+        return out
+
     def key(self, ts: F.Column) -> F.Column:
         return bucket_key(ts, self.grain, self.week_key)
 

@@ -122,7 +122,7 @@ def user_activity_trend(history: DataFrame, start: str | datetime, end: str | da
     period = period_buckets(spark, start, end, grain)
     rows = _for_users(history, users)
     ts = F.col("created_utc")
-    counts = (rows.where(period.contains(ts))
+    counts = (period.prune(rows)
               .select(author_key().alias("author_key"), period.key(ts).alias("period"), "id")
               .where(F.col("period").isin(list(period.keys)))
               .groupBy("author_key", "period").agg(F.countDistinct("id").alias("n")))

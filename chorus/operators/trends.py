@@ -47,14 +47,16 @@ def fill_gaps(counts: DataFrame, series: DataFrame, series_col: str, period: Per
 def community_trend(comments: DataFrame, terms: Sequence[str], start: str | datetime,
                     end: str | datetime, grain: str = "day", subreddits: Sequence[str] | None = None,
                     exclude: Sequence[str] = (), week_key: str = "iso", approx: bool = False,
-                    rsd: float = 0.01) -> DataFrame:
+                    rsd: float = 0.01, series: DataFrame | None = None) -> DataFrame:
     """Distinct comments mentioning any term, per community and bucket, zero-filled.
 
     A comment matching several terms counts once; repeated rows of an id count
     once.  With `exclude`, a comment counts only if it matches none of those
-    terms.  Series are `subreddits` (exact names, any order) or every distinct
-    community of `comments`.  `approx` uses HyperLogLog++ sketches with relative
-    standard deviation `rsd`, which skips the shuffle by id.
+    terms.  Series are `subreddits` (exact names, any order), a `series`
+    DataFrame with a `subreddit` column (such as a maintained list of the
+    store's communities, which spares a scan of the whole store), or every
+    distinct community of `comments`.  `approx` uses HyperLogLog++ sketches
+    with relative standard deviation `rsd`, which skips the shuffle by id.
     """
     spark = comments.sparkSession
     period = period_buckets(spark, start, end, grain, week_key)
@@ -62,10 +64,12 @@ def community_trend(comments: DataFrame, terms: Sequence[str], start: str | date
     wanted = matches_any("body", terms)
     if exclude:
         wanted = wanted & ~matches_any("body", exclude)
-    rows = comments.where(period.contains(ts) & wanted)
+    rows = period.prune(comments).where(wanted)
     if subreddits is not None:
         rows = rows.where(F.col("subreddit").isin(list(subreddits)))
         series = spark.createDataFrame([(s,) for s in dict.fromkeys(subreddits)], "subreddit string")
+    elif series is not None:
+        series = series.select("subreddit").distinct()
     else:
         series = comments.select("subreddit").distinct()
     keyed = rows.select("subreddit", period.key(ts).alias("period"), "id")
@@ -86,8 +90,7 @@ def term_trend(comments: DataFrame, subreddit: str, terms: Sequence[str], start:
     labels = term_labels(terms)
     period = period_buckets(spark, start, end, grain, week_key)
     ts = F.col("created_utc")
-    rows = comments.where(period.contains(ts) & (F.col("subreddit") == F.lit(subreddit))
-                          & matches_any("body", terms))
+    rows = period.prune(comments).where((F.col("subreddit") == F.lit(subreddit)) & matches_any("body", terms))
     tagged = rows.select(F.explode(matched_labels("body", terms)).alias("term"),
                          period.key(ts).alias("period"), "id")
     tagged = tagged.where(F.col("period").isin(list(period.keys)))

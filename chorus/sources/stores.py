@@ -42,7 +42,19 @@ class Store:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored rows in the table layout; empty when nothing is stored yet."""
+        return self._read(spark, False)
+
+    def read_partitioned(self, spark: SparkSession) -> DataFrame:
+        """The stored rows of the append folder with their `created_date`, so
+        that date filters prune folders.  Snapshots are not included."""
+        if not self.partition_by_date:
+            raise ValueError("store is not partitioned by date")
+        return Store(self.schema, self.location)._read(spark, True)
+
+    def _read(self, spark: SparkSession, keep_date: bool) -> DataFrame:
         cols = [F.col(f.name) for f in self.schema.fields]
+        if keep_date:
+            cols.append(F.col(schemas.PARTITION_COLUMN))
         parts = [spark.read.schema(self.schema).parquet(p).select(*cols)
                  for p in self.snapshots if exists(spark, p)]
         if exists(spark, self.location):
@@ -52,7 +64,11 @@ class Store:
                                       + [T.StructField(schemas.PARTITION_COLUMN, T.DateType(), True)])
             parts.append(spark.read.schema(layout).parquet(self.location).select(*cols))
         if not parts:
-            return spark.createDataFrame([], self.schema)
+            empty = self.schema
+            if keep_date:
+                empty = T.StructType(list(self.schema.fields)
+                                     + [T.StructField(schemas.PARTITION_COLUMN, T.DateType(), True)])
+            return spark.createDataFrame([], empty)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

@@ -57,6 +57,7 @@ CASES = {
     "thread_depth": (store_reports.thread_depth, store_reports.THREAD_DEPTH_SQL),
     "flatten_threads": (store_reports.flatten_threads, store_reports.FLATTEN_THREADS_SQL),
     "flatten_tweets": (store_reports.flatten_tweets, store_reports.FLATTEN_TWEETS_SQL),
+    "tweet_export": (store_reports.tweet_export, store_reports.FLATTEN_TWEETS_SQL),
     "normalize_comments": (load_jobs.normalize_comments_job, load_jobs.NORMALIZED_COMMENTS_SQL),
     "normalize_submissions": (load_jobs.normalize_submissions_job, load_jobs.NORMALIZED_SUBMISSIONS_SQL),
     "normalize_history": (load_jobs.normalize_history_job, load_jobs.NORMALIZED_HISTORY_SQL),

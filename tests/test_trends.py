@@ -3,6 +3,8 @@ the whole-hour tick rule, ISO and calendar week keys, raw LIKE patterns."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from chorus.functions.text import like_pattern, term_label, term_labels
@@ -123,3 +125,26 @@ def test_period_keys_come_from_whole_hours(spark):
     p = period_buckets(spark, "2016-12-30 10:30:00", "2017-01-17 12:00:00", "hour")
     assert p.keys[0] == "2016123011" and p.keys[-1] == "2017011712"
     assert period_buckets(spark, "2017-01-01 10:10", "2017-01-01 10:50", "hour").keys == ()
+
+
+def test_store_partitions_are_pruned(spark):
+    from chorus.plans.loading import comment_store
+    from chorus.session import run_folder
+
+    store = comment_store(f"{run_folder(spark, 'test-prune')}/comments")
+    store.append(golden_comments(spark))
+    stored = store.read_partitioned(spark)
+    t = trends.community_trend(stored, [CIA, FBI], "2017-01-01", "2017-01-04 23:59:59", "day")
+    assert series(t, "subreddit") == {"alpha": [1, 1, 0, 0], "beta": [0, 1, 0, 1]}
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        scan = re.sub(r"#\d+", "", t._jdf.queryExecution().executedPlan().toString())
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "PartitionFilters: [isnotnull(created_date), (created_date >= 2017-01-01), (created_date <= 2017-01-04)]" in scan
+
+
+def test_series_can_come_from_a_list_of_communities(spark):
+    listed = spark.createDataFrame([("alpha",), ("gamma",)], "subreddit string")
+    t = trends.community_trend(golden_comments(spark), [CIA], "2017-01-01", "2017-01-02 23:00", "day", series=listed)
+    assert series(t, "subreddit") == {"alpha": [1, 1], "gamma": [0, 0]}
