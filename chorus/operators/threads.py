@@ -82,11 +82,16 @@ def thread_depth(comments: DataFrame) -> DataFrame:
         F.when(is_top, F.lit(0)).alias("depth"),
         F.when(is_top, F.col("id")).alias("root_id"),
     ).checkpoint()
-    open_count = state.where(F.col("status") == "open").count()
+    # Settled ids never change again, so each step rewrites only the open ids;
+    # lookups read the settled parts written so far plus the open ones.
+    settled = [state.where(F.col("status") != "open")]
+    active = state.where(F.col("status") == "open")
+    open_count = active.count()
     while open_count:
-        settled = state.where(F.col("status") != "open")
-        active = state.where(F.col("status") == "open")
-        target = state.select(F.col("id").alias("_tid"), F.col("status").alias("_ts"), F.col("anc").alias("_ta"),
+        known = settled[0]
+        for part in settled[1:] + [active]:
+            known = known.unionByName(part)
+        target = known.select(F.col("id").alias("_tid"), F.col("status").alias("_ts"), F.col("anc").alias("_ta"),
                               F.col("dist").alias("_td"), F.col("depth").alias("_tdepth"),
                               F.col("root_id").alias("_troot"))
         step = active.join(target, active["anc"] == target["_tid"], "left")
@@ -99,11 +104,15 @@ def thread_depth(comments: DataFrame) -> DataFrame:
             F.when(ts == "open", F.col("dist") + F.col("_td")).alias("dist"),
             F.when(ts == "done", F.col("dist") + F.col("_tdepth")).alias("depth"),
             F.when(ts == "done", F.col("_troot")).alias("root_id"),
-        )
-        state = settled.unionByName(stepped).checkpoint()
-        still_open = state.where(F.col("status") == "open").count()
+        ).checkpoint()
+        settled.append(stepped.where(F.col("status") != "open"))
+        active = stepped.where(F.col("status") == "open")
+        still_open = active.count()
         if still_open == open_count:
             break
         open_count = still_open
+    state = active
+    for part in settled:
+        state = state.unionByName(part)
     return state.select("id", F.when(F.col("status") == "done", F.col("depth")).cast("int").alias("depth"),
                         F.when(F.col("status") == "done", F.col("root_id")).alias("root_id"))
