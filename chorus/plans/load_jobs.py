@@ -12,6 +12,7 @@ from chorus.operators.dedup import audit_counts, new_records as unstored_ids
 from chorus.operators.normalize import normalize_comments, normalize_history, normalize_submissions
 from chorus.operators.threads import flatten_threads
 from chorus.operators.validate import rejected_records as rejects
+from chorus.plans.store_reports import FLATTEN_THREADS_SQL
 from chorus.plans.loading import (LoadResult, classify, comment_store, history_store, load_batch,
                                   newest_history, submission_store)
 from chorus.session import run_folder
@@ -190,3 +191,100 @@ UPDATED_REGISTRY_SQL = """
     ranked AS (SELECT subreddit, row_number() OVER (PARTITION BY lower(subreddit) ORDER BY source, subreddit) AS rn
                FROM names)
     SELECT subreddit FROM ranked WHERE rn = 1"""
+
+# The loads keep, of several valid records of one new key, the greatest by
+# their columns in layout order (nulls lowest).  Ordering every column
+# descending with nulls last picks the same record in DuckDB.
+
+
+def _greatest_first(columns: list[str], keys: tuple[str, ...]) -> str:
+    return ", ".join(f"{c} DESC NULLS LAST" for c in columns if c not in keys)
+
+
+def _nul_in(columns: list[str]) -> str:
+    return " OR ".join(f"contains({c}, chr(0))" for c in columns)
+
+
+_COMMENT_COLUMNS = schemas.column_names(schemas.COMMENTS)
+_HISTORY_COLUMNS = schemas.column_names(schemas.USER_COMMENTS)
+_SUBMISSION_COLUMNS = schemas.column_names(schemas.SUBMISSIONS)
+
+
+def _appended_sql(normalized: str, stored: str, columns: list[str], reason: str) -> str:
+    return f"""
+    WITH normalized AS ({normalized}),
+    fresh AS (SELECT * FROM normalized
+              WHERE id IS NOT NULL AND ({reason}) IS NULL
+                AND id NOT IN (SELECT id FROM {stored} WHERE id IS NOT NULL)),
+    ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_greatest_first(columns, ('id',))}) AS rn
+               FROM fresh)
+    SELECT {', '.join(columns)} FROM ranked WHERE rn = 1"""
+
+
+_SUBMISSION_REASON_SQL = f"""CASE WHEN id IS NULL THEN 'null_id'
+             WHEN length(id) > 15 OR length(subreddit) > 50 OR length(author) > 20
+                  OR length(author_flair_text) > 100 OR length(author_flair_css) > 100 OR length(domain) > 1000
+                  OR length(name) > 15 OR length(permalink) > 100 OR length(url) > 1000
+                  OR length(selftext) > 40000 OR length(title) > 1000 THEN 'too_long'
+             WHEN {_nul_in(['id', 'subreddit', 'author', 'author_flair_text', 'author_flair_css', 'domain', 'name',
+                            'permalink', 'url', 'selftext', 'title'])} THEN 'nul' END"""
+
+_HISTORY_REASON_SQL = f"""CASE WHEN id IS NULL THEN 'null_id'
+             WHEN length(id) > 15 OR length(subreddit) > 50 OR length(author) > 20
+                  OR length(author_flair_text) > 100 OR length(author_flair_css) > 100
+                  OR length(body) > 50000 THEN 'too_long'
+             WHEN {_nul_in(['id', 'author', 'subreddit', 'author_flair_text', 'author_flair_css', 'link_permalink',
+                            'body'])} THEN 'nul' END"""
+
+APPENDED_COMMENTS_SQL = _appended_sql(NORMALIZED_COMMENTS_SQL, "comments", _COMMENT_COLUMNS, _REASON_SQL)
+APPENDED_SUBMISSIONS_SQL = _appended_sql(NORMALIZED_SUBMISSIONS_SQL, "submissions", _SUBMISSION_COLUMNS,
+                                         _SUBMISSION_REASON_SQL)
+
+
+APPENDED_THREAD_COMMENTS_SQL = _appended_sql(FLATTEN_THREADS_SQL, "comments", _COMMENT_COLUMNS, _REASON_SQL)
+
+
+APPENDED_HISTORY_SQL = f"""
+    WITH normalized AS ({NORMALIZED_HISTORY_SQL}),
+    keyed AS (SELECT *, lower(author) AS author_key FROM normalized),
+    latest AS (SELECT author_key, id, max(created_utc) AS t FROM keyed WHERE created_utc IS NOT NULL GROUP BY 1, 2),
+    kept AS (SELECT author_key, id FROM (
+                 SELECT *, row_number() OVER (PARTITION BY author_key ORDER BY t DESC, id DESC) AS rn FROM latest)
+             WHERE rn <= {HISTORY_CAP}),
+    fresh AS (SELECT k.* FROM keyed k JOIN kept USING (author_key, id)
+              WHERE ({_HISTORY_REASON_SQL}) IS NULL
+                AND NOT EXISTS (SELECT 1 FROM user_comments u WHERE u.id = k.id AND lower(u.author) = k.author_key)),
+    ranked AS (SELECT *, row_number() OVER (PARTITION BY author_key, id
+                                            ORDER BY {_greatest_first(_HISTORY_COLUMNS, ('id',))}) AS rn
+               FROM fresh)
+    SELECT {', '.join(_HISTORY_COLUMNS)} FROM ranked WHERE rn = 1"""
+
+_PROFILE_HISTORY_SQL = f"""
+    loaded AS (SELECT * FROM user_comments UNION ALL SELECT * FROM ({APPENDED_HISTORY_SQL})),
+    users AS (SELECT DISTINCT lower(replace(author, chr(0), '')) AS author_key FROM raw_history)"""
+
+PROFILE_SHARE_SQL = f"""
+    WITH {_PROFILE_HISTORY_SQL},
+    counts AS (SELECT lower(author) AS author_key, subreddit, count(*) AS post_count FROM loaded
+               WHERE lower(author) IN (SELECT author_key FROM users) GROUP BY 1, 2)
+    SELECT author_key, subreddit, CAST(post_count AS BIGINT) AS post_count,
+           CAST(sum(post_count) OVER (PARTITION BY author_key) AS BIGINT) AS total,
+           post_count / sum(post_count) OVER (PARTITION BY author_key) AS share
+    FROM counts"""
+
+PROFILE_SCHEDULE_SQL = f"""
+    WITH {_PROFILE_HISTORY_SQL},
+    registered AS (SELECT DISTINCT lower(subreddit) AS name FROM communities WHERE subreddit IS NOT NULL),
+    pairs AS (SELECT DISTINCT id, lower(author) AS author_key FROM loaded),
+    merged AS (
+        SELECT lower(author) AS author_key, created_utc FROM loaded
+        UNION ALL
+        SELECT lower(c.author), c.created_utc FROM comments c
+        WHERE c.author IS NOT NULL AND lower(c.subreddit) IN (SELECT name FROM registered)
+          AND NOT EXISTS (SELECT 1 FROM pairs p WHERE p.id = c.id AND p.author_key = lower(c.author))),
+    cells AS (SELECT CAST(d AS INT) AS dow, CAST(h AS INT) AS hour FROM range(7) a(d), range(24) b(h))
+    SELECT u.author_key, c.dow, c.hour, CAST(count(m.author_key) AS BIGINT) AS n
+    FROM users u CROSS JOIN cells c
+    LEFT JOIN merged m ON m.author_key = u.author_key AND m.created_utc IS NOT NULL
+        AND dayofweek(m.created_utc AT TIME ZONE 'UTC') = c.dow AND hour(m.created_utc AT TIME ZONE 'UTC') = c.hour
+    GROUP BY u.author_key, c.dow, c.hour"""

@@ -65,6 +65,13 @@ CASES = {
     "rejected_records": (load_jobs.rejected_records, load_jobs.REJECTED_RECORDS_SQL),
     "ingest_audit": (load_jobs.ingest_audit, load_jobs.INGEST_AUDIT_SQL),
     "register_communities": (load_jobs.register_communities, load_jobs.UPDATED_REGISTRY_SQL),
+    "append_comments": (load_jobs.append_comments, load_jobs.APPENDED_COMMENTS_SQL),
+    "comment_backfill_load": (load_jobs.comment_backfill_load, load_jobs.APPENDED_THREAD_COMMENTS_SQL),
+    "submission_load": (load_jobs.submission_load, load_jobs.APPENDED_SUBMISSIONS_SQL),
+    "history_load": (load_jobs.history_load, load_jobs.APPENDED_HISTORY_SQL),
+    "user_profile_schedule": (load_jobs.user_profile_schedule, load_jobs.PROFILE_SCHEDULE_SQL),
+    "user_profile_share": (load_jobs.user_profile_share, load_jobs.PROFILE_SHARE_SQL),
+    "comment_stream_ingest": (stream_jobs.comment_stream_ingest, load_jobs.APPENDED_COMMENTS_SQL),
     "stream_community_trend_hour": (stream_jobs.stream_community_trend_hour,
                                     stream_jobs.STREAM_HOURLY_TOPIC_TREND_SQL),
 }
