@@ -30,10 +30,17 @@ def stored_keys(store: DataFrame, batch_keys: DataFrame, keys: Sequence[str],
     return store.select(*keys).join(probe, list(keys), "left_semi").distinct()
 
 
-def new_records(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+def new_records(incoming: DataFrame, stored: DataFrame, lookback: int | None = None) -> DataFrame:
     """(id, records): each non-null incoming id not in the store, with its row count.
-    Incoming rows are counted per id before the lookup."""
+
+    Incoming rows are counted per id before the lookup.  With `lookback`,
+    only the store's newest `lookback` ids count as stored, the way a
+    collector that remembers a bounded window of ids behaves.
+    """
     per_id = incoming.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("records"))
+    if lookback is not None:
+        from chorus.operators.profiles import newest_ids
+        stored = newest_ids(stored, lookback).select("id")
     known = stored_keys(stored, per_id, ["id"])
     return per_id.join(known, "id", "left_anti")
 

@@ -17,8 +17,15 @@ from chorus.operators.buckets import period_buckets
 from chorus.operators.trends import fill_gaps
 
 
-def by_author(comments: DataFrame, users: Sequence[str]) -> DataFrame:
-    """Rows of the named users, names compared lower-cased; null authors never match."""
+def by_author(comments: DataFrame, users: Sequence[str] | DataFrame) -> DataFrame:
+    """Rows of the chosen users, names compared lower-cased; null authors never match.
+
+    `users` is a list of names, or a DataFrame with an `author` column for
+    many users, which becomes a semi join.
+    """
+    if isinstance(users, DataFrame):
+        keys = users.select(author_key("author").alias("_user")).where(F.col("_user").isNotNull()).distinct()
+        return comments.join(keys, author_key(comments["author"]) == keys["_user"], "left_semi")
     names = list(dict.fromkeys(u.lower() for u in users))
     return comments.where(author_key().isin(names))
 

@@ -5,16 +5,16 @@ under the session's checkpoint directory."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+
 from chorus import schemas
-from chorus.functions.text import author_key, strip_nul
-from chorus.operators import profiles, registry, schedules
+from chorus.operators import registry
 from chorus.operators.dedup import audit_counts, new_records as unstored_ids
 from chorus.operators.normalize import normalize_comments, normalize_history, normalize_submissions
 from chorus.operators.threads import flatten_threads
 from chorus.operators.validate import rejected_records as rejects
+from chorus.plans.loading import (LoadResult, UserProfile, classify, comment_store, history_store, load_batch,
+                                  newest_history, submission_store, user_profile)
 from chorus.plans.store_reports import FLATTEN_THREADS_SQL
-from chorus.plans.loading import (LoadResult, classify, comment_store, history_store, load_batch,
-                                  newest_history, submission_store)
 from chorus.session import run_folder
 from chorus.sources.stores import write_table
 from chorus.sources.tables import load, table_path
@@ -50,36 +50,29 @@ def submission_load(spark: SparkSession, tables_dir: str) -> DataFrame:
                  schemas.SUBMISSION_LIMITS).inserted
 
 
-def _history_load(spark: SparkSession, tables_dir: str, job: str) -> tuple[LoadResult, DataFrame, DataFrame]:
-    raw = load(spark, tables_dir, "raw_history")
-    listing = newest_history(normalize_history(raw), HISTORY_CAP)
+def _profile(spark: SparkSession, tables_dir: str, job: str) -> UserProfile:
     run = run_folder(spark, job)
     store = history_store(f"{run}/user_comments", [table_path(tables_dir, "user_comments")])
-    result = load_batch(listing, store, f"{run}/staging", schemas.HISTORY_LIMITS, ("author_key", "id"),
-                        rejected_location=f"{run}/user_comments_rejected",
-                        audit_location=f"{run}/user_comments_audit")
-    users = raw.select(author_key(strip_nul("author")).alias("author_key")).distinct()
-    return result, store.read(spark), users
+    return user_profile(load(spark, tables_dir, "raw_history"), load(spark, tables_dir, "comments"),
+                        load(spark, tables_dir, "communities"), store, f"{run}/staging", HISTORY_CAP)
 
 
 def history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed histories (newest 1,000 per user) appended to the history store."""
-    result, _, _ = _history_load(spark, tables_dir, "history_load")
-    return result.inserted
+    raw = load(spark, tables_dir, "raw_history")
+    listing = newest_history(normalize_history(raw), HISTORY_CAP)
+    return _load(spark, tables_dir, "history_load", listing, "user_comments", history_store,
+                 schemas.HISTORY_LIMITS, ("author_key", "id")).inserted
 
 
 def user_profile_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the landed histories, then the merged schedule of their users."""
-    _, history, users = _history_load(spark, tables_dir, "user_profile_schedule")
-    return schedules.merged_schedule(history, load(spark, tables_dir, "comments"),
-                                     load(spark, tables_dir, "communities"), users=users)
+    return _profile(spark, tables_dir, "user_profile_schedule").schedule
 
 
 def user_profile_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the landed histories, then each of their users' community shares."""
-    _, history, users = _history_load(spark, tables_dir, "user_profile_share")
-    mine = history.join(users, author_key(history["author"]) == users["author_key"], "left_semi")
-    return profiles.community_share(mine)
+    return _profile(spark, tables_dir, "user_profile_share").share
 
 
 def normalize_comments_job(spark: SparkSession, tables_dir: str) -> DataFrame:

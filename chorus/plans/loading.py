@@ -116,3 +116,28 @@ def history_store(location: str, snapshots: Sequence[str] = ()) -> Store:
 
 def submission_store(location: str, snapshots: Sequence[str] = ()) -> Store:
     return Store(schemas.SUBMISSIONS, location, list(snapshots))
+
+
+@dataclass
+class UserProfile:
+    schedule: DataFrame
+    share: DataFrame
+    loaded: LoadResult
+
+
+def user_profile(raw_history: DataFrame, comments: DataFrame, communities: DataFrame | None, store: Store,
+                 work_dir: str, n: int = 1000, tz: str | None = None) -> UserProfile:
+    """Load landed histories into the history store, then report each of their
+    users' merged posting schedule and community shares from the grown store."""
+    from chorus.functions.text import strip_nul
+    from chorus.operators.normalize import normalize_history
+    from chorus.operators.profiles import community_share
+    from chorus.operators.schedules import merged_schedule
+
+    loaded = load_batch(newest_history(normalize_history(raw_history), n), store, work_dir,
+                        schemas.HISTORY_LIMITS, ("author_key", "id"))
+    users = raw_history.select(author_key(strip_nul("author")).alias("author_key")).distinct()
+    history = store.read(raw_history.sparkSession)
+    mine = history.join(users, author_key(history["author"]) == users["author_key"], "left_semi")
+    return UserProfile(merged_schedule(history, comments, communities, users=users, tz=tz),
+                       community_share(mine), loaded)

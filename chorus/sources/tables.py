@@ -93,8 +93,10 @@ def read_tweets(spark: SparkSession, location: str, users: list[str] | None = No
     """
     if fmt == "json":
         raw = spark.read.schema(_TWEET_JSON).json(location)
+        # Spark does not parse weekday names, so the leading weekday is dropped.
+        without_weekday = F.regexp_replace(F.col("created_at"), r"^[A-Za-z]{3} ", "")
         created = F.coalesce(
-            F.try_to_timestamp(F.col("created_at"), F.lit("EEE MMM dd HH:mm:ss Z yyyy")),
+            F.try_to_timestamp(without_weekday, F.lit("MMM dd HH:mm:ss Z yyyy")),
             F.try_to_timestamp(F.col("created_at")),
         )
         df = raw.select(

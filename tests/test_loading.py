@@ -94,3 +94,35 @@ def test_same_second_submissions(spark):
 
 def test_run_folders_are_fresh(spark):
     assert run_folder(spark, "x") != run_folder(spark, "x")
+
+
+def test_lookback_limits_what_counts_as_stored(spark):
+    from chorus.operators.dedup import new_records
+
+    stored = rows_of(spark, schemas.COMMENTS, [dict(id="old", created_utc=at("2016-01-01 00:00:00")),
+                                               dict(id="new", created_utc=at("2017-01-01 00:00:00"))])
+    incoming = raw(spark, [dict(id="old"), dict(id="new"), dict(id="n1"), dict(id="n1")])
+    assert sorted(tuple(r) for r in new_records(incoming, stored).collect()) == [("n1", 2)]
+    assert sorted(tuple(r) for r in new_records(incoming, stored, lookback=1).collect()) == [("n1", 2), ("old", 1)]
+
+
+def test_by_author_accepts_a_table_of_users(spark):
+    from chorus.operators.profiles import by_author
+    from tests.fixtures import golden_comments
+
+    users = spark.createDataFrame([("ANN",), (None,)], "author string")
+    assert sorted(r["id"] for r in by_author(golden_comments(spark), users).collect()) == ["c1", "c2", "c4"]
+
+
+def test_json_tweets_in_the_service_layout(spark, tmp_path):
+    from chorus.sources.tables import read_tweets
+
+    # A made-up message in the service's own JSON layout.
+    path = tmp_path / "tweets.json"
+    path.write_text('{"id": 7, "user": {"screen_name": "carol"}, "created_at": "Sun Jan 01 00:00:00 +0000 2017", '
+                    '"lang": "en", "favorite_count": 1, "retweet_count": 0, "retweeted": false, '
+                    '"entities": {"hashtags": [{"text": "x"}], "urls": []}, "text": "hello"}\n')
+    df = read_tweets(spark, str(path), users=["carol"], fmt="json")
+    row = df.first()
+    assert row["author"]["screen_name"] == "carol"
+    assert row["created_at"] == at("2017-01-01 00:00:00").replace(tzinfo=None)
