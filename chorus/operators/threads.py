@@ -1,18 +1,21 @@
 """Comment trees: flattening fetched trees and walking parent links.
 
 Spark schemas cannot recurse, so both operators iterate, one small action
-per step, and cut the lineage after every step with a reliable checkpoint
-in the session's shared checkpoint directory.
+per step.  Each step is written as a Parquet table in a work folder under
+the session's shared checkpoint directory, which cuts the lineage (a lost
+executor never replays earlier steps) and lets later reads prune columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chorus import schemas
 from chorus.operators.normalize import normalize_comments
 from chorus.operators.submissions import COMMENT_PREFIX, SUBMISSION_PREFIX
+from chorus.session import run_folder
 
 _DATA_FIELDS = [f.name for f in schemas.RAW_COMMENT.fields]
 
@@ -24,41 +27,98 @@ def _spread(df: DataFrame) -> DataFrame:
     return df.repartition(n)
 
 
-def tree_nodes(threads: DataFrame) -> DataFrame:
-    """Every node of every tree, at any depth, as (kind, data) without replies.
+def _written(df: DataFrame, location: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(location)
+    return df.sparkSession.read.parquet(location)
 
-    Level k holds the nodes at depth k, with their replies still JSON text;
-    parsing that text gives level k + 1.  The loop ends at the first empty
-    level, so it runs once per level of the deepest tree.
+
+# Levels parsed per step.  One step parses a frontier's replies once with a
+# schema nested this deep; only the deepest nodes keep their replies as text.
+UNROLL = 8
+_LEAF_REPLIES = r'"replies"\s*:\s*""'
+
+
+def _node_schema(depth: int) -> T.StructType:
+    """A node whose replies are parsed `depth - 1` more levels (text at depth 1)."""
+    replies = T.StringType() if depth == 1 else _listing_schema(depth - 1)
+    data = T.StructType([T.StructField(f.name, f.dataType, True) for f in schemas.RAW_COMMENT.fields]
+                        + [T.StructField("replies", replies, True)])
+    return T.StructType([T.StructField("kind", T.StringType(), True), T.StructField("data", data, True)])
+
+
+def _listing_schema(depth: int) -> T.StructType:
+    children = T.StructType([T.StructField("children", T.ArrayType(_node_schema(depth), True), True)])
+    return T.StructType([T.StructField("kind", T.StringType(), True), T.StructField("data", children, True)])
+
+
+def _flat(node: Column, keep_replies: bool) -> Column:
+    replies = node["data"]["replies"] if keep_replies else F.lit(None).cast("string")
+    return F.struct(node["kind"].alias("kind"), *[node["data"][c].alias(c) for c in _DATA_FIELDS],
+                    replies.alias("replies"))
+
+
+def _descendants(listing: Column, depth: int) -> Column:
+    """All nodes `1..depth` levels below a parsed listing, as one flat array."""
+    level = listing["data"]["children"]
+    flats = []
+    for d in range(1, depth + 1):
+        deepest = d == depth
+        flats.append(F.coalesce(F.transform(level, lambda n: _flat(n, deepest)),
+                                F.array().cast(T.ArrayType(_FLAT_NODE))))
+        if not deepest:
+            below = T.ArrayType(_node_schema(depth - d))
+            level = F.flatten(F.transform(level, lambda n: F.coalesce(
+                n["data"]["replies"]["data"]["children"], F.array().cast(below))))
+    return F.concat(*flats)
+
+
+_FLAT_NODE = T.StructType([T.StructField("kind", T.StringType(), True)]
+                          + [T.StructField(f.name, f.dataType, True) for f in schemas.RAW_COMMENT.fields]
+                          + [T.StructField("replies", T.StringType(), True)])
+
+
+def tree_nodes(threads: DataFrame, work_dir: str | None = None, unroll: int = UNROLL) -> DataFrame:
+    """Every node of every tree, at any depth, as (kind, data fields).
+
+    The top nodes are written first with their replies as JSON text.  Each
+    step parses the replies of the nodes that still have some, `unroll`
+    levels at once, writes all nodes found, and leaves the deepest ones'
+    replies as text for the next step.  Leaf replies are empty text, which
+    is turned into JSON null before parsing.  Steps are written under
+    `work_dir` (default: a new folder under the checkpoint directory).
     """
-    level = threads.select(F.explode("comments").alias("node"))
-    parts = []
+    spark = threads.sparkSession
+    work = work_dir or run_folder(spark, "tree-levels")
+    top = threads.select(F.explode("comments").alias("node")).select(
+        F.col("node.kind").alias("kind"), *[F.col(f"node.data.{c}").alias(c) for c in _DATA_FIELDS],
+        F.col("node.data.replies").alias("replies"))
+    level = _written(_spread(top), f"{work}/step-0")
+    parts = [level.select("kind", *_DATA_FIELDS)]
+    step = 0
     while True:
-        level = _spread(level).checkpoint()
-        if level.isEmpty():
+        replies = F.col("replies")
+        frontier = level.where(replies.isNotNull() & (F.trim(replies) != F.lit("")))
+        if frontier.isEmpty():
             break
-        parts.append(level.select(F.col("node.kind").alias("kind"),
-                                  *[F.col(f"node.data.{c}").alias(c) for c in _DATA_FIELDS]))
-        replies = F.col("node.data.replies")
-        level = (level.where(replies.isNotNull() & (F.trim(replies) != F.lit("")))
-                 .select(F.explode(F.from_json(replies, schemas.REPLIES_LISTING)["data"]["children"]).alias("node")))
-    if not parts:
-        return threads.sparkSession.createDataFrame(
-            [], "kind string, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.RAW_COMMENT.fields))
+        step += 1
+        parsed = F.from_json(F.regexp_replace(replies, _LEAF_REPLIES, '"replies":null'), _listing_schema(unroll))
+        found = _spread(frontier).select(F.explode(_descendants(parsed, unroll)).alias("node")).select("node.*")
+        level = _written(found, f"{work}/step-{step}")
+        parts.append(level.select("kind", *_DATA_FIELDS))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def flatten_threads(threads: DataFrame) -> DataFrame:
+def flatten_threads(threads: DataFrame, work_dir: str | None = None) -> DataFrame:
     """One normalised `comments` row per comment ('t1') node at any depth;
     'load more' stubs are dropped.  Repeated thread records repeat rows."""
-    nodes = tree_nodes(threads)
+    nodes = tree_nodes(threads, work_dir)
     return normalize_comments(nodes.where(F.col("kind") == F.lit("t1")).drop("kind"))
 
 
-def thread_depth(comments: DataFrame) -> DataFrame:
+def thread_depth(comments: DataFrame, work_dir: str | None = None) -> DataFrame:
     """Depth (0 for a top-level comment) and top-level ancestor of every distinct id.
 
     An id is resolved only if all its rows share one non-null parent.  A
@@ -66,7 +126,9 @@ def thread_depth(comments: DataFrame) -> DataFrame:
     or a loop gives nulls.  Pointer jumping doubles the distance each open
     id looks ahead per step, so a chain of depth d resolves in about log2(d)
     steps; the loop stops when a step resolves nothing (only loops remain).
+    Steps are written under `work_dir` (default: a new checkpoint folder).
     """
+    work = work_dir or run_folder(comments.sparkSession, "tree-depth")
     per_id = comments.groupBy("id").agg(
         F.count(F.lit(1)).alias("_rows"), F.count("parent_id").alias("_with_parent"),
         F.min("parent_id").alias("_lo"), F.max("parent_id").alias("_hi"))
@@ -81,13 +143,16 @@ def thread_depth(comments: DataFrame) -> DataFrame:
         F.when(is_reply, F.lit(1)).alias("dist"),
         F.when(is_top, F.lit(0)).alias("depth"),
         F.when(is_top, F.col("id")).alias("root_id"),
-    ).checkpoint()
+    )
+    state = _written(state, f"{work}/step-0")
     # Settled ids never change again, so each step rewrites only the open ids;
     # lookups read the settled parts written so far plus the open ones.
     settled = [state.where(F.col("status") != "open")]
     active = state.where(F.col("status") == "open")
     open_count = active.count()
+    step_no = 0
     while open_count:
+        step_no += 1
         known = settled[0]
         for part in settled[1:] + [active]:
             known = known.unionByName(part)
@@ -104,7 +169,8 @@ def thread_depth(comments: DataFrame) -> DataFrame:
             F.when(ts == "open", F.col("dist") + F.col("_td")).alias("dist"),
             F.when(ts == "done", F.col("dist") + F.col("_tdepth")).alias("depth"),
             F.when(ts == "done", F.col("_troot")).alias("root_id"),
-        ).checkpoint()
+        )
+        stepped = _written(stepped, f"{work}/step-{step_no}")
         settled.append(stepped.where(F.col("status") != "open"))
         active = stepped.where(F.col("status") == "open")
         still_open = active.count()

@@ -51,3 +51,19 @@ def test_depth_root_and_broken_chains(spark):
     assert got["a"] == (0, "a") and got["b"] == (1, "a") and got["c"] == (2, "a") and got["d"] == (3, "a")
     for broken in ("x", "y", "l1", "l2", "t", "m", "n", "o"):
         assert got[broken] == (None, None), broken
+
+
+def test_deep_chains_need_several_steps(spark):
+    from chorus.operators.threads import tree_nodes
+
+    node_json = None
+    for k in range(12, 0, -1):
+        node_json = node("t1", f"d{k}", f"t1_d{k - 1}", listing([node_json]) if node_json else None)
+    top = {"kind": "t1", "data": {"id": "d0", "parent_id": "t3_s1", "link_id": "t3_s1", "subreddit": "alpha",
+                                  "author": None, "author_flair_text": None, "author_flair_css_class": None,
+                                  "link_permalink": None, "body": "root", "created": 1.0, "created_utc": 1.0,
+                                  "edited": None, "replies": json.dumps(listing([node_json]))}}
+    threads = spark.createDataFrame([("s1", [top])], schemas.THREADS)
+    for unroll in (1, 3, 8):
+        ids = sorted(r["id"] for r in tree_nodes(threads, unroll=unroll).collect())
+        assert ids == sorted(f"d{k}" for k in range(13)), unroll
