@@ -94,15 +94,22 @@ def schedule_matrix(comments: DataFrame, users: Sequence[str] | None = None, tz:
     return matrix_cells(_with_users(per_user_cells(cell_counts(rows, tz)), users))
 
 
-def registered_comments(comments: DataFrame, communities: DataFrame) -> DataFrame:
+# Registered names broadcast at most; a longer registry is joined with a shuffle.
+REGISTRY_BROADCAST_LIMIT = 1_000_000
+
+
+def registered_comments(comments: DataFrame, communities: DataFrame,
+                        broadcast_limit: int = REGISTRY_BROADCAST_LIMIT) -> DataFrame:
     """Comments whose community is registered, compared lower-cased.
 
-    The registry is a short list; it is de-duplicated and broadcast, so the
-    comments are filtered where they are read, without a shuffle.
+    The registry is de-duplicated and counted; within the limit it is
+    broadcast, so the comments are filtered where they are read, without a shuffle.
     """
     names = (communities.where(F.col("subreddit").isNotNull())
              .select(F.lower("subreddit").alias("_registered")).distinct())
-    return comments.join(F.broadcast(names), F.lower(comments["subreddit"]) == names["_registered"], "left_semi")
+    if names.count() <= broadcast_limit:
+        names = F.broadcast(names)
+    return comments.join(names, F.lower(comments["subreddit"]) == names["_registered"], "left_semi")
 
 
 def history_pairs(history: DataFrame) -> DataFrame:
