@@ -14,13 +14,14 @@ def percent_tenths(part: str | Column, whole: str | Column) -> Column:
     """100 * part / whole in tenths of a percent, rounded half to even.
 
     Integer arithmetic keeps it exact: 1 of 16 is 6.25%, a true tie, and gives
-    62 tenths (6.2%), while 7 of 2000 gives 4 tenths (0.4%).
+    62 tenths (6.2%), while 7 of 2000 gives 4 tenths (0.4%).  The quotient of
+    an exact multiple is exact in a double below 2**53.
     """
     num = _col(part).cast("long") * F.lit(1000)
     den = _col(whole).cast("long")
-    q = F.floor(num / den).cast("long")
-    q = F.when(num - q * den < 0, q - 1).when(num - q * den >= den, q + 1).otherwise(q)
-    r2 = (num - q * den) * 2
+    r = F.pmod(num, den)
+    q = ((num - r) / den).cast("long")
+    r2 = r * 2
     return (
         F.when(r2 > den, q + 1)
         .when((r2 == den) & (F.pmod(q, F.lit(2)) == 1), q + 1)

@@ -72,6 +72,7 @@ CASES = {
     "user_profile_schedule": (load_jobs.user_profile_schedule, load_jobs.PROFILE_SCHEDULE_SQL),
     "user_profile_share": (load_jobs.user_profile_share, load_jobs.PROFILE_SHARE_SQL),
     "comment_stream_ingest": (stream_jobs.comment_stream_ingest, load_jobs.APPENDED_COMMENTS_SQL),
+    "comment_stream_audit": (stream_jobs.comment_stream_audit, stream_jobs.STREAM_AUDIT_SQL),
     "stream_community_trend_hour": (stream_jobs.stream_community_trend_hour,
                                     stream_jobs.STREAM_HOURLY_TOPIC_TREND_SQL),
 }
