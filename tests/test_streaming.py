@@ -80,3 +80,17 @@ def test_bounded_dedup_drops_repeats_and_records_past_the_delay(spark):
          .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     assert sorted(r["id"] for r in spark.read.parquet(f"{run}/out").collect()) == ["a", "b", "c"]
+
+
+def test_date_pruned_lookup_still_skips_stored_ids(spark):
+    from datetime import timedelta
+
+    run = run_folder(spark, "test-stream-pruned")
+    landed = f"{run}/landed"
+    store = comment_store(f"{run}/comments")
+    land(spark, landed, "b1", [record("a", 10), record("b", 500)])
+    land(spark, landed, "b2", [record("a", 10), record("c", 11), record("b", 500)])
+    raw = stream_records(spark, f"{landed}/*", schemas.RAW_COMMENT, max_files_per_trigger=1)
+    ingest_comment_stream(raw, store, f"{run}/staging", f"{run}/checkpoint", f"{run}/rejected", f"{run}/audit",
+                          available_now=True, lookup_slack=timedelta(hours=1)).awaitTermination()
+    assert sorted(r["id"] for r in store.read(spark).collect()) == ["a", "b", "c"]
