@@ -28,7 +28,7 @@ def _spread(df: DataFrame) -> DataFrame:
 
 
 def _written(df: DataFrame, location: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(location)
+    df.write.parquet(location)
     return df.sparkSession.read.parquet(location)
 
 

@@ -97,7 +97,8 @@ def load_batch(normalized: DataFrame, store: Store, work_dir: str, limits: Seque
                lookup_slack: timedelta | None = None) -> LoadResult:
     """Append the new, valid rows of a normalised batch to `store`.
 
-    `work_dir` is a fresh folder for this batch's staging tables.  With
+    `work_dir` is a fresh folder for this batch's staging tables (a stream
+    batch replayed after a failure rewrites its own staging folders).  With
     `dedup=False` every valid row is appended, stored or not.  With
     `lookup_slack`, stored keys are looked up only among rows created within
     that time of the batch's rows (see `stored_near`); by default the whole

@@ -23,10 +23,14 @@ def _epoch_text(c: str) -> F.Column:
     return F.when(F.pmod(micros, F.lit(1_000_000)) == 0, whole).otherwise(exact.cast("string"))
 
 
-def write_tweets_csv(flat: DataFrame, location: str) -> None:
-    """Write flattened tweets as CSV, replacing what is at `location`."""
+def write_tweets_csv(flat: DataFrame, location: str, mode: str = "errorifexists") -> None:
+    """Write flattened tweets as CSV to a new folder `location`.
+
+    By default an existing folder is an error; pass `mode='overwrite'` to
+    replace an export on purpose.
+    """
     cols = [(_epoch_text(c) if c == "created_at_utc" else F.col(f"`{c}`")).alias(c) for c in EXPORT_COLUMNS]
-    flat.select(*cols).write.mode("overwrite").options(**_CSV_OPTIONS).csv(location)
+    flat.select(*cols).write.mode(mode).options(**_CSV_OPTIONS).csv(location)
 
 
 EXPORT_SCHEMA = T.StructType([

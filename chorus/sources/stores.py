@@ -104,5 +104,6 @@ def append_clustered(df: DataFrame, location: str, cluster_by: tuple[str, ...] =
     df.repartitionByRange(*keys, F.col("id")).sortWithinPartitions(*keys).write.mode("append").parquet(location)
 
 
-def write_table(df: DataFrame, location: str, mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, location: str, mode: str = "errorifexists") -> None:
+    """Write a Parquet table to a new folder (an existing one is an error unless `mode` says otherwise)."""
     df.write.mode(mode).parquet(location)

@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chorus.functions.text import matches_any, strip_nul
 from chorus.functions.time import bucket_key, epoch_to_instant
+from chorus.sources.stores import exists
 
 
 def stream_community_trend(raw_stream: DataFrame, terms: Sequence[str], grain: str = "hour") -> DataFrame:
@@ -33,10 +34,14 @@ def stream_community_trend(raw_stream: DataFrame, terms: Sequence[str], grain: s
 
 def write_trend(trend: DataFrame, location: str, checkpoint: str, available_now: bool = False,
                 processing_time: str | None = None) -> StreamingQuery:
-    """Keep `location` holding the whole current trend, rewritten after each batch."""
+    """Publish the whole current trend after each batch as `location/batch=<id>`.
+
+    Each batch writes its own folder; `read_trend` reads the newest one.  A
+    batch replayed after a failure rewrites only its own folder.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(location)
+        batch.write.mode("overwrite").parquet(f"{location}/batch={batch_id}")
 
     writer = (trend.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -45,3 +50,18 @@ def write_trend(trend: DataFrame, location: str, checkpoint: str, available_now:
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def read_trend(spark: SparkSession, location: str) -> DataFrame:
+    """The newest published trend under `location`; empty if none was published."""
+    schema = "subreddit string, period string, n bigint"
+    if not exists(spark, location):
+        return spark.createDataFrame([], schema)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    batches = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
+               if st.isDirectory() and st.getPath().getName().startswith("batch=")]
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{location}/batch={max(batches)}")

@@ -8,7 +8,7 @@ from chorus import schemas
 from chorus.plans.loading import comment_store
 from chorus.session import run_folder
 from chorus.streaming.ingest import ingest_comment_stream, stream_records
-from chorus.streaming.trends import stream_community_trend, write_trend
+from chorus.streaming.trends import read_trend, stream_community_trend, write_trend
 from tests.fixtures import rows_of
 
 BASE = 1483228800.0
@@ -62,7 +62,7 @@ def test_stream_trend_survives_a_restart(spark):
     go()
     land(spark, landed, "b3", [record("late", 2), record("b", 10.2)])
     go()
-    got = {(r["period"], r["n"]) for r in spark.read.parquet(f"{run}/trend").collect()}
+    got = {(r["period"], r["n"]) for r in read_trend(spark, f"{run}/trend").collect()}
     assert got == {("2017010110", 2), ("2017010111", 1), ("2017010102", 1)}
 
 
