@@ -94,3 +94,27 @@ def test_matches_sql(spark, data_root, name, tables):
     expected = as_bag(_duck(folder).execute(sql).fetchall())
     result = job(spark, folder)
     assert as_bag(result.collect()) == expected
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_approximate_trend_is_within_its_bound(spark, data_root, tables):
+    folder = tables_dir(data_root, tables)
+    exact = {(r[0], r[1]): r[2] for r in _duck(folder).execute(trend_reports.DAILY_TOPIC_TREND_SQL).fetchall()}
+    approx = {(r[0], r[1]): r[2] for r in trend_reports.community_trend_day_approx(spark, folder).collect()}
+    assert approx.keys() == exact.keys()
+    for key, n in exact.items():
+        assert abs(approx[key] - n) <= 0.05 * n + 1 and (approx[key] == 0) == (n == 0), key
+
+
+@pytest.mark.parametrize("name", ["community_trend_week", "posting_schedule_tz", "merged_schedule", "recent_history",
+                                  "first_submission", "normalize_comments"])
+def test_results_do_not_depend_on_the_session_zone(spark, data_root, name):
+    job, sql = CASES[name]
+    folder = tables_dir(data_root, "sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    try:
+        got = [tuple(r) for r in job(spark, folder).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Collected instants are converted with the Python process's zone, not the session's.
+    assert as_bag(got) == as_bag(_duck(folder).execute(sql).fetchall())
