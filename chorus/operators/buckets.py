@@ -123,19 +123,40 @@ def time_spine(spark: SparkSession, start: str | datetime, end: str | datetime)
     )
 
 
-def period_buckets(spark: SparkSession, start: str | datetime, end: str | datetime,
+def key_of(dt: datetime, grain: str, week_key: str = "iso") -> str:
+    """The bucket key of a UTC instant, as `bucket_key` computes it in Spark."""
+    if grain == "hour":
+        return dt.strftime("%Y%m%d%H")
+    if grain == "day":
+        return dt.strftime("%Y%m%d")
+    if grain == "month":
+        return dt.strftime("%Y%m")
+    if grain == "week":
+        iso_year, iso_week, _ = dt.isocalendar()
+        if week_key == "iso":
+            return f"{iso_year:04d}{iso_week:02d}"
+        if week_key == "calendar":
+            return f"{dt.year:04d}{iso_week:02d}"
+        raise ValueError(f"unknown week key {week_key!r}")
+    raise ValueError(f"unknown grain {grain!r}")
+
+
+def period_buckets(spark: SparkSession | None, start: str | datetime, end: str | datetime,
                    grain: str = "day", week_key: str = "iso") -> Period:
     """The buckets reported for a period, in key order.
 
-    Keys come from the hourly spine through the same expression that keys the
-    rows, so both always agree.  Their number is bounded by the period's hours.
+    Computed from the parameters alone: one key per whole-hour instant of the
+    period, so their number is bounded by the period's hours.  A test checks
+    that these keys equal the Spark expression that keys the rows.
     """
     a, b = ordered(start, end)
     first, last = _ceil_hour(a), _floor_hour(b)
     if last < first:
         return Period(grain, week_key, (), None, None)
-    spine = time_spine(spark, first, last)
-    keys = tuple(r[0] for r in spine.select(bucket_key("base", grain, week_key).alias("k"))
-                 .distinct().orderBy("k").collect())
-    return Period(grain, week_key, keys, _bucket_start(first, grain, week_key),
+    keys: set[str] = set()
+    t = first
+    while t <= last:
+        keys.add(key_of(t, grain, week_key))
+        t += HOUR
+    return Period(grain, week_key, tuple(sorted(keys)), _bucket_start(first, grain, week_key),
                   _bucket_end(last, grain, week_key))

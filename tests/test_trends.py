@@ -4,6 +4,7 @@ the whole-hour tick rule, ISO and calendar week keys, raw LIKE patterns."""
 from __future__ import annotations
 
 import re
+from datetime import datetime, timezone
 
 import pytest
 
@@ -148,3 +149,20 @@ def test_series_can_come_from_a_list_of_communities(spark):
     listed = spark.createDataFrame([("alpha",), ("gamma",)], "subreddit string")
     t = trends.community_trend(golden_comments(spark), [CIA], "2017-01-01", "2017-01-02 23:00", "day", series=listed)
     assert series(t, "subreddit") == {"alpha": [1, 1], "gamma": [0, 0]}
+
+
+@pytest.mark.parametrize("grain,week_key", [("hour", "iso"), ("day", "iso"), ("week", "iso"), ("week", "calendar"),
+                                            ("month", "iso")])
+def test_period_keys_equal_the_row_keys(spark, grain, week_key):
+    from pyspark.sql import functions as F
+
+    from chorus.functions.time import bucket_key
+    from chorus.operators.buckets import time_spine
+
+    start, end = "2015-12-20 00:00:00", "2021-01-10 23:00:00"
+    spine = time_spine(spark, start, end)
+    expected = sorted(r[0] for r in spine.select(bucket_key("base", grain, week_key).alias("k")).distinct().collect())
+    assert list(period_buckets(spark, start, end, grain, week_key).keys) == expected
+    bounds = spine.agg(F.min(F.unix_micros("base")), F.max(F.unix_micros("base"))).first()
+    assert tuple(bounds) == tuple(int(datetime(*d, tzinfo=timezone.utc).timestamp()) * 1_000_000
+                                  for d in ((2015, 12, 20), (2021, 1, 10, 23)))
