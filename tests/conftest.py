@@ -6,11 +6,17 @@ from __future__ import annotations
 import datetime
 import math
 import os
+import time
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+# PySpark converts collected instants with the process's zone; pin it so that
+# expected values can be written in UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
