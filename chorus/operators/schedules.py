@@ -117,13 +117,22 @@ def history_pairs(history: DataFrame) -> DataFrame:
     return history.select("id", author_key().alias("author_key")).distinct()
 
 
-def exclude_history(comments: DataFrame, history: DataFrame) -> DataFrame:
+# History pairs broadcast at most when comment rows are filtered against them.
+PAIRS_BROADCAST_LIMIT = 2_000_000
+
+
+def exclude_history(comments: DataFrame, history: DataFrame,
+                    broadcast_limit: int = PAIRS_BROADCAST_LIMIT) -> DataFrame:
     """Comments rows whose (id, lower(author)) pair is not in the history.
 
     Rows without an author can never match; they bypass the join, which also
-    keeps the null key from gathering in one partition.
+    keeps the null key from gathering in one partition.  The distinct history
+    pairs are counted: within the limit they are broadcast, so the wide
+    comment rows are filtered where they are read instead of being shuffled.
     """
     pairs = history_pairs(history).withColumnRenamed("id", "_hid").withColumnRenamed("author_key", "_hkey")
+    if pairs.count() <= broadcast_limit:
+        pairs = F.broadcast(pairs)
     with_author = comments.where(F.col("author").isNotNull())
     kept = with_author.join(pairs, (with_author["id"] == pairs["_hid"])
                             & (author_key(with_author["author"]) == pairs["_hkey"]), "left_anti")

@@ -128,7 +128,12 @@ def trend_matrix(trend: DataFrame, series_col: str, periods: Sequence[str]) -> D
 
 
 def trend_axes(trend: DataFrame, series_col: str, periods: Sequence[str]) -> DataFrame:
-    """(axis, position, value): the series ascending, then the period keys in order."""
+    """(axis, position, value): the series ascending, then the period keys in order.
+
+    Consecutive positions need one ordered pass over the distinct series.
+    Series are communities or terms, few enough for a single partition; the
+    rows of the trend never reach it.
+    """
     spark = trend.sparkSession
     series = (trend.select(F.col(series_col).alias("value")).distinct()
               .withColumn("position", (F.row_number().over(Window.orderBy("value")) - 1).cast("int"))
