@@ -126,3 +126,22 @@ def test_json_tweets_in_the_service_layout(spark, tmp_path):
     row = df.first()
     assert row["author"]["screen_name"] == "carol"
     assert row["created_at"] == at("2017-01-01 00:00:00").replace(tzinfo=None)
+
+
+def test_json_landed_records_read_like_parquet(spark, data_root):
+    from chorus.operators.normalize import normalize_comments
+    from chorus.sources.tables import load, read_comments
+    from chorus.streaming.ingest import stream_comments
+    from tests.conftest import as_bag
+
+    folder = f"{data_root}/odd"
+    landed = load(spark, folder, "raw_comments")
+    location = f"{run_folder(spark, 'test-json')}/raw_comments_json"
+    landed.write.json(location)
+    from_json = normalize_comments(read_comments(spark, location, fmt="json"))
+    assert as_bag(from_json.collect()) == as_bag(normalize_comments(landed).collect())
+    stream = stream_comments(spark, location, fmt="json")
+    q = (stream.writeStream.format("memory").queryName("json_landed").trigger(availableNow=True)
+         .option("checkpointLocation", f"{location}_checkpoint").start())
+    q.awaitTermination()
+    assert spark.table("json_landed").count() == landed.count()
