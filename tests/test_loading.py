@@ -145,3 +145,26 @@ def test_json_landed_records_read_like_parquet(spark, data_root):
          .option("checkpointLocation", f"{location}_checkpoint").start())
     q.awaitTermination()
     assert spark.table("json_landed").count() == landed.count()
+
+
+def test_submission_and_history_reruns_append_nothing(spark, data_root):
+    from chorus.operators.normalize import normalize_submissions
+    from chorus.plans.loading import history_store, submission_store
+    from chorus.sources.tables import load, table_path
+
+    folder = f"{data_root}/sf0.01"
+    run = run_folder(spark, "test-rerun")
+    subs = submission_store(f"{run}/submissions", [table_path(folder, "submissions")])
+    batch = normalize_submissions(load(spark, folder, "raw_submissions"))
+    first = load_batch(batch, subs, f"{run}/s1", schemas.SUBMISSION_LIMITS)
+    assert first.inserted.count() > 0
+    assert load_batch(batch, subs, f"{run}/s2", schemas.SUBMISSION_LIMITS).inserted.count() == 0
+
+    hist = history_store(f"{run}/user_comments", [table_path(folder, "user_comments")])
+    listing = newest_history(normalize_history(load(spark, folder, "raw_history")))
+    keys = ("author_key", "id")
+    assert load_batch(listing, hist, f"{run}/h1", schemas.HISTORY_LIMITS, keys).inserted.count() > 0
+    again = load_batch(listing, hist, f"{run}/h2", schemas.HISTORY_LIMITS, keys)
+    assert again.inserted.count() == 0
+    counts = {r["status"]: r["n"] for r in again.audit.collect()}
+    assert counts["inserted"] == 0 and sum(counts.values()) == listing.count()
