@@ -94,3 +94,24 @@ def test_date_pruned_lookup_still_skips_stored_ids(spark):
     ingest_comment_stream(raw, store, f"{run}/staging", f"{run}/checkpoint", f"{run}/rejected", f"{run}/audit",
                           available_now=True, lookup_slack=timedelta(hours=1)).awaitTermination()
     assert sorted(r["id"] for r in store.read(spark).collect()) == ["a", "b", "c"]
+
+
+def test_a_batch_replayed_after_a_crash_appends_nothing_twice(spark):
+    import os
+
+    run = run_folder(spark, "test-stream-replay")
+    landed = f"{run}/landed"
+    store = comment_store(f"{run}/comments")
+    land(spark, landed, "b1", [record("a", 10), record("b", 10)])
+    land(spark, landed, "b2", [record("c", 11)])
+    run_ingest(spark, landed, store, run)
+    # Forget that the last batch committed, as if the query died right after appending it.
+    commits = f"{run}/checkpoint/commits".removeprefix("file:")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    run_ingest(spark, landed, store, run)
+    assert sorted(r["id"] for r in store.read(spark).collect()) == ["a", "b", "c"]
+    replayed = spark.read.parquet(f"{run}/audit").where(f"batch = '{last}'")
+    assert replayed.count() == 6
