@@ -76,22 +76,27 @@ def user_profile_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_comments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed comment records in the stored comment layout, one row per record."""
     return normalize_comments(load(spark, tables_dir, "raw_comments"))
 
 
 def normalize_submissions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed submission records in the stored submission layout, one row per record."""
     return normalize_submissions(load(spark, tables_dir, "raw_submissions"))
 
 
 def normalize_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed history records in the stored history layout, one row per record."""
     return normalize_history(load(spark, tables_dir, "raw_history"))
 
 
 def new_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed comment ids not yet stored, each with the number of records carrying it."""
     return unstored_ids(load(spark, tables_dir, "raw_comments"), load(spark, tables_dir, "comments"))
 
 
 def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed comment records that cannot be stored, with the first reason each fails."""
     return rejects(normalize_comments(load(spark, tables_dir, "raw_comments")), schemas.COMMENT_LIMITS)
 
 

@@ -30,30 +30,41 @@ def _trend(spark: SparkSession, tables_dir: str, grain: str, period=PERIOD, **kw
 
 
 def community_trend_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct comments mentioning solar power or rockets, per community and hour, zero-filled
+    over the hours starting within the period."""
     return _trend(spark, tables_dir, "hour")
 
 
 def community_trend_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct comments mentioning solar power or rockets, per community and day; edge days count
+    whole."""
     return _trend(spark, tables_dir, "day")
 
 
 def community_trend_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same topic trend per community and ISO week (ISO week-year + week, so 2017-01-01 is
+    201652)."""
     return _trend(spark, tables_dir, "week")
 
 
 def community_trend_week_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic trend with the legacy week key (calendar year + ISO week), where 2017-01-01 and
+    the last week of December 2017 share 201752."""
     return _trend(spark, tables_dir, "week", FIRST_WEEK_2017, week_key="calendar")
 
 
 def community_trend_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic trend per community and calendar month."""
     return _trend(spark, tables_dir, "month", MONTH_PERIOD)
 
 
 def community_trend_negated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily topic trend counting only comments that mention no budget."""
     return _trend(spark, tables_dir, "day", exclude=EXCLUDED_TERMS)
 
 
 def community_trend_day_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily topic trend with HyperLogLog++ distinct counts, within 5% + 1 of the exact counts."""
     return _trend(spark, tables_dir, "day", approx=True)
 
 
@@ -62,18 +73,24 @@ def _terms(spark: SparkSession, tables_dir: str, grain: str) -> DataFrame:
 
 
 def term_trend_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per term, distinct comments of one community mentioning it, per hour."""
     return _terms(spark, tables_dir, "hour")
 
 
 def term_trend_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per term, distinct comments of one community mentioning it, per day; a comment may count for
+    several terms."""
     return _terms(spark, tables_dir, "day")
 
 
 def term_trend_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per term, distinct comments of one community mentioning it, per ISO week."""
     return _terms(spark, tables_dir, "week")
 
 
 def term_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(term label, comment id) for every comment mentioning each tagged term, at any time and in
+    any community."""
     return trends.term_matches(load(spark, tables_dir, "comments"), TAGGED_TERMS)
 
 

@@ -16,22 +16,27 @@ ACTIVITY_PERIOD = ("2017-01-01 00:00:00", "2017-03-31 23:59:59")
 
 
 def posting_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per comment author, weekday (0 = Sunday) and hour in UTC: all 168 cells per author."""
     return schedules.posting_schedule(load(spark, tables_dir, "comments"))
 
 
 def posting_schedule_sparse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The posting schedule listing only the cells with rows."""
     return schedules.posting_schedule(load(spark, tables_dir, "comments"), dense=False)
 
 
 def posting_schedule_tz(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The posting schedule on the wall clock of New York, with its daylight-saving rules."""
     return schedules.posting_schedule(load(spark, tables_dir, "comments"), tz=REPORT_ZONE)
 
 
 def named_user_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posting schedules of three named users; a name without comments gets 168 zeros."""
     return schedules.posting_schedule(load(spark, tables_dir, "comments"), users=NAMED_USERS)
 
 
 def schedule_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The posting schedule as seven rows per author (one per weekday) and 24 hour columns."""
     return schedules.schedule_matrix(load(spark, tables_dir, "comments"))
 
 
@@ -41,54 +46,69 @@ def _merged_inputs(spark: SparkSession, tables_dir: str):
 
 
 def merged_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per history user: history rows plus registered-community comments not already in the
+    history, per weekday and hour."""
     return schedules.merged_schedule(*_merged_inputs(spark, tables_dir))
 
 
 def merged_schedule_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per history user: history rows, community rows, their overlap and the merged total."""
     return schedules.merged_schedule_sources(*_merged_inputs(spark, tables_dir))
 
 
 def user_schedule_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged schedule of every history user as a 7 x 24 matrix."""
     return schedules.merged_schedule_matrix(*_merged_inputs(spark, tables_dir))
 
 
 def exclude_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comment rows whose (id, author) pair is not in the stored histories; authors compare
+    lower-cased."""
     return schedules.exclude_history(load(spark, tables_dir, "comments"), load(spark, tables_dir, "user_comments"))
 
 
 def registered_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comment rows of registered communities, names compared lower-cased."""
     return schedules.registered_comments(load(spark, tables_dir, "comments"), load(spark, tables_dir, "communities"))
 
 
 def community_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History rows per user and community."""
     return profiles.community_counts(load(spark, tables_dir, "user_comments"))
 
 
 def community_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's history total and each community's share of it."""
     return profiles.community_share(load(spark, tables_dir, "user_comments"))
 
 
 def share_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranked, aligned share lines per user, such as ' 475 (49.2%)'."""
     return profiles.share_listing(load(spark, tables_dir, "user_comments"))
 
 
 def activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each history user's oldest and newest comment time."""
     return profiles.activity_span(load(spark, tables_dir, "user_comments"))
 
 
 def longest_posting_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each history user's longest silence between consecutive distinct post times."""
     return profiles.longest_posting_gap(load(spark, tables_dir, "user_comments"))
 
 
 def user_activity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct history comments per user and ISO week over the first quarter of 2017, zero-filled."""
     return profiles.user_activity_trend(load(spark, tables_dir, "user_comments"), *ACTIVITY_PERIOD)
 
 
 def recent_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each author's 1,000 newest comment ids in the comment store, ranked newest first."""
     return profiles.recent_history(load(spark, tables_dir, "comments"), HISTORY_CAP)
 
 
 def by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All comment rows of two looked-up users, names compared lower-cased."""
     return profiles.by_author(load(spark, tables_dir, "comments"), LOOKED_UP_USERS)
 
 
