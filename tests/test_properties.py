@@ -91,3 +91,35 @@ def test_hours_add_up_to_days_when_ids_are_unique(spark, rows):
         by_day[key] = by_day.get(key, 0) + r["n"]
     assert by_day == {(r["subreddit"], r["period"]): r["n"] for r in days}
     assert len(days) == len({r["subreddit"] for r in data}) * 40
+
+
+IDS = st.sampled_from(["a", "b", "c", "d", None])
+RECORDS = st.lists(st.tuples(IDS, st.booleans(), st.booleans()), min_size=1, max_size=30)
+
+
+@SETTINGS
+@given(RECORDS, st.sets(st.sampled_from(["a", "b", "x"])))
+def test_audit_and_choice_match_a_plain_count(spark, records, stored_ids):
+    from chorus.operators.dedup import audit_counts, choose_one
+    from chorus.operators.normalize import normalize_comments
+    from chorus.plans.loading import classify
+
+    # Made-up records: a long author makes a record invalid, a NUL in the flair text too.
+    raw = rows_of(spark, schemas.RAW_COMMENT, [
+        dict(id=i, subreddit="s", author="x" * 21 if long_author else "ok",
+             author_flair_text="f\x00" if nul else "f", created_utc=1483228800.0 + k)
+        for k, (i, long_author, nul) in enumerate(records)])
+    stored = rows_of(spark, schemas.COMMENTS, [dict(id=i, subreddit="s") for i in sorted(stored_ids)])
+    classified = classify(normalize_comments(raw), stored, ["id"], schemas.COMMENT_LIMITS)
+    got = {r["status"]: r["n"] for r in audit_counts(classified, ["id"]).collect()}
+
+    valid_ids = {i for i, long_author, nul in records if i is not None and not long_author and not nul}
+    new_ids = {i for i, _, _ in records if i is not None and i not in stored_ids}
+    expected = {"inserted": len(new_ids & valid_ids), "failed": len(new_ids - valid_ids)
+                + sum(1 for i, _, _ in records if i is None)}
+    expected["skipped"] = len(records) - expected["inserted"] - expected["failed"]
+    assert got == expected
+
+    fresh = classified.where("NOT _known AND reject_reason IS NULL AND id IS NOT NULL")
+    chosen = choose_one(fresh, ["id"], schemas.column_names(schemas.COMMENTS))
+    assert sorted(r["id"] for r in chosen.collect()) == sorted(new_ids & valid_ids)
