@@ -91,8 +91,12 @@ def bucket_key(ts: str | Column, grain: str, week_key: str = "iso", tz: str | No
 
 
 def epoch_to_instant(c: str | Column) -> Column:
-    """Epoch seconds (double) to a UTC instant, to the microsecond."""
-    return F.timestamp_micros(F.round(_col(c) * F.lit(float(MICROS_PER_SECOND))).cast("long"))
+    """Epoch seconds (double) to a UTC instant, to the microsecond.
+
+    A value with no instant (NaN, infinite, out of range) gives null instead
+    of failing the batch it arrives in.
+    """
+    return F.timestamp_micros(F.round(_col(c) * F.lit(float(MICROS_PER_SECOND))).try_cast("long"))
 
 
 def instant_to_epoch(c: str | Column) -> Column:

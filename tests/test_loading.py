@@ -168,3 +168,11 @@ def test_submission_and_history_reruns_append_nothing(spark, data_root):
     assert again.inserted.count() == 0
     counts = {r["status"]: r["n"] for r in again.audit.collect()}
     assert counts["inserted"] == 0 and sum(counts.values()) == listing.count()
+
+
+def test_impossible_epochs_become_null(spark):
+    df = raw(spark, [dict(id="nan", created_utc=float("nan")), dict(id="big", created_utc=1e30),
+                     dict(id="ok", created_utc=0.5)])
+    out = {r["id"]: r["created_utc"] for r in normalize_comments(df).collect()}
+    assert out["nan"] is None and out["big"] is None
+    assert out["ok"] == at("1970-01-01 00:00:00.500000").replace(tzinfo=None)
