@@ -118,9 +118,10 @@ def load_batch(normalized: DataFrame, store: Store, work_dir: str, limits: Seque
     fresh_valid = staged.where(~F.col("_known") & F.col("reject_reason").isNull() & F.col("id").isNotNull())
     chosen = choose_one(fresh_valid, keys, columns + [k for k in keys if k not in columns]) if dedup \
         else fresh_valid
-    chosen.select(*columns).write.mode("overwrite").parquet(f"{work_dir}/inserted")
-    inserted = spark.read.schema(store.schema).parquet(f"{work_dir}/inserted")
-    store.append(inserted)
+    # The choice is deterministic over the written batch, so the rows appended
+    # and the rows returned are the same.
+    inserted = chosen.select(*columns)
+    store.append(inserted, at_most_rows=staged.count())
 
     rejected = staged.where(~F.col("_known") & F.col("reject_reason").isNotNull()).select(*columns, "reject_reason")
     if rejected_location:

@@ -78,30 +78,53 @@ class Store:
         """Only the rows appended to `location`; empty when none were."""
         return Store(self.schema, self.location).read(spark)
 
-    def append(self, df: DataFrame) -> None:
-        """Append rows, partitioned by the UTC date of `created_utc` or clustered."""
+    def append(self, df: DataFrame, at_most_rows: int | None = None) -> None:
+        """Append rows, partitioned by the UTC date of `created_utc` or clustered.
+
+        `at_most_rows` is a known bound on the rows; a small append skips the
+        sampling pass of range partitioning.
+        """
         if self.partition_by_date:
-            append_partitioned(df, self.location)
+            append_partitioned(df, self.location, at_most_rows=at_most_rows)
         else:
-            append_clustered(df, self.location, self.cluster_by)
+            append_clustered(df, self.location, self.cluster_by, at_most_rows=at_most_rows)
+
+
+# Appends of at most this many rows hash-partition by date: one file per date,
+# and no sampling pass.  Larger appends are range-partitioned.
+SMALL_APPEND_ROWS = 1_000_000
 
 
-def append_partitioned(df: DataFrame, location: str, ts_col: str = "created_utc") -> None:
+def append_partitioned(df: DataFrame, location: str, ts_col: str = "created_utc",
+                       at_most_rows: int | None = None) -> None:
     """Append rows to a Parquet table partitioned by the UTC creation date.
 
     Rows are range-partitioned by (date, id): each task writes a contiguous run
     of dates, so few files per folder, and a date holding most of the rows is
-    still split over many tasks.
+    still split over many tasks.  A batch known to be small goes one task per
+    date instead, which writes one file per date without sampling.
     """
     out = df.withColumn(schemas.PARTITION_COLUMN, wall_date(ts_col))
-    (out.repartitionByRange(schemas.PARTITION_COLUMN, "id")
-        .write.mode("append").partitionBy(schemas.PARTITION_COLUMN).parquet(location))
+    if at_most_rows is not None and at_most_rows <= SMALL_APPEND_ROWS:
+        out = out.repartition(schemas.PARTITION_COLUMN)
+    else:
+        out = out.repartitionByRange(schemas.PARTITION_COLUMN, "id")
+    out.write.mode("append").partitionBy(schemas.PARTITION_COLUMN).parquet(location)
 
 
-def append_clustered(df: DataFrame, location: str, cluster_by: tuple[str, ...] = ()) -> None:
-    """Append rows without partition folders, range-clustered by `cluster_by`."""
+def append_clustered(df: DataFrame, location: str, cluster_by: tuple[str, ...] = (),
+                     at_most_rows: int | None = None) -> None:
+    """Append rows without partition folders, clustered by `cluster_by`.
+
+    Large appends are range-partitioned on the keys, small ones hashed, and
+    each file is sorted by the keys.
+    """
     keys = [F.lower(F.col(c)) if c == "author" else F.col(c) for c in cluster_by] or [F.col("id")]
-    df.repartitionByRange(*keys, F.col("id")).sortWithinPartitions(*keys).write.mode("append").parquet(location)
+    if at_most_rows is not None and at_most_rows <= SMALL_APPEND_ROWS:
+        spread = df.repartition(*keys)
+    else:
+        spread = df.repartitionByRange(*keys, F.col("id"))
+    spread.sortWithinPartitions(*keys).write.mode("append").parquet(location)
 
 
 def write_table(df: DataFrame, location: str, mode: str = "errorifexists") -> None:
