@@ -176,3 +176,17 @@ def test_impossible_epochs_become_null(spark):
     out = {r["id"]: r["created_utc"] for r in normalize_comments(df).collect()}
     assert out["nan"] is None and out["big"] is None
     assert out["ok"] == at("1970-01-01 00:00:00.500000").replace(tzinfo=None)
+
+
+def test_blind_append_keeps_every_valid_row(spark):
+    run = run_folder(spark, "test-blind")
+    store = comment_store(f"{run}/comments")
+    batch = normalize_comments(raw(spark, [dict(id="a", subreddit="s", created_utc=BASE_EPOCH),
+                                           dict(id="a", subreddit="s", created_utc=BASE_EPOCH),
+                                           dict(id="b", subreddit="s" * 60, created_utc=BASE_EPOCH)]))
+    for stage in ("one", "two"):
+        load_batch(batch, store, f"{run}/{stage}", schemas.COMMENT_LIMITS, dedup=False)
+    assert sorted(r["id"] for r in store.read(spark).collect()) == ["a", "a", "a", "a"]
+
+
+BASE_EPOCH = 1483228800.0
