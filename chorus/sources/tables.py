@@ -110,3 +110,28 @@ def read_tweets(spark: SparkSession, location: str, users: list[str] | None = No
     if users:
         df = df.where(F.col("author.screen_name").isin(list(users)))
     return df
+
+
+def read_community_tables(spark: SparkSession, url: str, tables: dict[str, str],
+                          properties: dict[str, str] | None = None, num_partitions: int | None = None,
+                          partition_bounds: tuple[str, str] | None = None) -> DataFrame:
+    """Comments kept as one database table per community, read over JDBC as one set.
+
+    `tables` maps each community name to its table.  Each table is read in
+    the stored comment layout and labelled with its community.  With
+    `num_partitions` and `partition_bounds` (low and high `created_utc` text), every
+    table is read in that many ranges in parallel instead of through one connection.
+    """
+    from chorus.operators.registry import union_communities
+
+    props = dict(properties or {})
+    columns = [f.name for f in schemas.COMMENTS.fields if f.name != "subreddit"]
+    inputs = {}
+    for community, table in tables.items():
+        if num_partitions and partition_bounds:
+            df = spark.read.jdbc(url, table, column="created_utc", lowerBound=partition_bounds[0],
+                                 upperBound=partition_bounds[1], numPartitions=num_partitions, properties=props)
+        else:
+            df = spark.read.jdbc(url, table, properties=props)
+        inputs[community] = df.select(*[F.col(c).cast(schemas.COMMENTS[c].dataType) for c in columns])
+    return union_communities(inputs, columns=[f.name for f in schemas.COMMENTS.fields])
