@@ -20,13 +20,22 @@ BROADCAST_KEY_LIMIT = 2_000_000
 STATUSES = ("inserted", "skipped", "failed")
 
 
+def fits(rows: DataFrame, distinct: DataFrame, limit: int) -> bool:
+    """Whether `distinct` (distinct keys of `rows`) has at most `limit` rows.
+
+    The row count is an upper bound that needs no shuffle (a Parquet scan can
+    answer it from file footers); the distinct keys are counted only when the
+    rows alone exceed the limit.
+    """
+    return rows.count() <= limit or distinct.count() <= limit
+
+
 def stored_keys(store: DataFrame, batch_keys: DataFrame, keys: Sequence[str],
                 broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
     """The distinct batch keys that already occur in the store."""
     distinct_batch = batch_keys.select(*keys).where(
         F.coalesce(*[F.col(k).isNotNull() for k in keys])).distinct()
-    n = distinct_batch.count()
-    probe = F.broadcast(distinct_batch) if n <= broadcast_limit else distinct_batch
+    probe = F.broadcast(distinct_batch) if fits(batch_keys, distinct_batch, broadcast_limit) else distinct_batch
     return store.select(*keys).join(probe, list(keys), "left_semi").distinct()
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chorus.functions.text import author_key
+from chorus.operators.dedup import fits
 from chorus.functions.time import DAY_LABELS, day_label, week_cell
 
 CELLS = 7 * 24
@@ -102,12 +103,12 @@ def registered_comments(comments: DataFrame, communities: DataFrame,
                         broadcast_limit: int = REGISTRY_BROADCAST_LIMIT) -> DataFrame:
     """Comments whose community is registered, compared lower-cased.
 
-    The registry is de-duplicated and counted; within the limit it is
-    broadcast, so the comments are filtered where they are read, without a shuffle.
+    The registry is de-duplicated and its size checked; within the limit it
+    is broadcast, so the comments are filtered where they are read, without a shuffle.
     """
     names = (communities.where(F.col("subreddit").isNotNull())
              .select(F.lower("subreddit").alias("_registered")).distinct())
-    if names.count() <= broadcast_limit:
+    if fits(communities, names, broadcast_limit):
         names = F.broadcast(names)
     return comments.join(names, F.lower(comments["subreddit"]) == names["_registered"], "left_semi")
 
@@ -126,12 +127,12 @@ def exclude_history(comments: DataFrame, history: DataFrame,
     """Comments rows whose (id, lower(author)) pair is not in the history.
 
     Rows without an author can never match; they bypass the join, which also
-    keeps the null key from gathering in one partition.  The distinct history
-    pairs are counted: within the limit they are broadcast, so the wide
+    keeps the null key from gathering in one partition.  The history pairs'
+    size is checked: within the limit they are broadcast, so the wide
     comment rows are filtered where they are read instead of being shuffled.
     """
     pairs = history_pairs(history).withColumnRenamed("id", "_hid").withColumnRenamed("author_key", "_hkey")
-    if pairs.count() <= broadcast_limit:
+    if fits(history, pairs, broadcast_limit):
         pairs = F.broadcast(pairs)
     with_author = comments.where(F.col("author").isNotNull())
     kept = with_author.join(pairs, (with_author["id"] == pairs["_hid"])

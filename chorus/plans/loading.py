@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from chorus import schemas
 from chorus.functions.text import author_key
-from chorus.operators.dedup import BROADCAST_KEY_LIMIT, audit_counts, choose_one
+from chorus.operators.dedup import BROADCAST_KEY_LIMIT, audit_counts, choose_one, fits
 from chorus.operators.profiles import newest_ids
 from chorus.operators.validate import with_reject_reason
 from chorus.sources.stores import Store, exists
@@ -49,7 +49,7 @@ def classify(normalized: DataFrame, stored: DataFrame, keys: Sequence[str],
     tagged = _with_keys(with_reject_reason(normalized, limits), keys)
     with_id = tagged.where(F.col("id").isNotNull())
     batch_keys = with_id.select(*keys).distinct()
-    small = batch_keys.count() <= broadcast_limit
+    small = fits(with_id, batch_keys, broadcast_limit)
     probe = F.broadcast(batch_keys) if small else batch_keys
     known = (_with_keys(stored, keys).select(*keys).join(probe, list(keys), "left_semi")
              .distinct().withColumn("_known", F.lit(True)))
