@@ -31,3 +31,16 @@ def test_registry_is_broadcast(spark, data_root):
 def test_schedule_needs_no_join(spark, data_root):
     p = plan(user_reports.posting_schedule(spark, tables_dir(data_root, "sf0.001")))
     assert "Join" not in p
+
+
+def test_no_job_plans_a_cross_join_or_python(spark, data_root):
+    import re
+
+    from tests.test_oracle import CASES
+
+    banned = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ArrowEvalPython|PythonUDF")
+    folder = tables_dir(data_root, "sf0.001")
+    for name, (job, _) in sorted(CASES.items()):
+        df = job(spark, folder)
+        df.collect()
+        assert not banned.findall(df._jdf.queryExecution().executedPlan().toString()), name
