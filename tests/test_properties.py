@@ -123,3 +123,48 @@ def test_audit_and_choice_match_a_plain_count(spark, records, stored_ids):
     fresh = classified.where("NOT _known AND reject_reason IS NULL AND id IS NOT NULL")
     chosen = choose_one(fresh, ["id"], schemas.column_names(schemas.COMMENTS))
     assert sorted(r["id"] for r in chosen.collect()) == sorted(new_ids & valid_ids)
+
+
+def tree_json(draw_shape, prefix: str) -> tuple[dict, list[str]]:
+    """A comment node with random children; returns it and the ids of its comment nodes."""
+    kind, children = draw_shape
+    node_id = prefix
+    if kind == "more":
+        return {"kind": "more", "data": {"id": node_id, "parent_id": "t1_x", "count": 2, "replies": ""}}, []
+    kids, ids = [], [node_id]
+    for k, child in enumerate(children):
+        kid, kid_ids = tree_json(child, f"{prefix}_{k}")
+        kids.append(kid)
+        ids += kid_ids
+    replies = {"kind": "Listing", "data": {"children": kids}} if kids else ""
+    data = {"id": node_id, "parent_id": "t3_s", "link_id": "t3_s", "subreddit": "s", "author": "a",
+            "body": "b", "created": 1.0, "created_utc": 1.0, "edited": False, "replies": replies}
+    return {"kind": "t1", "data": data}, ids
+
+
+SHAPES = st.recursive(st.just(("t1", [])) | st.just(("more", [])),
+                      lambda inner: st.tuples(st.just("t1"), st.lists(inner, max_size=3)), max_leaves=25)
+
+
+@SETTINGS
+@given(st.lists(SHAPES, min_size=0, max_size=4))
+def test_flattening_finds_every_comment_node(spark, shapes):
+    import json
+
+    from chorus.operators.threads import tree_nodes
+
+    top, expected = [], []
+    for k, shape in enumerate(shapes):
+        node, ids = tree_json(shape, f"n{k}")
+        if node["kind"] == "t1":
+            node["data"]["replies"] = json.dumps(node["data"]["replies"]) if node["data"]["replies"] else ""
+            node["data"] = {**{f.name: None for f in schemas.RAW_COMMENT.fields}, **node["data"]}
+        else:
+            node["data"] = {**{f.name: None for f in schemas.RAW_COMMENT.fields}, "id": node["data"]["id"],
+                            "replies": ""}
+        node["data"].pop("count", None)
+        top.append(node)
+        expected += ids
+    threads = spark.createDataFrame([("s", top)], schemas.THREADS)
+    got = tree_nodes(threads, unroll=2).where("kind = 't1'").collect()
+    assert sorted(r["id"] for r in got) == sorted(expected)
