@@ -168,3 +168,41 @@ def test_flattening_finds_every_comment_node(spark, shapes):
     threads = spark.createDataFrame([("s", top)], schemas.THREADS)
     got = tree_nodes(threads, unroll=2).where("kind = 't1'").collect()
     assert sorted(r["id"] for r in got) == sorted(expected)
+
+
+def walk_depth(rows: list[tuple[str, str | None]]) -> dict[str, tuple[int | None, str | None]]:
+    """Depth and root of every id by walking parents one at a time."""
+    parents: dict[str, set] = {}
+    for i, p in rows:
+        parents.setdefault(i, set()).add(p)
+    single = {i: next(iter(ps)) for i, ps in parents.items() if len(ps) == 1 and None not in ps}
+    out = {}
+    for start in parents:
+        cur, depth, seen = start, 0, set()
+        result = (None, None)
+        while cur in single and cur not in seen:
+            seen.add(cur)
+            p = single[cur]
+            if p.startswith("t3_"):
+                result = (depth, cur)
+                break
+            if not p.startswith("t1_"):
+                break
+            cur, depth = p[3:], depth + 1
+        out[start] = result
+    return out
+
+
+PARENTS = st.lists(st.tuples(st.sampled_from([f"c{k}" for k in range(8)]),
+                             st.sampled_from([None, "t3_s", "zz_c1", "t1_gone"] + [f"t1_c{k}" for k in range(8)])),
+                   min_size=1, max_size=20)
+
+
+@SETTINGS
+@given(PARENTS)
+def test_depth_matches_a_walk_up_the_parents(spark, rows):
+    from chorus.operators.threads import thread_depth
+
+    comments = rows_of(spark, schemas.COMMENTS, [dict(id=i, parent_id=p, subreddit="s") for i, p in rows])
+    got = {r["id"]: (r["depth"], r["root_id"]) for r in thread_depth(comments).collect()}
+    assert got == walk_depth(rows)
