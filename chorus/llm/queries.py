@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.llm import license_scan, line_dedup, sharding, source_mix, substring_dedup
+from chorus.llm import license_scan, line_dedup, ngram_lm, sharding, source_mix, substring_dedup
 from chorus.llm.tables import load
 
 
+def fold(parts: int) -> Column:
+    """The part of `parts` that a document belongs to when some are held out."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that three or more documents share, as a digest."""
     docs = load(spark, tables_dir, "documents").select("doc_id", "text")
@@ -37,3 +42,10 @@ def deduplicated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without passages of 20 or more words that occurred earlier, as a digest."""
     kept = substring_dedup.without_repeats(load(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's score under a language model that learns from six sevenths of them."""
+    docs = load(spark, tables_dir, "documents")
+    scored = ngram_lm.score_texts(docs, fold(7) != 2)
+    return scored.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -179,8 +179,8 @@ def _remove(window: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Rec
             kept = np.cumsum(change)[:-1] == 0
             left = np.add.reduceat(np.append(kept, False), starts) * (counts > 0) if len(kept) else counts * 0
             texts = [b" ".join(w if n == len(w) else compress(w, kept[a:a + len(w)].tolist())) for w, n, a in zip(split, left, starts)]
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()),
-                                              pa.array(counts - left, pa.int64())], ["doc_id", "text", "n_words", "n_removed"])
+            yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()),
+                                              pa.array(counts - left, pa.int64())], ["id", "text", "n_words", "n_removed"])
     return run
 
 
@@ -188,7 +188,8 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """doc_id, text, n_words, n_removed: every document without its repeated
     passages of `window` words or more; kept words are joined by one space."""
     block = (window + 1) // 2
-    texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("id"), "text")
+    # Both joins below read the same two columns, so Spark shuffles the texts once.
+    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("id"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_TEXT_BYTES
 
@@ -200,4 +201,5 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     near = texts.join(by_document(hits), "id").select("id", "text", "marks")
     repeats = near.mapInArrow(_extend(window, block, buckets), ENTRY_COLUMNS).groupBy("bucket").applyInArrow(_repeats, answer)
     return (texts.join(by_document(repeats), "id", "left")
-            .mapInArrow(_remove(window), "doc_id long, text string, n_words long, n_removed long"))
+            .mapInArrow(_remove(window), "id long, text string, n_words long, n_removed long")
+            .select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "text", "n_words", "n_removed"))
