@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.llm import license_scan, line_dedup, ngram_lm, sharding, source_mix, substring_dedup
+from chorus.llm import license_scan, line_dedup, near_duplicates, ngram_lm, sharding, source_mix, substring_dedup
 from chorus.llm.tables import load
 
 
@@ -49,3 +49,8 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = load(spark, tables_dir, "documents")
     scored = ngram_lm.score_texts(docs, fold(7) != 2)
     return scored.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's class of near copies (five-word shingles, Jaccard 0.8) and its number of links."""
+    return near_duplicates.near_duplicates(load(spark, tables_dir, "documents"))
