@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.llm import license_scan, line_dedup, near_duplicates, ngram_lm, sharding, source_mix, substring_dedup
+from chorus.llm import language_id, license_scan, line_dedup, near_duplicates, ngram_lm, sharding, source_mix, substring_dedup, vector_search
 from chorus.llm.tables import load
 
 
@@ -54,3 +54,19 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's class of near copies (five-word shingles, Jaccard 0.8) and its number of links."""
     return near_duplicates.near_duplicates(load(spark, tables_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 embeddings nearest to every fiftieth one, in units of 1/256."""
+    vectors = load(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.when(
+            F.isnan(x) | (F.abs(x) == float("inf")), F.lit(None)).otherwise(F.floor(256 * x.cast("double"))).cast("double")).alias("vector"))
+    found = vector_search.nearest(vectors, vectors.filter("id % 50 = 0"), k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, predicted by machines that learn from three quarters of them."""
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = language_id.fit(docs.filter(fold(4) != 2))
+    return language_id.identify(docs, model).select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
