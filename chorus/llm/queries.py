@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.llm import language_id, license_scan, line_dedup, near_duplicates, ngram_lm, sharding, source_mix, substring_dedup, vector_search
+from chorus.llm import decontamination, language_id, license_scan, line_dedup, near_duplicates, ngram_lm, sharding, source_mix, substring_dedup, vector_search
 from chorus.llm.tables import load
 
 
@@ -70,3 +70,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = load(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     model = language_id.fit(docs.filter(fold(4) != 2))
     return language_id.identify(docs, model).select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item that stands in a document, reworded ones included."""
+    return decontamination.leaks(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"))
