@@ -2,10 +2,11 @@
 
 A window of `window` words always holds a whole block of half as many words
 that starts at a multiple of the block's length.  So these fixed,
-non-overlapping blocks are indexed, and every rolling block of every document
-probes them.  Only around hits are full windows compared, by 64-bit hash, which
-extends the hits to maximal exact repeats: a window repeats if its words also
-start earlier, in a smaller doc_id or before it in the same document.
+non-overlapping blocks are indexed with their places, and every rolling block of
+every document probes them.  Only around blocks that are hit are full windows
+compared, by 64-bit hash, which extends the hits to maximal exact repeats: a
+window repeats if its words also start earlier, in a smaller doc_id or before it
+in the same document.
 
 Probes and windows travel packed: tasks first settle what repeats within their
 own batch, so a passage that a third of all documents share sends one entry a
@@ -32,8 +33,8 @@ BUCKET_TEXT_BYTES = 16 << 20
 NO_ID = -(1 << 63)
 
 ENTRIES = pa.schema([("bucket", pa.int32()), ("n", pa.int32()), ("keys", pa.binary()), ("docs", pa.binary()),
-                     ("places", pa.binary()), ("flags", pa.binary()), ("doc_id", pa.int64()), ("marks", pa.list_(pa.int32()))])
-ENTRY_COLUMNS = "bucket int, n int, keys binary, docs binary, places binary, flags binary, doc_id long, marks array<int>"
+                     ("places", pa.binary()), ("probes", pa.binary()), ("doc_id", pa.int64()), ("marks", pa.list_(pa.int32()))])
+ENTRY_COLUMNS = "bucket int, n int, keys binary, docs binary, places binary, probes binary, doc_id long, marks array<int>"
 MARKS = pa.schema([("doc_id", pa.int64()), ("marks", pa.list_(pa.int32()))])
 
 
@@ -46,12 +47,14 @@ def _marks(docs: np.ndarray, places: np.ndarray) -> list[pa.Array]:
     return [pa.array(docs[first], pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(places.astype(np.int32)))]
 
 
-def _sent(buckets: int, keys: np.ndarray, key_type, docs: np.ndarray, places: np.ndarray, flags: np.ndarray,
-          known: np.ndarray, known_docs: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Entries by bucket, and the marks that this batch settles by itself."""
-    where = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
-    rows = [(b, len(k), k.tobytes(), pack(d), pack(p), f.tobytes())
-            for b, (k, d, p, f) in dealt(where, keys.astype(key_type), docs, places.astype(np.int32), flags)]
+def _sent(buckets: int, keys: np.ndarray, docs: np.ndarray, places: np.ndarray, known_docs: np.ndarray, known: np.ndarray,
+          probes: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Keys with their places by bucket, probes without, and the marks that this batch settles by itself."""
+    bucket = lambda k: ((k >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+    kind = np.uint64 if probes is None else np.uint32
+    placed = {b: (len(k), k.tobytes(), pack(d), pack(p)) for b, (k, d, p) in dealt(bucket(keys), keys.astype(kind), docs, places.astype(np.int32))}
+    asked = {b: k.tobytes() for b, (k,) in dealt(bucket(probes), probes.astype(kind))} if probes is not None else {}
+    rows = [(b, *placed.get(b, (0, b"", b"", b"")), asked.get(b, b"")) for b in sorted({*placed, *asked})]
     if rows:
         columns = [pa.array(c, t) for c, t in zip(zip(*rows), ENTRIES.types)]
         yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), ENTRIES.types[7])], schema=ENTRIES)
@@ -61,14 +64,14 @@ def _sent(buckets: int, keys: np.ndarray, key_type, docs: np.ndarray, places: np
         yield pa.RecordBatch.from_arrays([spread, *[pa.nulls(len(ids), t) for t in ENTRIES.types[1:6]], ids, marks], schema=ENTRIES)
 
 
-def _received(table: pa.Table, key_type) -> tuple[np.ndarray, ...]:
-    rows = [r for r in zip(*(table.column(c).to_pylist() for c in ("n", "keys", "docs", "places", "flags"))) if r[0]]
-    if not rows:
-        return tuple(np.zeros(0, t) for t in (key_type, np.int64, np.int32, np.uint8))
-    return (np.concatenate([np.frombuffer(r[1], key_type) for r in rows]),
-            np.concatenate([unpack(r[2], np.int64, r[0]) for r in rows]),
-            np.concatenate([unpack(r[3], np.int32, r[0]) for r in rows]),
-            np.concatenate([np.frombuffer(r[4], np.uint8) for r in rows]))
+def _received(table: pa.Table, key_type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(key, doc, place) of all entries, and the probes."""
+    rows = [r for r in zip(*(table.column(c).to_pylist() for c in ("n", "keys", "docs", "places", "probes"))) if r[0] is not None]
+    joined = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts])
+    return (joined([np.frombuffer(r[1], key_type) for r in rows], key_type),
+            joined([unpack(r[2], np.int64, r[0]) for r in rows if r[0]], np.int64),
+            joined([unpack(r[3], np.int32, r[0]) for r in rows if r[0]], np.int32),
+            joined([np.frombuffer(r[4], key_type) for r in rows], key_type))
 
 
 def _answered(table: pa.Table, docs: np.ndarray, places: np.ndarray) -> pa.Table:
@@ -82,11 +85,8 @@ def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(np.append(starts, len(keys)))
 
 
-ALIGNED, ASKS = np.uint8(1), np.uint8(2)
-
-
 def _probe(block: int, buckets: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Every rolling block of every text; those at a multiple of `block` are the index."""
+    """The blocks at multiples of `block` as the index, and every other rolling block as a probe."""
     def run(batches):
         for piece in pieces(batches):
             ids = piece.column("id").to_numpy()
@@ -95,29 +95,24 @@ def _probe(block: int, buckets: int) -> Callable[[Iterable[pa.RecordBatch]], Ite
             first, keys = window_hashes(rows, words, block)
             order = np.argsort(keys)
             first, keys = first[order], keys[order]
-            docs, places = ids[rows[first]], position[first]
             starts, sizes = _runs(keys)
-            if not len(starts):
-                continue
-            aligned = np.logical_or.reduceat(places % block == 0, starts)
-            known = np.repeat(sizes > 1, sizes)
-            flags = aligned * ALIGNED + (sizes == 1) * ASKS
+            indexed = position[first] % block == 0
+            alone = np.repeat(sizes == 1, sizes)
             # In text order, neighbours are close and pack well.
-            by_place = np.argsort(first[starts])
-            starts, flags = starts[by_place], flags[by_place].astype(np.uint8)
-            yield from _sent(buckets, keys[starts], np.uint32, docs[starts], places[starts], flags, places[known], docs[known])
+            asks = np.flatnonzero(indexed & alone)
+            asks = asks[np.argsort(first[asks])]
+            place = lambda at: (ids[rows[first[at]]], position[first[at]])
+            yield from _sent(buckets, keys[asks], *place(asks), *place(np.flatnonzero(indexed & ~alone)), probes=keys[starts[~(indexed & alone)[starts]]])
     return run
 
 
 def _hits(table: pa.Table) -> pa.Table:
-    """The probes that meet an indexed block of another place."""
-    keys, docs, places, flags = _received(table, np.uint32)
-    order = np.argsort(keys, kind="stable")
-    starts, sizes = _runs(keys[order])
-    if len(starts):
-        met = np.repeat((sizes > 1) & (np.bitwise_or.reduceat(flags[order], starts) & ALIGNED > 0), sizes)
-        order = order[met & (flags[order] & ASKS > 0)]
-    return _answered(table, docs[order], places[order])
+    """The indexed blocks whose words also stand at another place."""
+    keys, docs, places, probes = _received(table, np.uint32)
+    everything = np.sort(np.concatenate([keys, probes]))
+    starts, sizes = _runs(everything)
+    met = np.isin(keys, everything[starts[sizes > 1]])
+    return _answered(table, docs[met], places[met])
 
 
 def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -151,7 +146,7 @@ def _extend(window: int, block: int, buckets: int) -> Callable[[Iterable[pa.Reco
             # A repeated row of the same document is the same place, not a later one.
             later = (docs != np.repeat(docs[starts], sizes)) | (places != np.repeat(places[starts], sizes))
             starts = starts[np.argsort(first[starts])]
-            yield from _sent(buckets, keys[starts], np.uint64, docs[starts], places[starts], np.zeros(len(starts), np.uint8), places[later], docs[later])
+            yield from _sent(buckets, keys[starts], docs[starts], places[starts], docs[later], places[later])
     return run
 
 
