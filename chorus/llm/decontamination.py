@@ -97,6 +97,13 @@ def _projected(passage: np.ndarray, features: np.ndarray, values: np.ndarray, sp
     return passage[first], np.add.reduceat(space[features] * values[:, None], first, axis=0)
 
 
+def _lengths(passage: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Each passage's length before projection.  What lies outside the latent
+    space counts, or one shared term would make a passage look like an item."""
+    first = np.flatnonzero(np.diff(passage, prepend=-1))
+    return np.sqrt(np.add.reduceat(values**2, first)) if len(first) else np.zeros(0)
+
+
 def _blocks(passage: np.ndarray) -> Iterator[slice]:
     """Slices of about ROWS_AT_ONCE entries that keep passages whole."""
     at = 0
@@ -161,8 +168,7 @@ def _searched(benchmark: Benchmark, weights: np.ndarray, slots: np.ndarray, spac
             found = []
             for part in _blocks(passage):
                 names, sums = _projected(passage[part], slot[part], values[part], space)
-                sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-                near = sums @ latent.T
+                near = sums @ latent.T / _lengths(passage[part], values[part])[:, None]
                 at, item = np.nonzero(near >= cosine)
                 found += zip(names[at].tolist(), item.tolist(), near[at, item].tolist())
             best: dict[tuple[int, int], tuple] = {}
@@ -214,7 +220,7 @@ def _leaks_of(docs: DataFrame, benchmark: Benchmark, cosine: float, answer_share
     space = np.linalg.qr(sketch)[0].astype(np.float32)
     latent = np.zeros((len(benchmark.words), space.shape[1]), np.float32)
     names, sums = _projected(item, slot, values, space)
-    latent[names] = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    latent[names] = sums / _lengths(item, values)[:, None]
     return docs.select("doc_id", "text").mapInArrow(_searched(benchmark, weights, slots, space, latent, cosine, answer_share),
                                                     "doc_id long, item_id long, overlap double, answer_overlap double, cosine double, word long")
 
