@@ -39,7 +39,8 @@ def like_pattern(term: str) -> str:
     which is how a backslash escape before an ordinary character behaves in SQL
     LIKE elsewhere, where Spark would raise instead.
     """
-    return re.sub(r"\\(?![%_\\])", "", term)
+    # Read in pairs, so that an escaped backslash doesn't escape what follows it.
+    return re.sub(r"\\(.?)", lambda m: m[0] if m[1] in ("%", "_", "\\") else m[1], term, flags=re.DOTALL)
 
 
 def term_label(term: str) -> str:

@@ -8,15 +8,23 @@ executor never replays earlier steps) and lets later reads prune columns.
 
 from __future__ import annotations
 
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chorus import schemas
+from chorus.functions.json_trees import listing_nodes
 from chorus.operators.normalize import normalize_comments
 from chorus.operators.submissions import COMMENT_PREFIX, SUBMISSION_PREFIX
 from chorus.session import run_folder
 
+# Functions that run in Python workers travel with their code.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _DATA_FIELDS = [f.name for f in schemas.RAW_COMMENT.fields]
 
 
@@ -77,6 +85,40 @@ _FLAT_NODE = T.StructType([T.StructField("kind", T.StringType(), True)]
                           + [T.StructField("replies", T.StringType(), True)])
 
 
+# Marks a node whose replies Spark's JSON functions can't read: they stop at
+# 1,000 nested brackets, about 200 levels of comments.
+_UNREAD = "unread"
+
+
+def _marked_unread(replies: Column) -> Column:
+    fields = [(F.lit(_UNREAD) if f.name == "kind" else replies if f.name == "replies" else F.lit(None)).cast(f.dataType)
+              .alias(f.name) for f in _FLAT_NODE.fields]
+    return F.array(F.struct(*fields))
+
+
+def _read_deep(unread: DataFrame) -> DataFrame:
+    """All nodes below the replies that Spark could not read, by a parser that
+    knows no depth limit.  Text that is not JSON becomes a comment without an
+    id, so that a load rejects it and keeps its text."""
+    numbers = {f.name for f in schemas.RAW_COMMENT.fields if isinstance(f.dataType, T.DoubleType)}
+
+    def read(batches):
+        for batch in batches:
+            nodes = []
+            for text in batch["replies"]:
+                try:
+                    nodes += listing_nodes(text, _DATA_FIELDS)
+                except ValueError:
+                    nodes.append({"kind": "t1", "body": text})
+            frame = pd.DataFrame(nodes, columns=["kind", *_DATA_FIELDS], dtype=object)
+            for name in numbers:
+                frame[name] = frame[name].astype(float)
+            yield frame
+
+    columns = T.StructType([f for f in _FLAT_NODE.fields if f.name != "replies"])
+    return unread.select("replies").mapInPandas(read, columns)
+
+
 def tree_nodes(threads: DataFrame, work_dir: str | None = None, unroll: int = UNROLL) -> DataFrame:
     """Every node of every tree, at any depth, as (kind, data fields).
 
@@ -93,18 +135,22 @@ def tree_nodes(threads: DataFrame, work_dir: str | None = None, unroll: int = UN
         F.col("node.kind").alias("kind"), *[F.col(f"node.data.{c}").alias(c) for c in _DATA_FIELDS],
         F.col("node.data.replies").alias("replies"))
     level = _written(_spread(top), f"{work}/step-0")
-    parts = [level.select("kind", *_DATA_FIELDS)]
+    parts, unread = [level.select("kind", *_DATA_FIELDS)], []
     step = 0
     while True:
         replies = F.col("replies")
-        frontier = level.where(replies.isNotNull() & (F.trim(replies) != F.lit("")))
+        frontier = level.where(replies.isNotNull() & (F.trim(replies) != F.lit("")) & ~F.col("kind").eqNullSafe(_UNREAD))
         if frontier.isEmpty():
             break
         step += 1
         parsed = F.from_json(F.regexp_replace(replies, _LEAF_REPLIES, '"replies":null'), _listing_schema(unroll))
-        found = _spread(frontier).select(F.explode(_descendants(parsed, unroll)).alias("node")).select("node.*")
+        nodes = F.when(parsed["data"]["children"].isNull(), _marked_unread(replies)).otherwise(_descendants(parsed, unroll))
+        found = _spread(frontier).select(F.explode(nodes).alias("node")).select("node.*")
         level = _written(found, f"{work}/step-{step}")
-        parts.append(level.select("kind", *_DATA_FIELDS))
+        is_unread = F.col("kind").eqNullSafe(_UNREAD)
+        parts.append(level.where(~is_unread).select("kind", *_DATA_FIELDS))
+        unread.append(level.where(is_unread))
+    parts += [_written(_read_deep(part), f"{work}/deep-{i}") for i, part in enumerate(unread) if not part.isEmpty()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -23,7 +23,7 @@ from chorus.functions.text import author_key
 from chorus.operators.dedup import BROADCAST_KEY_LIMIT, audit_counts, choose_one, fits
 from chorus.operators.profiles import newest_ids
 from chorus.operators.validate import with_reject_reason
-from chorus.sources.stores import Store, exists
+from chorus.sources.stores import Store, exists, finished
 
 
 @dataclass
@@ -75,7 +75,7 @@ def stored_near(store: Store, batch: DataFrame, slack: timedelta) -> DataFrame:
     lo = datetime.fromtimestamp(bounds["lo"] / 1e6, tz=timezone.utc) - slack
     hi = datetime.fromtimestamp(bounds["hi"] / 1e6, tz=timezone.utc) + slack
     near = F.col("created_utc").between(F.lit(lo), F.lit(hi)) | F.col("created_utc").isNull()
-    parts = [spark.read.schema(store.schema).parquet(p).where(near) for p in store.snapshots if exists(spark, p)]
+    parts = [spark.read.schema(store.schema).parquet(p).where(near) for p in store.snapshots]
     if store.partition_by_date and exists(spark, store.location):
         dated = store.read_partitioned(spark).where(
             F.col(schemas.PARTITION_COLUMN).between(F.lit(lo.date()), F.lit(hi.date()))
@@ -97,8 +97,10 @@ def load_batch(normalized: DataFrame, store: Store, work_dir: str, limits: Seque
                lookup_slack: timedelta | None = None) -> LoadResult:
     """Append the new, valid rows of a normalised batch to `store`.
 
-    `work_dir` is a fresh folder for this batch's staging tables (a stream
-    batch replayed after a failure rewrites its own staging folders).  With
+    `work_dir` is a fresh folder for this batch's staging tables.  A stream
+    names its `batch_id`: a batch replayed after a failure goes on from what it
+    staged before, appends what the store still lacks, and writes its rejects
+    and its audit once, as `batch=<id>` below their locations.  With
     `dedup=False` every valid row is appended, stored or not.  With
     `lookup_slack`, stored keys are looked up only among rows created within
     that time of the batch's rows (see `stored_near`); by default the whole
@@ -107,13 +109,16 @@ def load_batch(normalized: DataFrame, store: Store, work_dir: str, limits: Seque
     spark = normalized.sparkSession
     columns = [f.name for f in store.schema.fields]
     keys = list(keys)
+    staging = f"{work_dir}/classified"
+    replayed = batch_id is not None and finished(spark, staging)
     stored = store.read(spark) if lookup_slack is None else stored_near(store, normalized, lookup_slack)
     if dedup:
         classified = classify(normalized, stored, keys, limits)
     else:
         classified = _with_keys(with_reject_reason(normalized, limits), keys).withColumn("_known", F.lit(False))
-    classified.write.mode("overwrite").parquet(f"{work_dir}/classified")
-    staged = spark.read.parquet(f"{work_dir}/classified")
+    if not replayed:
+        classified.write.mode("overwrite").parquet(staging)
+    staged = spark.read.parquet(staging)
 
     fresh_valid = staged.where(~F.col("_known") & F.col("reject_reason").isNull() & F.col("id").isNotNull())
     chosen = choose_one(fresh_valid, keys, columns + [k for k in keys if k not in columns]) if dedup \
@@ -121,16 +126,22 @@ def load_batch(normalized: DataFrame, store: Store, work_dir: str, limits: Seque
     # The choice is deterministic over the written batch, so the rows appended
     # and the rows returned are the same.
     inserted = chosen.select(*columns)
-    store.append(inserted, at_most_rows=staged.count())
+    if replayed:
+        missing = _with_keys(inserted, keys).join(_with_keys(store.read(spark), keys).select(*keys), keys, "left_anti")
+        store.append(missing.select(*columns))
+    else:
+        store.append(inserted)
 
     rejected = staged.where(~F.col("_known") & F.col("reject_reason").isNotNull()).select(*columns, "reject_reason")
-    if rejected_location:
-        rejected.write.mode("append").parquet(rejected_location)
     audit = audit_counts(staged, keys)
-    if audit_location:
-        run = batch_id if batch_id is not None else uuid.uuid4().hex[:12]
-        (audit.select(F.lit(str(run)).alias("batch"), F.current_timestamp().alias("loaded_at"), "status", "n")
-         .write.mode("append").parquet(audit_location))
+    run = batch_id if batch_id is not None else uuid.uuid4().hex[:12]
+    for location, rows in ((rejected_location, rejected),
+                           (audit_location, audit.select(F.current_timestamp().alias("loaded_at"), "status", "n"))):
+        if location and batch_id is not None:
+            if not finished(spark, f"{location}/batch={run}"):
+                rows.write.mode("overwrite").parquet(f"{location}/batch={run}")
+        elif location:
+            (rows if location == rejected_location else rows.withColumn("batch", F.lit(run))).write.mode("append").parquet(location)
     return LoadResult(inserted, rejected, audit)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from chorus.operators.tweets import EXPORT_COLUMNS
 
 _CSV_OPTIONS = dict(header=True, sep=",", quote='"', escape='"',
-                    ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+                    ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, emptyValue="")
 
 
 def _epoch_text(c: str) -> F.Column:
@@ -48,5 +48,7 @@ EXPORT_SCHEMA = T.StructType([
 
 def read_tweets_csv(spark: SparkSession, location: str) -> DataFrame:
     """Read an export back; multi-line quoted values are kept whole."""
-    return (spark.read.schema(EXPORT_SCHEMA).options(**_CSV_OPTIONS).option("multiLine", True)
+    read = (spark.read.schema(EXPORT_SCHEMA).options(**_CSV_OPTIONS).option("multiLine", True)
             .option("nullValue", None).csv(location))
+    # An empty field is written bare; these columns are never null.
+    return read.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in ("hashtags", "urls", "text")})

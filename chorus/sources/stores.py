@@ -24,6 +24,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
+def finished(spark: SparkSession, location: str) -> bool:
+    """Whether a table was written to its end."""
+    return exists(spark, f"{location}/_SUCCESS")
+
+
 @dataclass
 class Store:
     """A stored table: `location` receives appends; `snapshots` are read along with it.
@@ -41,7 +46,8 @@ class Store:
     cluster_by: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The stored rows in the table layout; empty when nothing is stored yet."""
+        """The stored rows in the table layout; empty when nothing is stored yet.
+        A snapshot that does not exist is an error: its rows would count as new."""
         return self._read(spark, False)
 
     def read_partitioned(self, spark: SparkSession) -> DataFrame:
@@ -56,7 +62,7 @@ class Store:
         if keep_date:
             cols.append(F.col(schemas.PARTITION_COLUMN))
         parts = [spark.read.schema(self.schema).parquet(p).select(*cols)
-                 for p in self.snapshots if exists(spark, p)]
+                 for p in self.snapshots]
         if exists(spark, self.location):
             layout = self.schema
             if self.partition_by_date:
@@ -78,53 +84,29 @@ class Store:
         """Only the rows appended to `location`; empty when none were."""
         return Store(self.schema, self.location).read(spark)
 
-    def append(self, df: DataFrame, at_most_rows: int | None = None) -> None:
-        """Append rows, partitioned by the UTC date of `created_utc` or clustered.
-
-        `at_most_rows` is a known bound on the rows; a small append skips the
-        sampling pass of range partitioning.
-        """
+    def append(self, df: DataFrame) -> None:
+        """Append rows, partitioned by the UTC date of `created_utc` or clustered."""
         if self.partition_by_date:
-            append_partitioned(df, self.location, at_most_rows=at_most_rows)
+            append_partitioned(df, self.location)
         else:
-            append_clustered(df, self.location, self.cluster_by, at_most_rows=at_most_rows)
-
+            append_clustered(df, self.location, self.cluster_by)
 
-# Appends of at most this many rows hash-partition by date: one file per date,
-# and no sampling pass.  Larger appends are range-partitioned.
-SMALL_APPEND_ROWS = 1_000_000
 
-
-def append_partitioned(df: DataFrame, location: str, ts_col: str = "created_utc",
-                       at_most_rows: int | None = None) -> None:
+def append_partitioned(df: DataFrame, location: str, ts_col: str = "created_utc") -> None:
     """Append rows to a Parquet table partitioned by the UTC creation date.
 
-    Rows are range-partitioned by (date, id): each task writes a contiguous run
-    of dates, so few files per folder, and a date holding most of the rows is
-    still split over many tasks.  A batch known to be small goes one task per
-    date instead, which writes one file per date without sampling.
+    Rebalancing gathers each date's rows in few files, and splits a date that
+    holds most of the rows over many tasks.
     """
-    out = df.withColumn(schemas.PARTITION_COLUMN, wall_date(ts_col))
-    if at_most_rows is not None and at_most_rows <= SMALL_APPEND_ROWS:
-        out = out.repartition(schemas.PARTITION_COLUMN)
-    else:
-        out = out.repartitionByRange(schemas.PARTITION_COLUMN, "id")
+    out = df.withColumn(schemas.PARTITION_COLUMN, wall_date(ts_col)).hint("rebalance", F.col(schemas.PARTITION_COLUMN))
     out.write.mode("append").partitionBy(schemas.PARTITION_COLUMN).parquet(location)
 
 
-def append_clustered(df: DataFrame, location: str, cluster_by: tuple[str, ...] = (),
-                     at_most_rows: int | None = None) -> None:
-    """Append rows without partition folders, clustered by `cluster_by`.
-
-    Large appends are range-partitioned on the keys, small ones hashed, and
-    each file is sorted by the keys.
-    """
+def append_clustered(df: DataFrame, location: str, cluster_by: tuple[str, ...] = ()) -> None:
+    """Append rows without partition folders, range-partitioned and sorted by
+    `cluster_by`, so that statistics let a look-up skip most row groups."""
     keys = [F.lower(F.col(c)) if c == "author" else F.col(c) for c in cluster_by] or [F.col("id")]
-    if at_most_rows is not None and at_most_rows <= SMALL_APPEND_ROWS:
-        spread = df.repartition(*keys)
-    else:
-        spread = df.repartitionByRange(*keys, F.col("id"))
-    spread.sortWithinPartitions(*keys).write.mode("append").parquet(location)
+    df.repartitionByRange(*keys, F.col("id")).sortWithinPartitions(*keys).write.mode("append").parquet(location)
 
 
 def write_table(df: DataFrame, location: str, mode: str = "errorifexists") -> None:

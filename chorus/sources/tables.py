@@ -77,8 +77,11 @@ def read_threads(spark: SparkSession, location: str, fmt: str = "parquet") -> Da
     return read_records(spark, location, schemas.THREADS, fmt)
 
 
+_RETWEET = schemas.TWEETS["retweeted_status"].dataType
 _TWEET_JSON = T.StructType(
-    [f for f in schemas.TWEETS.fields if f.name != "created_at"]
+    [f for f in schemas.TWEETS.fields if f.name not in ("created_at", "retweeted_status")]
+    + [T.StructField("retweeted_status", T.StructType(
+        [*_RETWEET.fields, T.StructField("user", _RETWEET["author"].dataType, True)]), True)]
     + [T.StructField("created_at", T.StringType(), True),
        T.StructField("user", T.StructType([T.StructField("screen_name", T.StringType(), True)]), True)]
 )
@@ -88,7 +91,7 @@ def read_tweets(spark: SparkSession, location: str, users: list[str] | None = No
                 fmt: str = "parquet") -> DataFrame:
     """Timeline messages, optionally only those of the given screen names.
 
-    JSON input may use the service's own layout, where the author is `user`
+    JSON input may use the service's own layout, where the author is `user`, also that of a retweeted message,
     and `created_at` is text such as 'Wed Oct 10 20:19:24 +0000 2018'.
     """
     if fmt == "json":
@@ -99,11 +102,15 @@ def read_tweets(spark: SparkSession, location: str, users: list[str] | None = No
             F.try_to_timestamp(without_weekday, F.lit("MMM dd HH:mm:ss Z yyyy")),
             F.try_to_timestamp(F.col("created_at")),
         )
+        retweet = F.col("retweeted_status")
+        original = F.when(retweet.isNotNull(), F.struct(
+            F.coalesce(retweet["author"], retweet["user"]).alias("author"))).alias("retweeted_status")
         df = raw.select(
             "id",
             F.coalesce(F.col("author"), F.col("user")).alias("author"),
             created.alias("created_at"),
-            *[f.name for f in schemas.TWEETS.fields if f.name not in ("id", "author", "created_at")],
+            *[original if f.name == "retweeted_status" else F.col(f.name)
+              for f in schemas.TWEETS.fields if f.name not in ("id", "author", "created_at")],
         )
     else:
         df = read_records(spark, location, schemas.TWEETS, fmt)

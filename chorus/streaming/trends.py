@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chorus.functions.text import matches_any, strip_nul
 from chorus.functions.time import bucket_key, epoch_to_instant
-from chorus.sources.stores import exists
+from chorus.sources.stores import exists, finished
 
 
 def stream_community_trend(raw_stream: DataFrame, terms: Sequence[str], grain: str = "hour") -> DataFrame:
@@ -61,7 +61,7 @@ def read_trend(spark: SparkSession, location: str) -> DataFrame:
     path = jvm.org.apache.hadoop.fs.Path(location)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     batches = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
-               if st.isDirectory() and st.getPath().getName().startswith("batch=")]
+               if st.getPath().getName().startswith("batch=") and finished(spark, st.getPath().toString())]
     if not batches:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{location}/batch={max(batches)}")

@@ -96,22 +96,28 @@ def test_date_pruned_lookup_still_skips_stored_ids(spark):
     assert sorted(r["id"] for r in store.read(spark).collect()) == ["a", "b", "c"]
 
 
-def test_a_batch_replayed_after_a_crash_appends_nothing_twice(spark):
+def test_a_batch_replayed_after_a_crash_leaves_no_trace(spark):
     import os
+    import shutil
 
     run = run_folder(spark, "test-stream-replay")
     landed = f"{run}/landed"
     store = comment_store(f"{run}/comments")
-    land(spark, landed, "b1", [record("a", 10), record("b", 10)])
-    land(spark, landed, "b2", [record("c", 11)])
+    land(spark, landed, "b1", [record("a", 10), record("b", 10), record("bad", 10, body="x\x00" * 40_000)])
+    land(spark, landed, "b2", [record("c", 11), record("a", 10)])
     run_ingest(spark, landed, store, run)
-    # Forget that the last batch committed, as if the query died right after appending it.
-    commits = f"{run}/checkpoint/commits".removeprefix("file:")
-    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        if os.path.exists(os.path.join(commits, name)):
-            os.remove(os.path.join(commits, name))
-    run_ingest(spark, landed, store, run)
-    assert sorted(r["id"] for r in store.read(spark).collect()) == ["a", "b", "c"]
-    replayed = spark.read.parquet(f"{run}/audit").where(f"batch = '{last}'")
-    assert replayed.count() == 6
+    read = lambda name: sorted(map(str, spark.read.parquet(f"{run}/{name}").drop("loaded_at").collect()))
+    clean = read("audit"), read("comments"), read("rejected")
+    local = run.removeprefix("file:")
+    for lost_audit in (False, True):
+        # Forget that the last batch committed, as if the query died right
+        # after its audit, or between the append and the audit.
+        last = max(int(f) for f in os.listdir(f"{local}/checkpoint/commits") if f.isdigit())
+        for name in (str(last), f".{last}.crc"):
+            if os.path.exists(f"{local}/checkpoint/commits/{name}"):
+                os.remove(f"{local}/checkpoint/commits/{name}")
+        if lost_audit:
+            query = next(f for f in os.listdir(f"{local}/audit") if f.startswith("query="))
+            shutil.rmtree(f"{local}/audit/{query}/batch={last}")
+        run_ingest(spark, landed, store, run)
+        assert (read("audit"), read("comments"), read("rejected")) == clean

@@ -67,3 +67,18 @@ def test_deep_chains_need_several_steps(spark):
     for unroll in (1, 3, 8):
         ids = sorted(r["id"] for r in tree_nodes(threads, unroll=unroll).collect())
         assert ids == sorted(f"d{k}" for k in range(13)), unroll
+
+
+def test_a_chain_of_500_levels_keeps_every_comment(spark):
+    text = '""'
+    for k in range(500, 1, -1):
+        text = ('{"kind": "Listing", "data": {"children": [{"kind": "t1", "data": {"id": "c%d", "parent_id": "t1_c%d", '
+                '"created_utc": 1483228800.0, "edited": false, "replies": %s}}]}}' % (k, k - 1, text))
+    comment = dict.fromkeys([f.name for f in schemas.THREADS["comments"].dataType.elementType["data"].dataType.fields])
+    threads = spark.createDataFrame([("s1", [{"kind": "t1", "data": comment | {"id": "c1", "replies": text}},
+                                             {"kind": "t1", "data": comment | {"id": "d1", "replies": '{"kind": "Lis'}}])], schemas.THREADS)
+    flat = flatten_threads(threads).collect()
+    assert sorted(r["id"] for r in flat if r["id"]) == sorted(["d1", *(f"c{k}" for k in range(1, 501))])
+    assert {r["parent_id"] for r in flat if r["id"] == "c500"} == {"t1_c499"}
+    # Cut-off text comes out as a comment without an id, which loads reject.
+    assert [r["body"] for r in flat if r["id"] is None] == ['{"kind": "Lis']

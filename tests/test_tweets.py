@@ -43,3 +43,23 @@ def test_csv_round_trip_keeps_values_exact(spark):
     header = spark.read.text(location).first()[0]
     assert header.startswith("author.screen_name,created_at_utc,")
     assert spark.read.text(location).where("value LIKE '%1483228800.0,%'").count() == 1
+
+
+def test_the_services_json_keeps_the_original_author(spark, tmp_path):
+    import json
+
+    from chorus.sources.tables import read_tweets
+
+    message = {"id": 1, "user": {"screen_name": "ann"}, "created_at": "Wed Oct 10 20:19:24 +0000 2018", "text": "made up",
+               "retweeted_status": {"user": {"name": "Bob"}}}
+    (tmp_path / "t.json").write_text(json.dumps(message) + "\n" + json.dumps(message | {"id": 2, "retweeted_status": None}))
+    rows = {r["id"]: r for r in read_tweets(spark, str(tmp_path), fmt="json").collect()}
+    assert len(rows) == 2
+    first, second = (rows[k] for k in sorted(rows))
+    assert first["retweeted_status"]["author"]["name"] == "Bob" and second["retweeted_status"] is None
+
+
+def test_like_patterns_are_read_in_pairs():
+    from chorus.functions.text import like_pattern
+
+    assert like_pattern(r"%a\\b%") == r"%a\\b%" and like_pattern(r"a\b\%") == r"ab\%" and like_pattern("a\\") == "a"
