@@ -10,7 +10,8 @@ in the same document.
 
 Probes and windows travel packed: tasks first settle what repeats within their
 own batch, so a passage that a third of all documents share sends one entry a
-batch, and then send arrays of hashes by hash bucket instead of rows.
+batch, and then send arrays of hashes by hash bucket instead of rows.  Answers
+come back as arrays too, one for each bucket and batch.
 
 Words are runs of characters other than ASCII blanks.  Null texts have none.
 Rows that repeat a doc_id are judged as one document; a null id comes first.
@@ -32,9 +33,13 @@ from chorus.llm.words import dealt, pack, pieces, unpack, window_hashes, word_ha
 BUCKET_TEXT_BYTES = 16 << 20
 NO_ID = -(1 << 63)
 
-ENTRIES = pa.schema([("bucket", pa.int32()), ("n", pa.int32()), ("keys", pa.binary()), ("docs", pa.binary()),
-                     ("places", pa.binary()), ("probes", pa.binary()), ("doc_id", pa.int64()), ("marks", pa.list_(pa.int32()))])
-ENTRY_COLUMNS = "bucket int, n int, keys binary, docs binary, places binary, probes binary, doc_id long, marks array<int>"
+# Hashes sent to a bucket, or (without keys) places that a batch settled by itself.
+ENTRIES = pa.schema([("bucket", pa.int32()), ("home", pa.int64()), ("n", pa.int32()), ("keys", pa.binary()), ("docs", pa.binary()),
+                     ("places", pa.binary()), ("probes", pa.binary())])
+ENTRY_COLUMNS = "bucket int, home long, n int, keys binary, docs binary, places binary, probes binary"
+# Places sent home to the batch whose texts they belong to.
+ANSWERS = pa.schema([("home", pa.int64()), ("n", pa.int32()), ("docs", pa.binary()), ("places", pa.binary())])
+ANSWER_COLUMNS = "home long, n int, docs binary, places binary"
 MARKS = pa.schema([("doc_id", pa.int64()), ("marks", pa.list_(pa.int32()))])
 
 
@@ -47,36 +52,55 @@ def _marks(docs: np.ndarray, places: np.ndarray) -> list[pa.Array]:
     return [pa.array(docs[first], pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(places.astype(np.int32)))]
 
 
-def _sent(buckets: int, keys: np.ndarray, docs: np.ndarray, places: np.ndarray, known_docs: np.ndarray, known: np.ndarray,
+def _packed(docs: np.ndarray, places: np.ndarray) -> tuple[int, bytes, bytes]:
+    return len(docs), pack(docs), pack(places.astype(np.int32))
+
+
+def _sent(buckets: int, home: int, keys: np.ndarray, docs: np.ndarray, places: np.ndarray, known_docs: np.ndarray, known: np.ndarray,
           probes: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-    """Keys with their places by bucket, probes without, and the marks that this batch settles by itself."""
+    """Keys with their places by bucket, probes without, and the places that this batch settles by itself."""
     bucket = lambda k: ((k >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
     kind = np.uint64 if probes is None else np.uint32
-    placed = {b: (len(k), k.tobytes(), pack(d), pack(p)) for b, (k, d, p) in dealt(bucket(keys), keys.astype(kind), docs, places.astype(np.int32))}
+    placed = {b: (len(k), k.tobytes(), *_packed(d, p)[1:]) for b, (k, d, p) in dealt(bucket(keys), keys.astype(kind), docs, places)}
     asked = {b: k.tobytes() for b, (k,) in dealt(bucket(probes), probes.astype(kind))} if probes is not None else {}
-    rows = [(b, *placed.get(b, (0, b"", b"", b"")), asked.get(b, b"")) for b in sorted({*placed, *asked})]
-    if rows:
-        columns = [pa.array(c, t) for c, t in zip(zip(*rows), ENTRIES.types)]
-        yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), ENTRIES.types[7])], schema=ENTRIES)
+    rows = [(b, home, *placed.get(b, (0, b"", b"", b"")), asked.get(b, b"")) for b in sorted({*placed, *asked})]
     if len(known):
-        ids, marks = _marks(known_docs, known)
-        spread = pa.array((ids.to_numpy() % buckets).astype(np.int32))
-        yield pa.RecordBatch.from_arrays([spread, *[pa.nulls(len(ids), t) for t in ENTRIES.types[1:6]], ids, marks], schema=ENTRIES)
+        order = np.lexsort((known, known_docs))
+        n, *packed = _packed(known_docs[order], known[order])
+        rows.append((home % buckets, home, n, None, *packed, None))
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), ENTRIES.types)], schema=ENTRIES)
 
 
 def _received(table: pa.Table, key_type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(key, doc, place) of all entries, and the probes."""
-    rows = [r for r in zip(*(table.column(c).to_pylist() for c in ("n", "keys", "docs", "places", "probes"))) if r[0] is not None]
+    rows = table.filter(table.column("keys").is_valid()).to_pylist()
     joined = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts])
-    return (joined([np.frombuffer(r[1], key_type) for r in rows], key_type),
-            joined([unpack(r[2], np.int64, r[0]) for r in rows if r[0]], np.int64),
-            joined([unpack(r[3], np.int32, r[0]) for r in rows if r[0]], np.int32),
-            joined([np.frombuffer(r[4], key_type) for r in rows], key_type))
+    return (joined([np.frombuffer(r["keys"], key_type) for r in rows], key_type), *_places([r for r in rows if r["n"]]),
+            joined([np.frombuffer(r["probes"], key_type) for r in rows], key_type))
+
+
+def _places(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.concatenate([np.zeros(0, kind), *[unpack(r[name], kind, r["n"]) for r in rows]]) for name, kind in (("docs", np.int64), ("places", np.int32)))
+
+
+def _answered(table: pa.Table, docs: np.ndarray, places: np.ndarray, marked: np.ndarray) -> pa.Table:
+    """The marked entries by the batch they came from, and what batches settled by themselves."""
+    settled = table.filter(table.column("keys").is_null()).select(ANSWERS.names).cast(ANSWERS)
+    asked = table.filter(table.column("keys").is_valid())
+    ends = np.cumsum([0, *asked.column("n").to_pylist()])
+    rows = []
+    for home, a, b in zip(asked.column("home").to_pylist(), ends, ends[1:]):
+        chosen = a + np.flatnonzero(marked[a:b])
+        if len(chosen):
+            rows.append((home, *_packed(docs[chosen], places[chosen])))
+    columns = zip(*rows) if rows else [[]] * len(ANSWERS)
+    return pa.concat_tables([settled, pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, ANSWERS.types)], schema=ANSWERS)])
 
 
-def _answered(table: pa.Table, docs: np.ndarray, places: np.ndarray) -> pa.Table:
-    settled = table.select(["doc_id", "marks"]).filter(table.column("doc_id").is_valid())
-    return pa.concat_tables([settled.cast(MARKS), pa.Table.from_arrays(_marks(docs, places), schema=MARKS)])
+def _at_home(table: pa.Table) -> pa.Table:
+    """The marks of one batch's documents from all buckets."""
+    return pa.Table.from_arrays(_marks(*_places(table.to_pylist())), schema=MARKS)
 
 
 def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +126,7 @@ def _probe(block: int, buckets: int) -> Callable[[Iterable[pa.RecordBatch]], Ite
             asks = np.flatnonzero(indexed & alone)
             asks = asks[np.argsort(first[asks])]
             place = lambda at: (ids[rows[first[at]]], position[first[at]])
-            yield from _sent(buckets, keys[asks], *place(asks), *place(np.flatnonzero(indexed & ~alone)), probes=keys[starts[~(indexed & alone)[starts]]])
+            yield from _sent(buckets, int(ids[0]), keys[asks], *place(asks), *place(np.flatnonzero(indexed & ~alone)), probes=keys[starts[~(indexed & alone)[starts]]])
     return run
 
 
@@ -111,8 +135,7 @@ def _hits(table: pa.Table) -> pa.Table:
     keys, docs, places, probes = _received(table, np.uint32)
     everything = np.sort(np.concatenate([keys, probes]))
     starts, sizes = _runs(everything)
-    met = np.isin(keys, everything[starts[sizes > 1]])
-    return _answered(table, docs[met], places[met])
+    return _answered(table, docs, places, np.isin(keys, everything[starts[sizes > 1]]))
 
 
 def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -146,7 +169,7 @@ def _extend(window: int, block: int, buckets: int) -> Callable[[Iterable[pa.Reco
             # A repeated row of the same document is the same place, not a later one.
             later = (docs != np.repeat(docs[starts], sizes)) | (places != np.repeat(places[starts], sizes))
             starts = starts[np.argsort(first[starts])]
-            yield from _sent(buckets, keys[starts], docs[starts], places[starts], docs[later], places[later])
+            yield from _sent(buckets, int(ids[0]), keys[starts], docs[starts], places[starts], docs[later], places[later])
     return run
 
 
@@ -154,10 +177,11 @@ def _repeats(table: pa.Table) -> pa.Table:
     """All but the earliest place of each window."""
     keys, docs, places, _ = _received(table, np.uint64)
     order = np.lexsort((places, docs, keys))
-    keys, docs, places = keys[order], docs[order], places[order]
-    starts, sizes = _runs(keys)
-    later = (docs != np.repeat(docs[starts], sizes)) | (places != np.repeat(places[starts], sizes))
-    return _answered(table, docs[later], places[later])
+    starts, sizes = _runs(keys[order])
+    first = np.repeat(order[starts], sizes)
+    later = np.zeros(len(keys), bool)
+    later[order] = (docs[order] != docs[first]) | (places[order] != places[first])
+    return _answered(table, docs, places, later)
 
 
 def _remove(window: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -188,13 +212,13 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_TEXT_BYTES
 
-    def by_document(marks):
+    def by_document(answers):
+        marks = answers.groupBy("home").applyInArrow(_at_home, "doc_id long, marks array<int>")
         return marks.groupBy(F.col("doc_id").alias("id")).agg(F.flatten(F.collect_list("marks")).alias("marks"))
 
-    answer = "doc_id long, marks array<int>"
-    hits = texts.mapInArrow(_probe(block, buckets), ENTRY_COLUMNS).groupBy("bucket").applyInArrow(_hits, answer)
+    hits = texts.mapInArrow(_probe(block, buckets), ENTRY_COLUMNS).groupBy("bucket").applyInArrow(_hits, ANSWER_COLUMNS)
     near = texts.join(by_document(hits), "id").select("id", "text", "marks")
-    repeats = near.mapInArrow(_extend(window, block, buckets), ENTRY_COLUMNS).groupBy("bucket").applyInArrow(_repeats, answer)
+    repeats = near.mapInArrow(_extend(window, block, buckets), ENTRY_COLUMNS).groupBy("bucket").applyInArrow(_repeats, ANSWER_COLUMNS)
     return (texts.join(by_document(repeats), "id", "left")
             .mapInArrow(_remove(window), "id long, text string, n_words long, n_removed long")
             .select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "text", "n_words", "n_removed"))
