@@ -12,10 +12,14 @@ from chorus.llm import decontamination, language_id, near_duplicates, sharding,
 from chorus.llm.tables import load, written
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Join `docs` to a table by doc_id, null ids included."""
-    ids = ids.withColumnRenamed("doc_id", "_id")
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), how).drop("_id")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """`docs` with `_row`: the same for equal documents only, also where ids are missing or repeat."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """`docs` for an operator, with `_row` in place of doc_id."""
+    return _keyed(docs).withColumn("doc_id", F.col("_row")).drop("_row")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,29 +29,31 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    found = near_duplicates.near_duplicates(docs)
-    first = found.filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id")
-    return _with_ids(docs, first, "left_semi").dropDuplicates(["doc_id"])
+    """Keeps one document of each group of near copies."""
+    found = near_duplicates.near_duplicates(_by_row(docs))
+    first = found.filter("doc_id = class_id").select(F.col("doc_id").alias("_row"))
+    return _keyed(docs).join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold an item of the benchmark."""
-    found = decontamination.leaks(docs, load(spark, sf_dir, "benchmark"))
-    return _with_ids(docs, found.select("doc_id").distinct(), "left_anti")
+    found = decontamination.leaks(_by_row(docs), load(spark, sf_dir, "benchmark"))
+    return _keyed(docs).join(found.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats or leaves out whole documents so that sources come near their target weights."""
-    mix = source_mix.mix_sources(docs)
-    times = mix.withColumn("_times", F.round(F.col("taken") / F.col("size")).cast("int")).filter("_times > 0").select("doc_id", "_times")
-    return _with_ids(docs, times, "inner").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    """Repeats or leaves out whole documents so that sources come near their
+    target weights.  Documents without words add nothing to a mix and go."""
+    times = (source_mix.mix_sources(_by_row(docs)).filter("size > 0").groupBy(F.col("doc_id").alias("_row"))
+             .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_times")).filter("_times > 0"))
+    return _keyed(docs).join(times, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with the number of their shard, of 16 with near-equal bytes."""
-    placed = sharding.kd_shards(docs, shards=16)
-    return _with_ids(docs, placed.select("doc_id", "shard").distinct(), "inner")
+    placed = sharding.kd_shards(_by_row(docs), shards=16)
+    shards = placed.groupBy(F.col("doc_id").alias("_row")).agg(F.min("shard").alias("shard"))
+    return _keyed(docs).join(shards, "_row").select(*docs.columns, "shard")
 
 
 STAGES = [

@@ -233,3 +233,23 @@ def test_pipeline_stages_pass_on_documents(spark, data_root):
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert 0.8 * before < docs.count() < before
     assert set(corpus_pipeline.run(spark, folder).select("shard").distinct().toPandas()["shard"]) <= set(range(16))
+
+
+def test_pipeline_keeps_clean_rows_with_missing_or_repeated_ids(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    # Invented rows: two ids are missing, one id has two texts, one row stands twice.
+    rng = random.Random(9)
+    text = lambda: " ".join("w%d" % rng.randrange(10_000) for _ in range(60))
+    rows = [(None, text()), (None, text()), (5, text()), (5, text()), (7, text())]
+    docs = spark.createDataFrame([(i, t, "en", "web", 1) for i, t in [*rows, rows[-1]]], "doc_id long, text string, lang string, source string, id int")
+    wordless = spark.createDataFrame([(8, None, None, None, 1), (9, "", "en", "web", 1), (9, " ", "en", None, 1)], docs.schema)
+    (_, languages), (_, copies), (_, leaks), (_, mix), (_, shards) = corpus_pipeline.STAGES
+    found = lambda stage, frame: sorted((r[0] or 0, r[1] or "") for r in stage(spark, frame, folder).select("doc_id", "text").collect())
+    once = sorted((i or 0, t) for i, t in rows)
+    assert found(languages, docs.union(wordless)) == sorted([*once, (7, rows[-1][1])])
+    assert found(copies, docs) == once
+    assert found(leaks, docs.union(wordless)) == sorted([*once, (7, rows[-1][1]), (8, ""), (9, ""), (9, " ")])
+    assert set(found(mix, docs.union(wordless))) <= set(once)
+    assert len(found(shards, docs.union(wordless))) == 9
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), folder).count() == 0
