@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,6 +93,7 @@ class Period:
     keys: tuple[str, ...]
     lower: datetime | None
     upper: datetime | None
+    tz: str | None = None
 
     def contains(self, ts: F.Column) -> F.Column:
         """Rows inside the outer bucket edges: [lower, upper)."""
@@ -109,7 +111,7 @@ class Period:
         return out
 
     def key(self, ts: F.Column) -> F.Column:
-        return bucket_key(ts, self.grain, self.week_key)
+        return bucket_key(ts, self.grain, self.week_key, self.tz)
 
 
 def time_spine(spark: SparkSession, start: str | datetime, end: str | datetime) -> DataFrame:
@@ -142,8 +144,9 @@ def key_of(dt: datetime, grain: str, week_key: str = "iso") -> str:
 
 
 def period_buckets(spark: SparkSession | None, start: str | datetime, end: str | datetime,
-                   grain: str = "day", week_key: str = "iso") -> Period:
-    """The buckets reported for a period, in key order.
+                   grain: str = "day", week_key: str = "iso", tz: str | None = None) -> Period:
+    """The buckets reported for a period, in key order.  With `tz`, buckets are
+    cut by that zone's wall time, daylight saving included.
 
     Computed from the parameters alone: one key per whole-hour instant of the
     period, so their number is bounded by the period's hours.  A test checks
@@ -152,11 +155,20 @@ def period_buckets(spark: SparkSession | None, start: str | datetime, end: str |
     a, b = ordered(start, end)
     first, last = _ceil_hour(a), _floor_hour(b)
     if last < first:
-        return Period(grain, week_key, (), None, None)
+        return Period(grain, week_key, (), None, None, tz)
+    zone = ZoneInfo(tz or "UTC")
+
+    def wall(t: datetime) -> datetime:
+        return t.astimezone(zone).replace(tzinfo=UTC)
+
+    def instants(edge: datetime) -> list[datetime]:
+        # A wall time that a clock change repeats or skips has two readings.
+        return [edge.replace(tzinfo=zone, fold=fold).astimezone(UTC) for fold in (0, 1)]
+
     keys: set[str] = set()
     t = first
     while t <= last:
-        keys.add(key_of(t, grain, week_key))
+        keys.add(key_of(wall(t), grain, week_key))
         t += HOUR
-    return Period(grain, week_key, tuple(sorted(keys)), _bucket_start(first, grain, week_key),
-                  _bucket_end(last, grain, week_key))
+    return Period(grain, week_key, tuple(sorted(keys)), min(instants(_bucket_start(wall(first), grain, week_key))),
+                  max(instants(_bucket_end(wall(last), grain, week_key))), tz)

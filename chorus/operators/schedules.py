@@ -140,6 +140,16 @@ def exclude_history(comments: DataFrame, history: DataFrame,
     return kept.unionByName(comments.where(F.col("author").isNull()))
 
 
+def of_users(rows: DataFrame, users: Sequence[str] | DataFrame | None) -> DataFrame:
+    """The rows of chosen users; named ones are filtered where the rows are read."""
+    if users is None:
+        return rows
+    if isinstance(users, DataFrame):
+        wanted = users.select(F.col("author_key").alias("_wanted")).distinct()
+        return rows.join(wanted, author_key(rows["author"]) == wanted["_wanted"], "left_semi")
+    return rows.where(author_key().isin(_named(users)))
+
+
 def _community_side(history: DataFrame, comments: DataFrame, communities: DataFrame | None,
                     tz: str | None) -> DataFrame:
     """(id, author_key, cell, n, in_history) of the community comments, repeats collapsed first."""
@@ -165,6 +175,7 @@ def merged_cells(history: DataFrame, comments: DataFrame, communities: DataFrame
                  users: Sequence[str] | DataFrame | None = None, tz: str | None = None) -> DataFrame:
     """(author_key, cells) of the merged schedule: all history rows plus the
     registered-community rows whose (id, author) pair is not in the history."""
+    history, comments = of_users(history, users), of_users(comments, users)
     hist = cell_counts(history, tz)
     community = (_community_side(history, comments, communities, tz)
                  .where(~F.col("in_history"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chorus.operators.buckets import ordered
@@ -28,7 +28,23 @@ def submissions_in_range(submissions: DataFrame, start: str | datetime, end: str
 
 
 def newest_first(submissions: DataFrame) -> DataFrame:
-    return submissions.orderBy(F.desc("created_utc"), F.desc("id"))
+    """Every submission of each community once, numbered from its newest.
+
+    An id is dated by its latest row; undated ones come last.  Submissions are
+    numbered within a day and follow those of later days, so that no task has
+    to hold a busy community.
+    """
+    latest = submissions.groupBy("subreddit", "id").agg(F.max(F.struct("created_utc", "title", "url")).alias("s"))
+    dated = latest.select("subreddit", "id", "s.*", F.coalesce(F.floor(F.unix_micros("s.created_utc") / 86_400_000_000),
+                                                              F.lit(-(1 << 40))).alias("_day"))
+    later = Window.partitionBy("subreddit").orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = (dated.groupBy("subreddit", "_day").agg(F.count(F.lit(1)).alias("_n"))
+            .select(F.col("subreddit").alias("_community"), F.col("_day").alias("_on"),
+                    F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_later")))
+    within = Window.partitionBy("subreddit", "_day").orderBy(F.desc_nulls_last("created_utc"), F.desc("id"))
+    return (dated.withColumn("_place", F.row_number().over(within))
+            .join(days, F.col("subreddit").eqNullSafe(F.col("_community")) & (F.col("_day") == F.col("_on")))
+            .select("subreddit", (F.col("_later") + F.col("_place")).cast("int").alias("rank"), "id", "created_utc", "title", "url"))
 
 
 def first_submission(submissions: DataFrame, start: str | datetime, end: str | datetime,

@@ -3,9 +3,8 @@
 Plan shape: one pruned scan of the comments (time range on `created_utc`,
 LIKE tests on the lower-cased body), a distinct count per (series, bucket)
 that Spark runs as two partial-then-final aggregations, and a zero-fill that
-expands each series over the reported bucket keys.  The fill needs no join
-with a calendar and no cross join: the per-series counts travel as one small
-map (at most one entry per reported bucket) and are looked up per key.
+expands each series over the reported bucket keys and joins the counts to
+them, so its cost grows with the rows it returns.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chorus.functions.text import matched_labels, matches_any, term_labels
+from chorus.functions.time import bucket_key
 from chorus.operators.buckets import Period, period_buckets
 
 
@@ -33,23 +33,22 @@ def fill_gaps(counts: DataFrame, series: DataFrame, series_col: str, period: Per
 
     `counts` has (series_col, period, n); `series` lists the series (one row each).
     """
-    per_series = counts.groupBy(series_col).agg(
-        F.map_from_entries(F.collect_list(F.struct("period", "n"))).alias("_m")
-    )
-    return (
-        series.join(per_series, series_col, "left")
-        .select(series_col, F.explode(_keys_array(period)).alias("period"), "_m")
-        .select(series_col, "period",
-                F.coalesce(F.col("_m")[F.col("period")], F.lit(0)).cast("long").alias("n"))
-    )
+    return (series.select(series_col, F.explode(_keys_array(period)).alias("period"))
+            .join(counts, [series_col, "period"], "left")
+            .select(series_col, "period", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
 
 
 def community_trend(comments: DataFrame, terms: Sequence[str], start: str | datetime,
                     end: str | datetime, grain: str = "day", subreddits: Sequence[str] | None = None,
                     exclude: Sequence[str] = (), week_key: str = "iso", approx: bool = False,
-                    rsd: float = 0.01, series: DataFrame | None = None) -> DataFrame:
+                    rsd: float = 0.01, series: DataFrame | None = None,
+                    also: Sequence[Sequence[str]] = (), tz: str | None = None) -> DataFrame:
     """Distinct comments mentioning any term, per community and bucket, zero-filled.
 
+    Each group of terms in `also` narrows this down to comments that mention
+    one of its terms too: (a OR b) AND (c OR d).  `tz` cuts the buckets by that
+    zone's wall time.
+
     A comment matching several terms counts once; repeated rows of an id count
     once.  With `exclude`, a comment counts only if it matches none of those
     terms.  Series are `subreddits` (exact names, any order), a `series`
@@ -59,9 +58,11 @@ def community_trend(comments: DataFrame, terms: Sequence[str], start: str | date
     with relative standard deviation `rsd`, which skips the shuffle by id.
     """
     spark = comments.sparkSession
-    period = period_buckets(spark, start, end, grain, week_key)
+    period = period_buckets(spark, start, end, grain, week_key, tz)
     ts = F.col("created_utc")
     wanted = matches_any("body", terms)
+    for group in also:
+        wanted = wanted & matches_any("body", group)
     if exclude:
         wanted = wanted & ~matches_any("body", exclude)
     rows = period.prune(comments).where(wanted)
@@ -141,3 +142,33 @@ def trend_axes(trend: DataFrame, series_col: str, periods: Sequence[str]) -> Dat
     keys = spark.createDataFrame([("period", i, k) for i, k in enumerate(periods)],
                                  "axis string, position int, value string")
     return series.unionByName(keys)
+
+
+def emerging_words(comments: DataFrame, top: int = 10) -> DataFrame:
+    """The words whose use rose most, per community and ISO week, against all earlier weeks.
+
+    A word's use is the number of distinct comments with it; its rise is scored
+    by the log-likelihood ratio of both shares.  Comments are brought together
+    by id first, so that word counts add up before they are shuffled, and a
+    word that every comment has sends one row a task.
+    """
+    week = bucket_key("created_utc", "week")
+    words = F.transform(F.regexp_extract_all("body", F.lit(r"([\p{L}\p{Nd}]+)")), F.lower)
+    by_id = (comments.where(F.col("created_utc").isNotNull() & F.col("id").isNotNull())
+             .select("subreddit", week.alias("period"), "id", F.coalesce(words, F.array().cast("array<string>")).alias("words"))
+             .groupBy("subreddit", "period", "id").agg(F.array_distinct(F.flatten(F.collect_list("words"))).alias("words")))
+    earlier = lambda *by: Window.partitionBy(*by).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (by_id.groupBy("subreddit", "period").agg(F.count(F.lit(1)).alias("t"))
+              .withColumn("t0", F.sum("t").over(earlier("subreddit")))
+              .withColumnsRenamed({"subreddit": "_subreddit", "period": "_period"}))
+    used = (by_id.select("subreddit", "period", F.explode("words").alias("word"))
+            .groupBy("subreddit", "period", "word").agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("n0", F.coalesce(F.sum("n").over(earlier("subreddit", "word")), F.lit(0))))
+    n, n0, t, t0 = (F.col(c) for c in ("n", "n0", "t", "t0"))
+    expected, expected_before = t * (n + n0) / (t + t0), t0 * (n + n0) / (t + t0)
+    before = F.when(n0 > 0, n0 * F.ln(n0 / expected_before)).otherwise(F.lit(0.0))
+    risen = (used.join(totals, F.col("subreddit").eqNullSafe(F.col("_subreddit")) & (F.col("period") == F.col("_period")))
+             .where(n * t0 > n0 * t).withColumn("score", 2 * (n * F.ln(n / expected) + before)))
+    best = Window.partitionBy("subreddit", "period").orderBy(F.desc("score"), "word")
+    return (risen.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+            .select("subreddit", "period", "rank", "word", "n", "score"))

@@ -5,8 +5,10 @@ under the session's checkpoint directory."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chorus import schemas
+from chorus.functions.time import day_label
 from chorus.operators import registry
 from chorus.operators.dedup import audit_counts, new_records as unstored_ids
 from chorus.operators.normalize import normalize_comments, normalize_history, normalize_submissions
@@ -20,6 +22,7 @@ from chorus.sources.stores import write_table
 from chorus.sources.tables import load, table_path
 
 HISTORY_CAP = 1000
+PROFILED_USER = "pebblemarmot"
 
 
 def _load(spark, tables_dir, job, normalized, table, store_factory, limits, keys=("id",)) -> LoadResult:
@@ -50,11 +53,11 @@ def submission_load(spark: SparkSession, tables_dir: str) -> DataFrame:
                  schemas.SUBMISSION_LIMITS).inserted
 
 
-def _profile(spark: SparkSession, tables_dir: str, job: str) -> UserProfile:
+def _profile(spark: SparkSession, tables_dir: str, job: str, users: list[str] | None = None) -> UserProfile:
     run = run_folder(spark, job)
     store = history_store(f"{run}/user_comments", [table_path(tables_dir, "user_comments")])
     return user_profile(load(spark, tables_dir, "raw_history"), load(spark, tables_dir, "comments"),
-                        load(spark, tables_dir, "communities"), store, f"{run}/staging", HISTORY_CAP)
+                        load(spark, tables_dir, "communities"), store, f"{run}/staging", HISTORY_CAP, users=users)
 
 
 def history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,6 +78,18 @@ def user_profile_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _profile(spark, tables_dir, "user_profile_share").share
 
 
+def named_user_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of one named user: load their landed history, then list their communities with
+    each one's share of their posts, and their merged schedule by weekday and hour."""
+    profile = _profile(spark, tables_dir, "named_user_profile", [PROFILED_USER])
+    communities = profile.share.select(F.lit("community").alias("section"), F.col("subreddit").alias("item"),
+                                       F.col("post_count").alias("n"), "share")
+    hour = F.lpad(F.col("hour").cast("string"), 2, "0")
+    cells = profile.schedule.select(F.lit("schedule").alias("section"), F.concat_ws(" ", day_label("dow"), hour).alias("item"),
+                                    "n", F.lit(None).cast("double").alias("share"))
+    return communities.unionByName(cells)
+
+
 def normalize_comments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed comment records in the stored comment layout, one row per record."""
     return normalize_comments(load(spark, tables_dir, "raw_comments"))
@@ -286,3 +301,10 @@ PROFILE_SCHEDULE_SQL = f"""
     LEFT JOIN merged m ON m.author_key = u.author_key AND m.created_utc IS NOT NULL
         AND dayofweek(m.created_utc AT TIME ZONE 'UTC') = c.dow AND hour(m.created_utc AT TIME ZONE 'UTC') = c.hour
     GROUP BY u.author_key, c.dow, c.hour"""
+
+NAMED_USER_PROFILE_SQL = f"""
+    SELECT 'community' AS section, subreddit AS item, post_count AS n, share
+    FROM ({PROFILE_SHARE_SQL}) WHERE author_key = '{PROFILED_USER}'
+    UNION ALL
+    SELECT 'schedule', ['Sun', 'Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat'][dow + 1] || ' ' || lpad(CAST(hour AS VARCHAR), 2, '0'), n, NULL
+    FROM ({PROFILE_SCHEDULE_SQL}) WHERE author_key = '{PROFILED_USER}'"""

@@ -176,18 +176,20 @@ class UserProfile:
 
 
 def user_profile(raw_history: DataFrame, comments: DataFrame, communities: DataFrame | None, store: Store,
-                 work_dir: str, n: int = 1000, tz: str | None = None) -> UserProfile:
+                 work_dir: str, n: int = 1000, tz: str | None = None, users: Sequence[str] | None = None) -> UserProfile:
     """Load landed histories into the history store, then report each of their
-    users' merged posting schedule and community shares from the grown store."""
+    users' merged posting schedule and community shares from the grown store.
+    With `users`, only the named users' histories are loaded and reported."""
     from chorus.functions.text import strip_nul
     from chorus.operators.normalize import normalize_history
     from chorus.operators.profiles import community_share
-    from chorus.operators.schedules import merged_schedule
+    from chorus.operators.schedules import merged_schedule, of_users
 
+    landed = author_key(strip_nul("author"))
+    if users is not None:
+        raw_history = raw_history.where(landed.isin([u.lower() for u in users]))
     loaded = load_batch(newest_history(normalize_history(raw_history), n), store, work_dir,
                         schemas.HISTORY_LIMITS, ("author_key", "id"))
-    users = raw_history.select(author_key(strip_nul("author")).alias("author_key")).distinct()
-    history = store.read(raw_history.sparkSession)
-    mine = history.join(users, author_key(history["author"]) == users["author_key"], "left_semi")
-    return UserProfile(merged_schedule(history, comments, communities, users=users, tz=tz),
-                       community_share(mine), loaded)
+    chosen = users if users is not None else raw_history.select(landed.alias("author_key")).distinct()
+    history = of_users(store.read(raw_history.sparkSession), chosen)
+    return UserProfile(merged_schedule(history, comments, communities, users=chosen, tz=tz), community_share(history), loaded)

@@ -22,6 +22,9 @@ CHART_COMMUNITIES = ("CasualCoffeeTalk", "PixelGardening", "MapMakers")
 PERIOD = ("2016-12-30 10:30:00", "2017-01-17 12:00:00")
 MONTH_PERIOD = ("2016-12-30 10:30:00", "2017-03-17 12:00:00")
 FIRST_WEEK_2017 = ("2017-01-01 00:00:00", "2017-01-08 23:59:59")
+ZONE_PERIOD = ("2016-12-30 10:30:00", "2017-03-28 12:00:00")
+REPORT_ZONE = "America/New_York"
+YEAR_2017 = ("2017-01-01 00:00:00", "2017-12-31 23:59:59")
 QUARTER = ("2017-01-01 00:00:00", "2017-03-31 23:59:59")
 
 
@@ -53,6 +56,21 @@ def community_trend_week_calendar(spark: SparkSession, tables_dir: str) -> DataF
     return _trend(spark, tables_dir, "week", FIRST_WEEK_2017, week_key="calendar")
 
 
+def community_trend_week_tz(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly topic trend with weeks that begin on Monday at midnight in New York."""
+    return _trend(spark, tables_dir, "week", ZONE_PERIOD, tz=REPORT_ZONE)
+
+
+def community_trend_combined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly trend of comments that mention solar power or rockets and also have the word "the"."""
+    return _trend(spark, tables_dir, "week", YEAR_2017, also=[("% the %",)])
+
+
+def emerging_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topics nobody asked for yet: the ten words that rose most in each community and week."""
+    return trends.emerging_words(load(spark, tables_dir, "comments"))
+
+
 def community_trend_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic trend per community and calendar month."""
     return _trend(spark, tables_dir, "month", MONTH_PERIOD)
@@ -138,16 +156,15 @@ def _spine_sql(start: str, end: str, key: str) -> str:
     buckets AS (SELECT DISTINCT strftime(t, '{key}') AS period FROM ticks)"""
 
 
-def _topic_trend_sql(key: str, start: str, end: str, excluded: bool = False) -> str:
-    exclusion = "AND NOT coalesce(lower(c.body) LIKE '%budget%', false)" if excluded else ""
+def _topic_trend_sql(key: str, start: str, end: str, condition: str = "", zone: str = "UTC") -> str:
     return f"""
     WITH {_spine_sql(start, end, key)},
     series AS (SELECT DISTINCT subreddit FROM comments)
     SELECT s.subreddit, b.period, CAST(count(DISTINCT c.id) AS BIGINT) AS n
     FROM series s CROSS JOIN buckets b
     LEFT JOIN comments c ON c.subreddit = s.subreddit
-        AND strftime(c.created_utc AT TIME ZONE 'UTC', '{key}') = b.period
-        AND (lower(c.body) LIKE '% solar %' OR lower(c.body) LIKE '%rocket%') {exclusion}
+        AND strftime(c.created_utc AT TIME ZONE '{zone}', '{key}') = b.period
+        AND (lower(c.body) LIKE '% solar %' OR lower(c.body) LIKE '%rocket%') {condition}
     GROUP BY s.subreddit, b.period"""
 
 
@@ -168,7 +185,9 @@ DAILY_TOPIC_TREND_SQL = _topic_trend_sql("%Y%m%d", *PERIOD)
 WEEKLY_TOPIC_TREND_SQL = _topic_trend_sql("%G%V", *PERIOD)
 CALENDAR_WEEK_TOPIC_TREND_SQL = _topic_trend_sql("%Y%V", *FIRST_WEEK_2017)
 MONTHLY_TOPIC_TREND_SQL = _topic_trend_sql("%Y%m", *MONTH_PERIOD)
-DAILY_TOPIC_TREND_EXCLUDING_SQL = _topic_trend_sql("%Y%m%d", *PERIOD, excluded=True)
+DAILY_TOPIC_TREND_EXCLUDING_SQL = _topic_trend_sql("%Y%m%d", *PERIOD, "AND NOT coalesce(lower(c.body) LIKE '%budget%', false)")
+WEEKLY_TOPIC_TREND_NEW_YORK_SQL = _topic_trend_sql("%G%V", *ZONE_PERIOD, zone=REPORT_ZONE)
+WEEKLY_COMBINED_TREND_SQL = _topic_trend_sql("%G%V", *YEAR_2017, "AND lower(c.body) LIKE '% the %'")
 HOURLY_TERM_TREND_SQL = _term_trend_sql("%Y%m%d%H")
 DAILY_TERM_TREND_SQL = _term_trend_sql("%Y%m%d")
 WEEKLY_TERM_TREND_SQL = _term_trend_sql("%G%V")
@@ -224,3 +243,23 @@ CHART_WEEKLY_TOPIC_TREND_SQL = f"""
            CAST(sum(n) OVER (PARTITION BY period ORDER BY pos ROWS UNBOUNDED PRECEDING) - n AS BIGINT) AS y0,
            CAST(sum(n) OVER (PARTITION BY period ORDER BY pos ROWS UNBOUNDED PRECEDING) AS BIGINT) AS y1
     FROM trend"""
+
+# Unicode lower-cases a dotted capital I (304) to two characters, DuckDB to one.
+EMERGING_WORDS_SQL = r"""
+    WITH dated AS (SELECT subreddit, strftime(created_utc AT TIME ZONE 'UTC', '%G%V') AS period, id, body
+                   FROM comments WHERE created_utc IS NOT NULL AND id IS NOT NULL),
+    weeks AS (SELECT subreddit, period, count(DISTINCT id) AS t FROM dated GROUP BY ALL),
+    uses AS (SELECT DISTINCT subreddit, period, id, lower(replace(unnest(regexp_extract_all(body, '[\p{L}\p{Nd}]+')), chr(304), 'i' || chr(775))) AS word FROM dated),
+    counts AS (SELECT subreddit, period, word, count(*) AS n FROM uses GROUP BY ALL),
+    totals AS (SELECT *, sum(t) OVER (PARTITION BY subreddit ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS t0
+               FROM weeks),
+    compared AS (
+        SELECT c.subreddit, c.period, c.word, c.n, t.t, t.t0, CAST(coalesce(sum(c.n) OVER (
+            PARTITION BY c.subreddit, c.word ORDER BY c.period ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS DOUBLE) AS n0
+        FROM counts c JOIN totals t ON c.subreddit IS NOT DISTINCT FROM t.subreddit AND c.period = t.period),
+    scored AS (SELECT *, 2 * (n * ln(n / (t * (n + n0) / (t + t0)))
+                              + CASE WHEN n0 > 0 THEN n0 * ln(n0 / (t0 * (n + n0) / (t + t0))) ELSE 0 END) AS score
+               FROM compared WHERE t0 > 0 AND n * t0 > n0 * t)
+    SELECT subreddit, period, CAST(row_number() OVER (PARTITION BY subreddit, period ORDER BY round(score, 9) DESC, word) AS INT) AS rank,
+           word, CAST(n AS BIGINT) AS n, score
+    FROM scored QUALIFY rank <= 10"""

@@ -15,6 +15,11 @@ CASES = {
     "community_trend_week": (trend_reports.community_trend_week, trend_reports.WEEKLY_TOPIC_TREND_SQL),
     "community_trend_week_calendar": (trend_reports.community_trend_week_calendar,
                                       trend_reports.CALENDAR_WEEK_TOPIC_TREND_SQL),
+    "community_trend_week_tz": (trend_reports.community_trend_week_tz, trend_reports.WEEKLY_TOPIC_TREND_NEW_YORK_SQL),
+    "community_trend_combined": (trend_reports.community_trend_combined, trend_reports.WEEKLY_COMBINED_TREND_SQL),
+    "emerging_words": (trend_reports.emerging_words, trend_reports.EMERGING_WORDS_SQL),
+    "newest_submissions": (store_reports.newest_submissions, store_reports.NEWEST_SUBMISSIONS_SQL),
+    "named_user_profile": (load_jobs.named_user_profile, load_jobs.NAMED_USER_PROFILE_SQL),
     "community_trend_month": (trend_reports.community_trend_month, trend_reports.MONTHLY_TOPIC_TREND_SQL),
     "community_trend_negated": (trend_reports.community_trend_negated,
                                 trend_reports.DAILY_TOPIC_TREND_EXCLUDING_SQL),
