@@ -3,7 +3,8 @@
 Texts are cut into overlapping passages.  A passage is a TF-IDF vector over the
 benchmark's own vocabulary, and is compared with the items in a latent space: a
 truncated singular value decomposition of all passages and items, computed by
-random projection in one distributed pass.  Items near a passage by cosine are
+random projection in one distributed pass.  Texts are read once: later passes use their
+words' places in the benchmark's vocabulary.  Items near a passage by cosine are
 candidates.  A candidate is a leak if enough of the item's words stand in the
 passage's surroundings in the item's order (longest common subsequence).  The
 answer, the last part of an item, settles less certain cases: a looser match
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chorus.llm.tables import written
-from chorus.llm.words import mix, pieces, word_hashes
+from chorus.llm.words import buffer, mix, pieces, word_hashes
 
 PASSAGE, STRIDE = 48, 24
 FEATURES = 1 << 15
@@ -36,24 +37,28 @@ ITEM_BLOCK = 10_000
 ROWS_AT_ONCE = 8_192
 # Terms in more than this share of all passages say nothing about an item.
 COMMON_SHARE = 0.02
-PUNCTUATION = ".,;:!?\"'()[]{}|*#$%&"
+
+
+# A document's words, or (without words) the number of passages that a feature is in.
+WORDS = pa.schema([("doc_id", pa.int64()), ("words", pa.binary()), ("feature", pa.int64()), ("n", pa.int64())])
+WORD_COLUMNS = "doc_id long, words binary, feature long, n long"
 
 
 @dataclass
 class Benchmark:
-    """The items' words as hashes, and each known word's feature."""
+    """The items' words as places in their vocabulary, and each place's feature."""
     ids: list
-    words: list[np.ndarray]
+    hashes: list[np.ndarray]
 
     def __post_init__(self):
-        self.vocabulary = np.unique(np.concatenate(self.words)) if self.words else np.zeros(0, np.uint64)
+        self.vocabulary = np.unique(np.concatenate(self.hashes))
+        self.words = [self.places(x) for x in self.hashes]
+        self.features = np.append((mix(self.vocabulary) % np.uint64(FEATURES)).astype(np.int64), -1)
 
-    def features(self, words: np.ndarray) -> np.ndarray:
-        """The words' features; -1 for words that no item has."""
-        if not len(self.vocabulary):
-            return np.full(len(words), -1)
+    def places(self, words: np.ndarray) -> np.ndarray:
+        """The words' places in the vocabulary; -1 for words that no item has."""
         at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
-        return np.where(self.vocabulary[at] == words, (mix(words) % np.uint64(FEATURES)).astype(np.int64), -1)
+        return np.where(self.vocabulary[at] == words, at, -1).astype(np.int32)
 
 
 def _entries(benchmark: Benchmark, rows: np.ndarray, words: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -64,7 +69,7 @@ def _entries(benchmark: Benchmark, rows: np.ndarray, words: np.ndarray, stride:
     # A text's last passage takes what is left after the one before it.
     per_text = np.where(counts > 0, np.maximum(1, -(-(counts - (PASSAGE - stride)) // stride)), 0)
     first_passage = np.cumsum(per_text) - per_text
-    features = benchmark.features(words)
+    features = benchmark.features[words]
     at = np.flatnonzero(features >= 0)
     position = at - starts[rows[at]]
     found = []
@@ -77,24 +82,53 @@ def _entries(benchmark: Benchmark, rows: np.ndarray, words: np.ndarray, stride:
     return keys // FEATURES, keys % FEATURES, times, begin
 
 
-def _document_frequencies(benchmark: Benchmark):
+def _known_words(benchmark: Benchmark):
+    """Every document's words by their places in the vocabulary, then the features' frequencies."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, passages = np.zeros(FEATURES, np.int64), 0
         for piece in pieces(batches):
-            _, features, _, begin = _entries(benchmark, *word_hashes(piece.column("text"), lower=True), PASSAGE)
+            rows, hashes = word_hashes(piece.column("text"), lower=True, plain=True)
+            words = benchmark.places(hashes)
+            _, features, _, begin = _entries(benchmark, rows, words, PASSAGE)
             total += np.bincount(features, minlength=FEATURES)
             passages += len(begin)
+            ends = np.cumsum(np.bincount(rows, minlength=piece.num_rows)) * words.itemsize
+            packed = pa.Array.from_buffers(pa.binary(), piece.num_rows, [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(words)])
+            none = pa.nulls(piece.num_rows, pa.int64())
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id").cast(pa.int64()), packed, none, none], schema=WORDS)
         seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(seen, -1)), pa.array(np.append(total[seen], passages))], ["feature", "n"])
+        n = len(seen) + 1
+        yield pa.RecordBatch.from_arrays([pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()), pa.array(np.append(seen, -1)),
+                                          pa.array(np.append(total[seen], passages))], schema=WORDS)
     return run
 
 
-def _projected(passage: np.ndarray, features: np.ndarray, values: np.ndarray, space: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The passages that have entries, and their sums of weighted rows of `space`."""
-    first = np.flatnonzero(np.diff(passage, prepend=-1))
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(row, place in the vocabulary) of every word."""
+    data, offsets = buffer(packed)
+    words = data[offsets[0]:offsets[-1]].view(np.int32)
+    return np.repeat(np.arange(len(packed)), np.diff(offsets) // words.itemsize), words
+
+
+def _sums(group: np.ndarray, rows: np.ndarray, values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct groups, and for each the sum of `values` times `rows` of `table`.
+
+    `group` is sorted.  All groups add their first row at once, then their
+    second, and so on: the largest come first, so each step is one slice.
+    """
+    first = np.flatnonzero(np.diff(group, prepend=-1))
     if not len(first):
-        return first, np.zeros((0, space.shape[1]), np.float32)
-    return passage[first], np.add.reduceat(space[features] * values[:, None], first, axis=0)
+        return first, np.zeros((0, table.shape[1]), np.float32)
+    sizes = np.diff(first, append=len(group))
+    order = np.argsort(-sizes, kind="stable")
+    begin, open_ = first[order], np.searchsorted(-sizes[order], -np.arange(1, sizes.max() + 1), side="right")
+    total = table[rows[begin]] * values[begin, None]
+    for i, n in enumerate(open_[1:], 1):
+        at = begin[:n] + i
+        total[:n] += table[rows[at]] * values[at, None]
+    sums = np.empty_like(total)
+    sums[order] = total
+    return group[first], sums
 
 
 def _lengths(passage: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -118,18 +152,17 @@ def _covariance_sketch(passage, features, values, probe: np.ndarray, total: np.n
     """Add the passages' part of (X^T X) probe to `total`."""
     for part in _blocks(passage):
         p, f, v = passage[part], features[part], values[part]
-        names, sums = _projected(p, f, v, probe)
+        names, sums = _sums(p, f, v, probe)
         order = np.argsort(f, kind="stable")
-        first = np.flatnonzero(np.diff(f[order], prepend=-1))
-        back = sums[np.searchsorted(names, p[order])] * v[order, None]
-        total[f[order][first]] += np.add.reduceat(back, first, axis=0)
+        back, added = _sums(f[order], np.searchsorted(names, p[order]), v[order], sums)
+        total[back] += added
 
 
 def _sketched(benchmark: Benchmark, weights: np.ndarray, slots: np.ndarray, probe: np.ndarray):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros_like(probe)
-        for piece in pieces(batches):
-            passage, features, times, _ = _entries(benchmark, *word_hashes(piece.column("text"), lower=True), PASSAGE)
+        for piece in pieces(batches, "words"):
+            passage, features, times, _ = _entries(benchmark, *_unpacked(piece.column("words")), PASSAGE)
             use = weights[features] > 0
             _covariance_sketch(passage[use], slots[features[use]], (times * weights[features])[use].astype(np.float32), probe, total)
         seen = np.flatnonzero(np.abs(total).sum(axis=1))
@@ -159,15 +192,15 @@ def common_in_order(item: np.ndarray, region: np.ndarray) -> int:
 
 def _searched(benchmark: Benchmark, weights: np.ndarray, slots: np.ndarray, space: np.ndarray, latent: np.ndarray, cosine: float, answer_share: float):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, "words"):
             ids = piece.column("doc_id").to_pylist()
-            rows, words = word_hashes(piece.column("text"), lower=True)
+            rows, words = _unpacked(piece.column("words"))
             passage, features, times, begin = _entries(benchmark, rows, words, STRIDE)
             use = weights[features] > 0
             passage, slot, values = passage[use], slots[features[use]], (times * weights[features])[use].astype(np.float32)
             found = []
             for part in _blocks(passage):
-                names, sums = _projected(passage[part], slot[part], values[part], space)
+                names, sums = _sums(passage[part], slot[part], values[part], space)
                 near = sums @ latent.T / _lengths(passage[part], values[part])[:, None]
                 at, item = np.nonzero(near >= cosine)
                 found += zip(names[at].tolist(), item.tolist(), near[at, item].tolist())
@@ -188,15 +221,12 @@ def _searched(benchmark: Benchmark, weights: np.ndarray, slots: np.ndarray, spac
     return run
 
 
-def _with_plain_words(table: DataFrame) -> DataFrame:
-    return table.withColumn("text", F.translate("text", PUNCTUATION, " " * len(PUNCTUATION)))
-
-
 def _leaks_of(docs: DataFrame, benchmark: Benchmark, cosine: float, answer_share: float) -> DataFrame:
-    counts = {r["feature"]: r["n"] for r in docs.select("text").mapInArrow(_document_frequencies(benchmark), "feature long, n long")
-              .groupBy("feature").agg(F.sum("n").alias("n")).collect()}
+    known_words = written(docs.select("doc_id", "text").mapInArrow(_known_words(benchmark), WORD_COLUMNS), "benchmark-words")
+    counts = {r["feature"]: r["n"] for r in known_words.filter("feature is not null").groupBy("feature").agg(F.sum("n").alias("n")).collect()}
+    texts = known_words.filter("feature is null")
     passages = counts.pop(-1, 0)
-    known = np.unique(benchmark.features(benchmark.vocabulary))
+    known = np.unique(benchmark.features[:-1])
     frequency = np.array([counts.get(int(f), 0) for f in known])
     weights = np.zeros(FEATURES)
     weights[known] = np.where(frequency <= max(COMMON_SHARE * passages, 5), np.log((passages + 2) / (frequency + 1)), 0)
@@ -205,12 +235,12 @@ def _leaks_of(docs: DataFrame, benchmark: Benchmark, cosine: float, answer_share
     slots = np.full(FEATURES, -1)
     slots[used] = np.arange(len(used))
     items = np.repeat(np.arange(len(benchmark.words)), [len(w) for w in benchmark.words])
-    features = benchmark.features(np.concatenate(benchmark.words))
+    features = benchmark.features[np.concatenate(benchmark.words)]
     keys, times = np.unique((items * FEATURES + features)[weights[features] > 0], return_counts=True)
     item, slot, values = keys // FEATURES, slots[keys % FEATURES], (times * weights[keys % FEATURES]).astype(np.float32)
     probe = np.random.Generator(np.random.PCG64(5)).standard_normal((len(used), min(RANK, len(used)))).astype(np.float32)
     sketch = np.zeros((len(used), probe.shape[1]))
-    for r in (docs.select("text").mapInArrow(_sketched(benchmark, weights, slots, probe), "slot long, part binary")
+    for r in (texts.select("words").mapInArrow(_sketched(benchmark, weights, slots, probe), "slot long, part binary")
               .groupBy("slot").applyInArrow(_added, "slot long, part array<double>").collect()):
         sketch[r["slot"]] = r["part"]
     own = np.zeros_like(sketch)
@@ -219,9 +249,9 @@ def _leaks_of(docs: DataFrame, benchmark: Benchmark, cosine: float, answer_share
     sketch = sketch / max(np.linalg.norm(sketch), 1e-9) + own / max(np.linalg.norm(own), 1e-9)
     space = np.linalg.qr(sketch)[0].astype(np.float32)
     latent = np.zeros((len(benchmark.words), space.shape[1]), np.float32)
-    names, sums = _projected(item, slot, values, space)
+    names, sums = _sums(item, slot, values, space)
     latent[names] = sums / _lengths(item, values)[:, None]
-    return docs.select("doc_id", "text").mapInArrow(_searched(benchmark, weights, slots, space, latent, cosine, answer_share),
+    return texts.select("doc_id", "words").mapInArrow(_searched(benchmark, weights, slots, space, latent, cosine, answer_share),
                                                     "doc_id long, item_id long, overlap double, answer_overlap double, cosine double, word long")
 
 
@@ -232,12 +262,12 @@ def leaks(docs: DataFrame, items: DataFrame, min_overlap: float = 0.7, min_overl
     `overlap` is the share of the item's words found in order near word `word`;
     `answer_overlap` is that of its last quarter.
     """
-    docs, items = _with_plain_words(docs), _with_plain_words(items).select("item_id", "text").distinct()
+    items = items.select("item_id", "text").distinct()
     blocks = max(1, -(-items.count() // ITEM_BLOCK))
     found = []
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        owner, words = word_hashes(pa.array([r["text"] for r in rows], pa.string()), lower=True) if rows else (np.zeros(0), np.zeros(0))
+        owner, words = word_hashes(pa.array([r["text"] for r in rows], pa.string()), lower=True, plain=True) if rows else (np.zeros(0), np.zeros(0))
         with_words = np.unique(owner).astype(int)
         if len(with_words):
             benchmark = Benchmark([rows[i]["item_id"] for i in with_words], [words[owner == i] for i in with_words])

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chorus.llm.words import _buffer
+from chorus.llm.words import buffer
 
 FEATURES = 2_048
 ROWS_AT_ONCE, BYTES_AT_ONCE = 1_000, 4 << 20
@@ -49,7 +49,7 @@ def family(lang: str) -> str:
 
 def text_features(texts: pa.Array) -> np.ndarray:
     """Trigram shares of each text as a vector of length 1; long texts are read in parts."""
-    data, offsets = _buffer(texts)
+    data, offsets = buffer(texts)
     out = np.zeros((len(texts), FEATURES), np.float32)
     lower = np.arange(256, dtype=np.uint32)
     lower[0x41:0x5B] += 0x20

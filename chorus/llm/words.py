@@ -18,6 +18,8 @@ SCAN_BYTES = 1 << 20
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
+_PUNCTUATED = _BLANK.copy()
+_PUNCTUATED[np.frombuffer(b".,;:!?\"'()[]{}|*#$%&", np.uint8)] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240607)).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -52,8 +54,8 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
             start = stop
 
 
-def _buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' UTF-8 bytes and n + 1 offsets into them; null is empty."""
+def buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts or binaries, and n + 1 offsets into them; null is empty."""
     texts = texts.cast(pa.large_binary())
     if texts.null_count:
         texts = texts.fill_null(b"")
@@ -63,27 +65,28 @@ def _buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_sizes(texts: pa.Array) -> np.ndarray:
-    return np.diff(_buffer(texts)[1])
+    return np.diff(buffer(texts)[1])
 
 
-def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """(row, hash) of every word of `texts` in order."""
-    data, offsets = _buffer(texts)
+def word_hashes(texts: pa.Array, lower: bool = False, plain: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """(row, hash) of every word of `texts` in order; `plain` words end at ASCII punctuation too."""
+    data, offsets = buffer(texts)
+    blank = _PUNCTUATED if plain else _BLANK
     rows, hashes = [], []
     up, down = _powers(_BASE, SCAN_BYTES), _powers(pow(_BASE, -1, 1 << 64), SCAN_BYTES)
     at, end = int(offsets[0]), int(offsets[-1])
     while at < end:
         stop = min(end, at + SCAN_BYTES)
         if stop < end:  # cut at a blank or between texts, never inside a word
-            blanks = np.flatnonzero(_BLANK[data[at:stop]])
+            blanks = np.flatnonzero(blank[data[at:stop]])
             between = int(offsets[np.searchsorted(offsets, stop, side="right") - 1])
             cut = max(at + int(blanks[-1]) + 1 if len(blanks) else at, between)
             if cut == at:  # one word longer than a scan
-                later = np.flatnonzero(_BLANK[data[stop:end]])
+                later = np.flatnonzero(blank[data[stop:end]])
                 cut = min(stop + int(later[0]) if len(later) else end, int(offsets[np.searchsorted(offsets, stop)]))
             stop = cut
         chunk = data[at:stop]
-        inside = ~_BLANK[chunk]
+        inside = ~blank[chunk]
         starts = inside.copy()
         starts[1:] &= ~inside[:-1]
         firsts = offsets[np.searchsorted(offsets, at):np.searchsorted(offsets, stop)] - at
