@@ -35,6 +35,8 @@ FEATURES = 1 << 15
 RANK = 256
 ITEM_BLOCK = 10_000
 ROWS_AT_ONCE = 8_192
+# Bytes of texts or packed words that a task spreads over passages at once.
+TEXT_AT_ONCE = 1 << 20
 # Terms in more than this share of all passages say nothing about an item.
 COMMON_SHARE = 0.02
 
@@ -86,7 +88,7 @@ def _known_words(benchmark: Benchmark):
     """Every document's words by their places in the vocabulary, then the features' frequencies."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, passages = np.zeros(FEATURES, np.int64), 0
-        for piece in pieces(batches):
+        for piece in pieces(batches, size=TEXT_AT_ONCE):
             rows, hashes = word_hashes(piece.column("text"), lower=True, plain=True)
             words = benchmark.places(hashes)
             _, features, _, begin = _entries(benchmark, rows, words, PASSAGE)
@@ -161,7 +163,7 @@ def _covariance_sketch(passage, features, values, probe: np.ndarray, total: np.n
 def _sketched(benchmark: Benchmark, weights: np.ndarray, slots: np.ndarray, probe: np.ndarray):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros_like(probe)
-        for piece in pieces(batches, "words"):
+        for piece in pieces(batches, "words", TEXT_AT_ONCE):
             passage, features, times, _ = _entries(benchmark, *_unpacked(piece.column("words")), PASSAGE)
             use = weights[features] > 0
             _covariance_sketch(passage[use], slots[features[use]], (times * weights[features])[use].astype(np.float32), probe, total)
@@ -192,7 +194,7 @@ def common_in_order(item: np.ndarray, region: np.ndarray) -> int:
 
 def _searched(benchmark: Benchmark, weights: np.ndarray, slots: np.ndarray, space: np.ndarray, latent: np.ndarray, cosine: float, answer_share: float):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "words"):
+        for piece in pieces(batches, "words", TEXT_AT_ONCE):
             ids = piece.column("doc_id").to_pylist()
             rows, words = _unpacked(piece.column("words"))
             passage, features, times, begin = _entries(benchmark, rows, words, STRIDE)
