@@ -3,9 +3,9 @@
 Texts are cut into overlapping passages.  A passage is a TF-IDF vector over the
 benchmark's own vocabulary, and is compared with the items in a latent space: a
 truncated singular value decomposition of all passages and items, computed by
-random projection in one distributed pass.  Texts are read once: later passes use their
-words' places in the benchmark's vocabulary.  Items near a passage by cosine are
-candidates.  A candidate is a leak if enough of the item's words stand in the
+random projection in one distributed pass.  Each `CUTS_PER_SPACE` items have a space of their own.
+Texts are read once: later passes use their words' places in the benchmark's
+vocabulary.  Items near a passage by cosine are candidates.  A candidate is a leak if enough of the item's words stand in the
 passage's surroundings in the item's order (longest common subsequence).  The
 answer, the last part of an item, settles less certain cases: a looser match
 counts if the answer is there in full.
@@ -34,21 +34,20 @@ PASSAGE, STRIDE = 48, 24
 FEATURES = 1 << 15
 RANK = 256
 ITEM_BLOCK = 10_000
+CUTS_PER_SPACE = ITEM_BLOCK
 ROWS_AT_ONCE = 8_192
 # Bytes of texts or packed words that a task spreads over passages at once.
 TEXT_AT_ONCE = 1 << 20
-# Terms in more than this share of all passages say nothing about an item.
-COMMON_SHARE = 0.02
-
-
-# A document's words, or (without words) the number of passages that a feature is in.
-WORDS = pa.schema([("doc_id", pa.int64()), ("words", pa.binary()), ("feature", pa.int64()), ("n", pa.int64())])
-WORD_COLUMNS = "doc_id long, words binary, feature long, n long"
 
 
 @dataclass
 class Benchmark:
-    """The items' words as places in their vocabulary, and each place's feature."""
+    """The items' words as places in their vocabulary, each place's feature, and
+    each feature's weight.
+
+    Features weigh by how few items they are in.  Frequencies in the corpus
+    would take the weight from an item that leaked into many texts.
+    """
     ids: list
     hashes: list[np.ndarray]
 
@@ -56,6 +55,9 @@ class Benchmark:
         self.vocabulary = np.unique(np.concatenate(self.hashes))
         self.words = [self.places(x) for x in self.hashes]
         self.features = np.append((mix(self.vocabulary) % np.uint64(FEATURES)).astype(np.int64), -1)
+        texts = {x.tobytes(): np.unique(self.features[x]) for x in self.words}.values()
+        frequency = np.bincount(np.concatenate(list(texts)), minlength=FEATURES)
+        self.weights = np.log1p(len(texts) / np.maximum(frequency, 1))
 
     def places(self, words: np.ndarray) -> np.ndarray:
         """The words' places in the vocabulary; -1 for words that no item has."""
@@ -63,7 +65,7 @@ class Benchmark:
         return np.where(self.vocabulary[at] == words, at, -1).astype(np.int32)
 
 
-def _entries(benchmark: Benchmark, rows: np.ndarray, words: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _entries(word_features: np.ndarray, rows: np.ndarray, words: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct (passage, feature) pairs with their counts, and each passage's
     first word.  Passages start every `stride` words of a text."""
     counts = np.bincount(rows, minlength=1)
@@ -71,7 +73,7 @@ def _entries(benchmark: Benchmark, rows: np.ndarray, words: np.ndarray, stride:
     # A text's last passage takes what is left after the one before it.
     per_text = np.where(counts > 0, np.maximum(1, -(-(counts - (PASSAGE - stride)) // stride)), 0)
     first_passage = np.cumsum(per_text) - per_text
-    features = benchmark.features[words]
+    features = word_features[words]
     at = np.flatnonzero(features >= 0)
     position = at - starts[rows[at]]
     found = []
@@ -85,23 +87,14 @@ def _entries(benchmark: Benchmark, rows: np.ndarray, words: np.ndarray, stride:
 
 
 def _known_words(benchmark: Benchmark):
-    """Every document's words by their places in the vocabulary, then the features' frequencies."""
+    """Every document's words by their places in the vocabulary."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, passages = np.zeros(FEATURES, np.int64), 0
         for piece in pieces(batches, size=TEXT_AT_ONCE):
             rows, hashes = word_hashes(piece.column("text"), lower=True, plain=True)
             words = benchmark.places(hashes)
-            _, features, _, begin = _entries(benchmark, rows, words, PASSAGE)
-            total += np.bincount(features, minlength=FEATURES)
-            passages += len(begin)
             ends = np.cumsum(np.bincount(rows, minlength=piece.num_rows)) * words.itemsize
             packed = pa.Array.from_buffers(pa.binary(), piece.num_rows, [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(words)])
-            none = pa.nulls(piece.num_rows, pa.int64())
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id").cast(pa.int64()), packed, none, none], schema=WORDS)
-        seen = np.flatnonzero(total)
-        n = len(seen) + 1
-        yield pa.RecordBatch.from_arrays([pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()), pa.array(np.append(seen, -1)),
-                                          pa.array(np.append(total[seen], passages))], schema=WORDS)
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id").cast(pa.int64()), packed], ["doc_id", "words"])
     return run
 
 
@@ -160,13 +153,12 @@ def _covariance_sketch(passage, features, values, probe: np.ndarray, total: np.n
         total[back] += added
 
 
-def _sketched(benchmark: Benchmark, weights: np.ndarray, slots: np.ndarray, probe: np.ndarray):
+def _sketched(word_features: np.ndarray, weights: np.ndarray, slots: np.ndarray, probe: np.ndarray):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros_like(probe)
         for piece in pieces(batches, "words", TEXT_AT_ONCE):
-            passage, features, times, _ = _entries(benchmark, *_unpacked(piece.column("words")), PASSAGE)
-            use = weights[features] > 0
-            _covariance_sketch(passage[use], slots[features[use]], (times * weights[features])[use].astype(np.float32), probe, total)
+            passage, features, times, _ = _entries(word_features, *_unpacked(piece.column("words")), PASSAGE)
+            _covariance_sketch(passage, slots[features], (times * weights[features]).astype(np.float32), probe, total)
         seen = np.flatnonzero(np.abs(total).sum(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array([total[i].tobytes() for i in seen], pa.binary())], ["slot", "part"])
     return run
@@ -192,29 +184,45 @@ def common_in_order(item: np.ndarray, region: np.ndarray) -> int:
     return len(item) - open_.bit_count()
 
 
-def _searched(benchmark: Benchmark, weights: np.ndarray, slots: np.ndarray, space: np.ndarray, latent: np.ndarray, cosine: float, answer_share: float):
+def _stretches(found: list[tuple[int, float]], reach: int) -> Iterator[tuple[int, int, float, int]]:
+    """(first start, last start, best cosine, its start) of passages (start, cosine)
+    in order, joined while they lie within `reach` words."""
+    at = 0
+    while at < len(found):
+        stop = at + 1
+        while stop < len(found) and found[stop][0] - found[at][0] <= reach:
+            stop += 1
+        start, near = max(found[at:stop], key=lambda x: x[1])
+        yield found[at][0], found[stop - 1][0], near, start
+        at = stop
+
+
+def _searched(benchmark: Benchmark, owners: np.ndarray, word_features: np.ndarray, slots: np.ndarray, likeness: np.ndarray,
+              cosine: float, answer_share: float):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "words", TEXT_AT_ONCE):
             ids = piece.column("doc_id").to_pylist()
             rows, words = _unpacked(piece.column("words"))
-            passage, features, times, begin = _entries(benchmark, rows, words, STRIDE)
-            use = weights[features] > 0
-            passage, slot, values = passage[use], slots[features[use]], (times * weights[features])[use].astype(np.float32)
-            found = []
+            passage, features, times, begin = _entries(word_features, rows, words, STRIDE)
+            slot, values = slots[features], (times * benchmark.weights[features]).astype(np.float32)
+            found: dict[tuple[int, int], dict[int, float]] = {}
             for part in _blocks(passage):
-                names, sums = _sums(passage[part], slot[part], values[part], space)
-                near = sums @ latent.T / _lengths(passage[part], values[part])[:, None]
-                at, item = np.nonzero(near >= cosine)
-                found += zip(names[at].tolist(), item.tolist(), near[at, item].tolist())
+                names, sums = _sums(passage[part], slot[part], values[part], likeness)
+                near = sums / _lengths(passage[part], values[part])[:, None]
+                at, cut = np.nonzero(near >= cosine)
+                for start, item, c in zip(begin[names[at]].tolist(), owners[cut].tolist(), near[at, cut].tolist()):
+                    starts = found.setdefault((int(rows[start]), item), {})
+                    starts[start] = max(starts.get(start, c), c)
             best: dict[tuple[int, int], tuple] = {}
-            for name, item, near in found:
-                start, wanted = int(begin[name]), benchmark.words[item]
-                row = int(rows[start])
+            for (row, item), starts in found.items():
+                wanted = benchmark.words[item]
                 a, b = np.searchsorted(rows, [row, row + 1])
-                region = words[max(a, start - len(wanted)):min(b, start + PASSAGE + len(wanted))]
                 tail = wanted[-max(1, round(answer_share * len(wanted))):]
-                match = (common_in_order(wanted, region) / len(wanted), common_in_order(tail, region) / len(tail), near, start - int(a))
-                best[row, item] = max(best.get((row, item), match), match)
+                # Passages close together for the item's length share one comparison.
+                for first, last, near, start in _stretches(sorted(starts.items()), (len(wanted) - PASSAGE) // 2):
+                    region = words[max(a, first - len(wanted)):min(b, last + PASSAGE + len(wanted))]
+                    match = (common_in_order(wanted, region) / len(wanted), common_in_order(tail, region) / len(tail), near, start - int(a))
+                    best[row, item] = max(best.get((row, item), match), match)
             if best:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([ids[r] for r, _ in best], pa.int64()), pa.array([benchmark.ids[i] for _, i in best], pa.int64()),
@@ -223,38 +231,36 @@ def _searched(benchmark: Benchmark, weights: np.ndarray, slots: np.ndarray, spac
     return run
 
 
-def _leaks_of(docs: DataFrame, benchmark: Benchmark, cosine: float, answer_share: float) -> DataFrame:
-    known_words = written(docs.select("doc_id", "text").mapInArrow(_known_words(benchmark), WORD_COLUMNS), "benchmark-words")
-    counts = {r["feature"]: r["n"] for r in known_words.filter("feature is not null").groupBy("feature").agg(F.sum("n").alias("n")).collect()}
-    texts = known_words.filter("feature is null")
-    passages = counts.pop(-1, 0)
-    known = np.unique(benchmark.features[:-1])
-    frequency = np.array([counts.get(int(f), 0) for f in known])
-    weights = np.zeros(FEATURES)
-    weights[known] = np.where(frequency <= max(COMMON_SHARE * passages, 5), np.log((passages + 2) / (frequency + 1)), 0)
+def _cuts(benchmark: Benchmark) -> list[tuple[int, np.ndarray]]:
+    """(item, words) of all items."""
+    return list(enumerate(benchmark.words))
+
+
+def _leaks_of(texts: DataFrame, benchmark: Benchmark, cuts: list[tuple[int, np.ndarray]], cosine: float, answer_share: float) -> DataFrame:
+    """Leaks of the items that `cuts` belong to, in a latent space of their features."""
+    weights = benchmark.weights
+    cut = np.repeat(np.arange(len(cuts)), [len(w) for _, w in cuts])
+    keys, times = np.unique(cut * FEATURES + benchmark.features[np.concatenate([w for _, w in cuts])], return_counts=True)
     # Features in use have a row in the latent space.
-    used = np.flatnonzero(weights)
-    slots = np.full(FEATURES, -1)
+    used = np.unique(keys % FEATURES)
+    slots = np.full(FEATURES + 1, -1)
     slots[used] = np.arange(len(used))
-    items = np.repeat(np.arange(len(benchmark.words)), [len(w) for w in benchmark.words])
-    features = benchmark.features[np.concatenate(benchmark.words)]
-    keys, times = np.unique((items * FEATURES + features)[weights[features] > 0], return_counts=True)
-    item, slot, values = keys // FEATURES, slots[keys % FEATURES], (times * weights[keys % FEATURES]).astype(np.float32)
+    word_features = np.where(slots[benchmark.features] >= 0, benchmark.features, -1)
+    cut, slot, values = keys // FEATURES, slots[keys % FEATURES], (times * weights[keys % FEATURES]).astype(np.float32)
     probe = np.random.Generator(np.random.PCG64(5)).standard_normal((len(used), min(RANK, len(used)))).astype(np.float32)
     sketch = np.zeros((len(used), probe.shape[1]))
-    for r in (texts.select("words").mapInArrow(_sketched(benchmark, weights, slots, probe), "slot long, part binary")
+    for r in (texts.select("words").mapInArrow(_sketched(word_features, weights, slots, probe), "slot long, part binary")
               .groupBy("slot").applyInArrow(_added, "slot long, part array<double>").collect()):
         sketch[r["slot"]] = r["part"]
     own = np.zeros_like(sketch)
-    _covariance_sketch(item, slot, values, probe, own)
+    _covariance_sketch(cut, slot, values, probe, own)
     # Items weigh as much as all passages, so that even one that leaked once has its direction.
     sketch = sketch / max(np.linalg.norm(sketch), 1e-9) + own / max(np.linalg.norm(own), 1e-9)
     space = np.linalg.qr(sketch)[0].astype(np.float32)
-    latent = np.zeros((len(benchmark.words), space.shape[1]), np.float32)
-    names, sums = _sums(item, slot, values, space)
-    latent[names] = sums / _lengths(item, values)[:, None]
-    return texts.select("doc_id", "words").mapInArrow(_searched(benchmark, weights, slots, space, latent, cosine, answer_share),
-                                                    "doc_id long, item_id long, overlap double, answer_overlap double, cosine double, word long")
+    latent = _sums(cut, slot, values, space)[1] / _lengths(cut, values)[:, None]
+    likeness = space @ latent.T
+    return texts.mapInArrow(_searched(benchmark, np.array([i for i, _ in cuts]), word_features, slots, likeness, cosine, answer_share),
+                            "doc_id long, item_id long, overlap double, answer_overlap double, cosine double, word long")
 
 
 def leaks(docs: DataFrame, items: DataFrame, min_overlap: float = 0.7, min_overlap_with_answer: float = 0.55,
@@ -273,7 +279,10 @@ def leaks(docs: DataFrame, items: DataFrame, min_overlap: float = 0.7, min_overl
         with_words = np.unique(owner).astype(int)
         if len(with_words):
             benchmark = Benchmark([rows[i]["item_id"] for i in with_words], [words[owner == i] for i in with_words])
-            found.append(written(_leaks_of(docs, benchmark, cosine, answer_share), "leaks"))
+            texts = written(docs.select("doc_id", "text").mapInArrow(_known_words(benchmark), "doc_id long, words binary"), "benchmark-words")
+            cuts = _cuts(benchmark)
+            for at in range(0, len(cuts), CUTS_PER_SPACE):
+                found.append(written(_leaks_of(texts, benchmark, cuts[at:at + CUTS_PER_SPACE], cosine, answer_share), "leaks"))
     if not found:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, overlap double, answer_overlap double, cosine double, word long")
     certain = F.col("overlap") >= min_overlap

@@ -224,6 +224,24 @@ def test_reworded_benchmark_items_are_found(spark, docs, no_docs):
     assert decontamination.leaks(corpus, benchmark.filter("item_id > 80")).count() == 0
 
 
+def found_leaks(spark, texts, items):
+    """(place of the text, place of the item) of every leak."""
+    corpus = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r["doc_id"], r["item_id"]) for r in decontamination.leaks(corpus, benchmark).collect()}
+
+
+def made_up_text(rng, n, size=3000):
+    return " ".join("v%d" % rng.randrange(size) for _ in range(n))
+
+
+def test_an_item_in_a_third_of_the_documents_is_found_in_each(spark):
+    rng = random.Random(11)
+    items = [made_up_text(rng, 20) for _ in range(30)]
+    texts = [f"{made_up_text(rng, 40)} {items[7] if i % 3 == 0 else ''} {made_up_text(rng, 40)}" for i in range(90)]
+    assert found_leaks(spark, texts, items) == {(i, 7) for i in range(0, 90, 3)}
+
+
 def test_pipeline_stages_pass_on_documents(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
