@@ -33,8 +33,9 @@ from chorus.llm.words import buffer, mix, pieces, word_hashes
 PASSAGE, STRIDE = 48, 24
 FEATURES = 1 << 15
 RANK = 256
+# A latent space has at least as many dimensions as items, which could not be told apart otherwise.
+CUTS_PER_SPACE = RANK
 ITEM_BLOCK = 10_000
-CUTS_PER_SPACE = ITEM_BLOCK
 ROWS_AT_ONCE = 8_192
 # Bytes of texts or packed words that a task spreads over passages at once.
 TEXT_AT_ONCE = 1 << 20
@@ -258,7 +259,8 @@ def _leaks_of(texts: DataFrame, benchmark: Benchmark, cuts: list[tuple[int, np.n
     sketch = sketch / max(np.linalg.norm(sketch), 1e-9) + own / max(np.linalg.norm(own), 1e-9)
     space = np.linalg.qr(sketch)[0].astype(np.float32)
     latent = _sums(cut, slot, values, space)[1] / _lengths(cut, values)[:, None]
-    likeness = space @ latent.T
+    # What the space leaves out of an item is made up for: each item is as near to itself as without projection.
+    likeness = space @ (latent / np.maximum(np.sum(latent**2, axis=1, keepdims=True), 1e-6)).T
     return texts.mapInArrow(_searched(benchmark, np.array([i for i, _ in cuts]), word_features, slots, likeness, cosine, answer_share),
                             "doc_id long, item_id long, overlap double, answer_overlap double, cosine double, word long")
 

@@ -242,6 +242,13 @@ def test_an_item_in_a_third_of_the_documents_is_found_in_each(spark):
     assert found_leaks(spark, texts, items) == {(i, 7) for i in range(0, 90, 3)}
 
 
+def test_verbatim_leaks_of_a_thousand_items_are_found(spark):
+    rng = random.Random(12)
+    items = [made_up_text(rng, 25) for _ in range(1000)]
+    texts = [f"{made_up_text(rng, 30)} {item} {made_up_text(rng, 30)}" for item in items]
+    assert found_leaks(spark, texts, items) == {(i, i) for i in range(1000)}
+
+
 def test_pipeline_stages_pass_on_documents(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
