@@ -3,7 +3,8 @@
 Texts are cut into overlapping passages.  A passage is a TF-IDF vector over the
 benchmark's own vocabulary, and is compared with the items in a latent space: a
 truncated singular value decomposition of all passages and items, computed by
-random projection in one distributed pass.  Each `CUTS_PER_SPACE` items have a space of their own.
+random projection in one distributed pass.  Long items are compared in cuts of
+about a passage's length, and each `CUTS_PER_SPACE` cuts have a space of their own.
 Texts are read once: later passes use their words' places in the benchmark's
 vocabulary.  Items near a passage by cosine are candidates.  A candidate is a leak if enough of the item's words stand in the
 passage's surroundings in the item's order (longest common subsequence).  The
@@ -233,8 +234,9 @@ def _searched(benchmark: Benchmark, owners: np.ndarray, word_features: np.ndarra
 
 
 def _cuts(benchmark: Benchmark) -> list[tuple[int, np.ndarray]]:
-    """(item, words) of all items."""
-    return list(enumerate(benchmark.words))
+    """(item, words) of the items in even cuts of about a passage's length, as a
+    long item's whole vector is far from each passage of it."""
+    return [(i, cut) for i, words in enumerate(benchmark.words) for cut in np.array_split(words, max(1, round(len(words) / PASSAGE)))]
 
 
 def _leaks_of(texts: DataFrame, benchmark: Benchmark, cuts: list[tuple[int, np.ndarray]], cosine: float, answer_share: float) -> DataFrame:

@@ -249,6 +249,13 @@ def test_verbatim_leaks_of_a_thousand_items_are_found(spark):
     assert found_leaks(spark, texts, items) == {(i, i) for i in range(1000)}
 
 
+def test_long_items_are_found(spark):
+    rng = random.Random(13)
+    items = [made_up_text(rng, n) for n in (20, 400, 1500)]
+    texts = [made_up_text(rng, 2000), *(f"{made_up_text(rng, 100)} {item} {made_up_text(rng, 100)}" for item in items)]
+    assert found_leaks(spark, texts, items) == {(1, 0), (2, 1), (3, 2)}
+
+
 def test_pipeline_stages_pass_on_documents(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
