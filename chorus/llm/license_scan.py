@@ -10,6 +10,9 @@ Null and empty texts match nothing.  Rows that repeat a doc_id are rows of their
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +25,13 @@ SPELLINGS = [
     ("organisation", "organization"), ("per cent", "percent"),
     ("sub license", "sublicense"), ("non commercial", "noncommercial"), ("non infringement", "noninfringement"),
     ("copyright holder", "copyright owner"), ("copyright holders", "copyright owners"), ("https", "http"),
+    ("59 temple place suite 330 boston ma 02111 1307", "51 franklin street fifth floor boston ma 02110 1301"),
 ]
 
+# After these words a line that starts with "copyright" or "(c)" is part of the terms, not a copyright line.
+PROSE = ("licen[cs]es?|holders?|owners?|notices?|laws?|lines?|interest|disclaimer|permission|statements?|conditions|treat(y|ies)|patent|trademark|"
+         "on|also|means|like|and|or|in|you|under|representations|the licenses")
+
 # Licence notices of one line: (SPDX identifier, text).
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -43,7 +51,18 @@ NOTICES = [
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
 ]
 
-# Whole licence texts, without their copyright lines: (SPDX identifier, text).
+# More whole texts, one file each: the SPDX identifier, then "_" and a name for a further wording.
+FOLDER = Path(__file__).parent / "licences"
+
+# Titles in use besides those that the texts begin with.
+TITLES = {
+    "MIT": ["The MIT License (MIT)", "The MIT License", "MIT License (MIT)"],
+    "ISC": ["The ISC License", "ISC License (ISC)"],
+    "BSD-2-Clause": ["The BSD 2-Clause License", "The 2-Clause BSD License", "Simplified BSD License", "BSD License"],
+    "BSD-3-Clause": ["The BSD 3-Clause License", "The 3-Clause BSD License", "New BSD License", "BSD License"],
+}
+
+# Short whole licence texts, without their copyright lines: (SPDX identifier, text).
 TEXTS = [
     ("MIT", """MIT License
 
@@ -73,9 +92,28 @@ PERFORMANCE OF THIS SOFTWARE."""),
 ]
 
 
+def wordings(license: str, text: str) -> set[str]:
+    """`text` with each usual title and without one, with and without what follows
+    its terms, and with its list numbers or without (as for bullets)."""
+    title, body = text.split("\n\n", 1)
+    lines = title.split("\n")
+    titles = ["\n".join(lines[i:]) for i in range(len(lines) + 1)] + TITLES.get(license, [])
+    terms = re.match(r"(?s)(.*)\n\s*END OF TERMS AND CONDITIONS", body)
+    bodies = {body, *([terms[0], terms[1]] if terms else [])}
+    if license.startswith("BSD"):
+        bodies |= {re.sub(r"(?m)^\s*\d\. ", "", x) for x in bodies}
+    return {f"{t}\n\n{x}" for t in titles for x in bodies}
+
+
+def known_licences() -> list[tuple[str, str]]:
+    """(SPDX identifier, text) of all notices and of all wordings of the whole texts."""
+    files = [(f.stem.split("_")[0], f.read_text(encoding="utf-8")) for f in sorted(FOLDER.glob("*.txt"))]
+    return NOTICES + [(name, x) for name, text in TEXTS + files for x in sorted(wordings(name, text))]
+
+
 def canonical(text: Column) -> Column:
     """`text` in the form in which licences are compared."""
-    lines = F.regexp_replace(ascii_lower(text), r"(?m)^\W*(copyright\b|\(c\)|©|all rights reserved)[^\n]*$", "")
+    lines = F.regexp_replace(ascii_lower(text), rf"(?m)^\W*((copyright\b|\(c\))(?!\W+({PROSE})\b)|©|all rights reserved)[^\n]*$", "")
     words = F.concat(F.lit(" "), F.btrim(F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for variant, one in SPELLINGS:
         words = F.replace(words, F.lit(f" {variant} "), F.lit(f" {one} "))
@@ -83,8 +121,8 @@ def canonical(text: Column) -> Column:
 
 
 def licence_digests(spark: SparkSession, licences: list[tuple[str, str]] | None = None) -> DataFrame:
-    """license, canonical_sha256 for (identifier, text) pairs; by default the texts and notices above."""
-    known = spark.createDataFrame(licences or NOTICES + TEXTS, "license string, text string")
+    """license, canonical_sha256 for (identifier, text) pairs; by default `known_licences`."""
+    known = spark.createDataFrame(licences or known_licences(), "license string, text string")
     return known.select("license", F.sha2(canonical(F.col("text")), 256).alias("canonical_sha256")).distinct()
 
 

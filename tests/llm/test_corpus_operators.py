@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -182,6 +183,23 @@ def test_licences_match_in_any_usual_spelling(spark, docs, texts):
     assert license_scan.license_matches(docs, license_scan.licence_digests(spark)).count() == len(texts)
 
 
+def test_whole_licence_texts_match_with_and_without_title_and_in_any_line_width(spark):
+    texts = {f.stem: f.read_text() for f in license_scan.FOLDER.glob("*.txt")} | dict(license_scan.TEXTS)
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= set(texts)
+    rows, expected = [], {}
+    for name, text in texts.items():
+        untitled = text.split("\n\n", 1)[1]
+        copies = [text, untitled]
+        if name in ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "MIT"):
+            copies += ["\n\n".join(textwrap.fill(x, width) for x in untitled.split("\n\n")) for width in (50, 61, 72, 100)]
+        for copy in copies:
+            expected[len(rows)] = ([name.split("_")[0]], True)
+            rows.append((len(rows), "Copyright 2020 Somebody\n\n" + copy))
+    found = license_scan.license_matches(spark.createDataFrame(rows, "doc_id long, text string"), license_scan.licence_digests(spark))
+    whole = {i: ([x for x in names if x in expected[i][0]], whole) for i, (names, whole) in by_id(found, "licenses", "whole_text").items()}
+    assert whole == expected
+
+
 def test_nearest_vectors_are_exact(spark):
     rng = np.random.default_rng(3)
     values = [rng.integers(-200, 200, 6).astype(float).tolist() for _ in range(300)] + [[1.0] * 6] * 60
