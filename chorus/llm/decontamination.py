@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -171,19 +171,22 @@ def _added(table: pa.Table) -> pa.Table:
     return pa.table({"slot": table.column("slot").slice(0, 1), "part": pa.array([np.sum(parts, axis=0).tolist()], pa.list_(pa.float64()))})
 
 
-def common_in_order(item: np.ndarray, region: np.ndarray) -> int:
-    """Length of the longest common subsequence, one bit for each word of `item`."""
+def word_places(item: np.ndarray) -> dict[int, int]:
+    """Where each word stands in `item`, one bit for each place."""
     places: dict[int, int] = {}
     for i, word in enumerate(item.tolist()):
         places[word] = places.get(word, 0) | 1 << i
-    full = (1 << len(item)) - 1
+    return places
+
+
+def share_in_order(places: dict[int, int], size: int, region: list[int]) -> float:
+    """Longest common subsequence of `region` and an item of `size` words, as a share of the item."""
+    full = (1 << size) - 1
     open_ = full
-    for word in region.tolist():
-        match = places.get(word)
-        if match:
-            both = open_ & match
-            open_ = ((open_ + both) | (open_ - both)) & full
-    return len(item) - open_.bit_count()
+    for match in filter(None, map(places.get, region)):
+        both = open_ & match
+        open_ = ((open_ + both) | (open_ - both)) & full
+    return (size - open_.bit_count()) / size
 
 
 def _stretches(found: list[tuple[int, float]], reach: int) -> Iterator[tuple[int, int, float, int]]:
@@ -200,8 +203,9 @@ def _stretches(found: list[tuple[int, float]], reach: int) -> Iterator[tuple[int
 
 
 def _searched(benchmark: Benchmark, owners: np.ndarray, word_features: np.ndarray, slots: np.ndarray, likeness: np.ndarray,
-              cosine: float, answer_share: float):
+              cosine: float, answer_share: float, least_overlap: float):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = cache(lambda item: word_places(benchmark.words[item]))
         for piece in pieces(batches, "words", TEXT_AT_ONCE):
             ids = piece.column("doc_id").to_pylist()
             rows, words = _unpacked(piece.column("words"))
@@ -223,7 +227,10 @@ def _searched(benchmark: Benchmark, owners: np.ndarray, word_features: np.ndarra
                 # Passages close together for the item's length share one comparison.
                 for first, last, near, start in _stretches(sorted(starts.items()), (len(wanted) - PASSAGE) // 2):
                     region = words[max(a, first - len(wanted)):min(b, last + PASSAGE + len(wanted))]
-                    match = (common_in_order(wanted, region) / len(wanted), common_in_order(tail, region) / len(tail), near, start - int(a))
+                    overlap = share_in_order(places(item), len(wanted), region := region.tolist())
+                    if overlap < least_overlap:
+                        continue
+                    match = (overlap, share_in_order(word_places(tail), len(tail), region), near, start - int(a))
                     best[row, item] = max(best.get((row, item), match), match)
             if best:
                 yield pa.RecordBatch.from_arrays(
@@ -239,7 +246,8 @@ def _cuts(benchmark: Benchmark) -> list[tuple[int, np.ndarray]]:
     return [(i, cut) for i, words in enumerate(benchmark.words) for cut in np.array_split(words, max(1, round(len(words) / PASSAGE)))]
 
 
-def _leaks_of(texts: DataFrame, benchmark: Benchmark, cuts: list[tuple[int, np.ndarray]], cosine: float, answer_share: float) -> DataFrame:
+def _leaks_of(texts: DataFrame, benchmark: Benchmark, cuts: list[tuple[int, np.ndarray]], cosine: float, answer_share: float,
+              least_overlap: float) -> DataFrame:
     """Leaks of the items that `cuts` belong to, in a latent space of their features."""
     weights = benchmark.weights
     cut = np.repeat(np.arange(len(cuts)), [len(w) for _, w in cuts])
@@ -263,7 +271,7 @@ def _leaks_of(texts: DataFrame, benchmark: Benchmark, cuts: list[tuple[int, np.n
     latent = _sums(cut, slot, values, space)[1] / _lengths(cut, values)[:, None]
     # What the space leaves out of an item is made up for: each item is as near to itself as without projection.
     likeness = space @ (latent / np.maximum(np.sum(latent**2, axis=1, keepdims=True), 1e-6)).T
-    return texts.mapInArrow(_searched(benchmark, np.array([i for i, _ in cuts]), word_features, slots, likeness, cosine, answer_share),
+    return texts.mapInArrow(_searched(benchmark, np.array([i for i, _ in cuts]), word_features, slots, likeness, cosine, answer_share, least_overlap),
                             "doc_id long, item_id long, overlap double, answer_overlap double, cosine double, word long")
 
 
@@ -286,7 +294,8 @@ def leaks(docs: DataFrame, items: DataFrame, min_overlap: float = 0.7, min_overl
             texts = written(docs.select("doc_id", "text").mapInArrow(_known_words(benchmark), "doc_id long, words binary"), "benchmark-words")
             cuts = _cuts(benchmark)
             for at in range(0, len(cuts), CUTS_PER_SPACE):
-                found.append(written(_leaks_of(texts, benchmark, cuts[at:at + CUTS_PER_SPACE], cosine, answer_share), "leaks"))
+                found.append(written(_leaks_of(texts, benchmark, cuts[at:at + CUTS_PER_SPACE], cosine, answer_share,
+                                               min(min_overlap, min_overlap_with_answer)), "leaks"))
     if not found:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, overlap double, answer_overlap double, cosine double, word long")
     certain = F.col("overlap") >= min_overlap
