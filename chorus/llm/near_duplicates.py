@@ -1,10 +1,9 @@
-"""Joins documents whose sets of word n-grams are alike, with an LSH forest.
+"""Joins documents whose sets of word n-grams are alike, with banded MinHash.
 
-Each text's n-grams give a MinHash signature.  A tree of the forest orders the
-texts by its own selection of signature digits, as a trie; two texts are
-candidates if they share a prefix in any tree.  The prefix starts at full depth
-and is shortened until a pair at the similarity threshold is found with the
-target recall.
+Each text's n-grams give a MinHash signature.  Every tree makes its own selection
+of signature digits; two texts are candidates if the first digits of their
+selections are equal in any tree.  How many digits is the same for all texts: the
+most with which a pair at the similarity threshold is found with the target recall.
 
 Texts with equal n-gram sets are one class from the start.  Candidates are
 gathered to groups, and every pair of a group is compared exactly, by the true
