@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.llm import decontamination, language_id, license_scan, line_dedup, near_duplicates, ngram_lm, sharding, source_mix, substring_dedup, vector_search
+from chorus.llm import decontamination, language_id, license_scan, line_dedup, near_duplicates, ngram_lm, sharding, source_mix, substring_dedup, vector_search, whitening
 from chorus.llm.tables import load
 
 
@@ -75,3 +75,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item that stands in a document, reworded ones included."""
     return decontamination.leaks(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's coordinates on the 32 strongest components, in standard deviations.
+
+    Embeddings count in units of 1/64; the offset keeps all units positive.
+    """
+    finite = F.expr("embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
+    units = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("long") + 1_000_000)
+    vectors = load(spark, tables_dir, "embeddings").filter(finite).select(F.col("vec_id").alias("id"), units.alias("vector"))
+    return whitening.whiten(vectors, k=32).withColumnRenamed("id", "vec_id")
