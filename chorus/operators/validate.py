@@ -32,13 +32,6 @@ def with_reject_reason(df: DataFrame, limits: Sequence[tuple[str, int]]) -> Data
     return df.withColumn("reject_reason", reject_reason(df, limits))
 
 
-def split_valid(df: DataFrame, limits: Sequence[tuple[str, int]]) -> tuple[DataFrame, DataFrame]:
-    """(storable rows, rejected rows with `reject_reason`)."""
-    tagged = with_reject_reason(df, limits)
-    ok = tagged.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    return ok, tagged.where(F.col("reject_reason").isNotNull())
-
-
 def rejected_records(normalized: DataFrame, limits: Sequence[tuple[str, int]] = schemas.COMMENT_LIMITS) -> DataFrame:
     """One row per rejected input row, repeats included: its id and reason."""
     tagged = with_reject_reason(normalized, limits)

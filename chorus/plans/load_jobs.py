@@ -14,7 +14,7 @@ from chorus.operators.dedup import audit_counts, new_records as unstored_ids
 from chorus.operators.normalize import normalize_comments, normalize_history, normalize_submissions
 from chorus.operators.threads import flatten_threads
 from chorus.operators.validate import rejected_records as rejects
-from chorus.plans.loading import (LoadResult, UserProfile, classify, comment_store, history_store, load_batch,
+from chorus.plans.loading import (UserProfile, classify, comment_store, history_store, load_batch,
                                   newest_history, submission_store, user_profile)
 from chorus.plans.store_reports import FLATTEN_THREADS_SQL
 from chorus.session import run_folder
@@ -25,32 +25,34 @@ HISTORY_CAP = 1000
 PROFILED_USER = "pebblemarmot"
 
 
-def _load(spark, tables_dir, job, normalized, table, store_factory, limits, keys=("id",)) -> LoadResult:
+def _load(spark, tables_dir, job, normalized, table, store_factory, limits, keys=("id",)) -> DataFrame:
+    """Load a batch; returns what the store's append folder holds after it."""
     run = run_folder(spark, job)
     store = store_factory(f"{run}/{table}", [table_path(tables_dir, table)])
-    return load_batch(normalized, store, f"{run}/staging", limits, keys,
-                      rejected_location=f"{run}/{table}_rejected", audit_location=f"{run}/{table}_audit")
+    load_batch(normalized, store, f"{run}/staging", limits, keys,
+               rejected_location=f"{run}/{table}_rejected", audit_location=f"{run}/{table}_audit")
+    return store.read_appended(spark)
 
 
 def append_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed comment records appended to the comment store; returns the rows appended."""
     raw = normalize_comments(load(spark, tables_dir, "raw_comments"))
     return _load(spark, tables_dir, "append_comments", raw, "comments", comment_store,
-                 schemas.COMMENT_LIMITS).inserted
+                 schemas.COMMENT_LIMITS)
 
 
 def comment_backfill_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Comments of fetched trees appended to the comment store; returns the rows appended."""
     flat = flatten_threads(load(spark, tables_dir, "threads"))
     return _load(spark, tables_dir, "comment_backfill_load", flat, "comments", comment_store,
-                 schemas.COMMENT_LIMITS).inserted
+                 schemas.COMMENT_LIMITS)
 
 
 def submission_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed submissions appended to the submission store; returns the rows appended."""
     raw = normalize_submissions(load(spark, tables_dir, "raw_submissions"))
     return _load(spark, tables_dir, "submission_load", raw, "submissions", submission_store,
-                 schemas.SUBMISSION_LIMITS).inserted
+                 schemas.SUBMISSION_LIMITS)
 
 
 def _profile(spark: SparkSession, tables_dir: str, job: str, users: list[str] | None = None) -> UserProfile:
@@ -65,7 +67,7 @@ def history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = load(spark, tables_dir, "raw_history")
     listing = newest_history(normalize_history(raw), HISTORY_CAP)
     return _load(spark, tables_dir, "history_load", listing, "user_comments", history_store,
-                 schemas.HISTORY_LIMITS, ("author_key", "id")).inserted
+                 schemas.HISTORY_LIMITS, ("author_key", "id"))
 
 
 def user_profile_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,7 +163,7 @@ NEW_RECORDS_SQL = """
     WHERE id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM comments c WHERE c.id = r.id)
     GROUP BY id"""
 
-_REASON_SQL = """CASE WHEN id IS NULL THEN 'null_id'
+REASON_SQL = """CASE WHEN id IS NULL THEN 'null_id'
              WHEN length(id) > 15 THEN 'too_long:id'
              WHEN length(subreddit) > 50 THEN 'too_long:subreddit'
              WHEN length(parent_id) > 15 THEN 'too_long:parent_id'
@@ -177,12 +179,12 @@ _REASON_SQL = """CASE WHEN id IS NULL THEN 'null_id'
 
 REJECTED_RECORDS_SQL = f"""
     WITH normalized AS ({NORMALIZED_COMMENTS_SQL})
-    SELECT id, reject_reason FROM (SELECT id, {_REASON_SQL} AS reject_reason FROM normalized)
+    SELECT id, reject_reason FROM (SELECT id, {REASON_SQL} AS reject_reason FROM normalized)
     WHERE reject_reason IS NOT NULL"""
 
 INGEST_AUDIT_SQL = f"""
     WITH normalized AS ({NORMALIZED_COMMENTS_SQL}),
-    tagged AS (SELECT id, {_REASON_SQL} IS NULL AS valid,
+    tagged AS (SELECT id, {REASON_SQL} IS NULL AS valid,
                       id IN (SELECT id FROM comments WHERE id IS NOT NULL) AS known FROM normalized),
     per_id AS (SELECT id, count(*) AS n, bool_or(valid) AS any_valid, bool_or(known) AS known
                FROM tagged WHERE id IS NOT NULL GROUP BY id),
@@ -223,7 +225,7 @@ _HISTORY_COLUMNS = schemas.column_names(schemas.USER_COMMENTS)
 _SUBMISSION_COLUMNS = schemas.column_names(schemas.SUBMISSIONS)
 
 
-def _appended_sql(normalized: str, stored: str, columns: list[str], reason: str) -> str:
+def appended_sql(normalized: str, stored: str, columns: list[str], reason: str) -> str:
     return f"""
     WITH normalized AS ({normalized}),
     fresh AS (SELECT * FROM normalized
@@ -234,7 +236,7 @@ def _appended_sql(normalized: str, stored: str, columns: list[str], reason: str)
     SELECT {', '.join(columns)} FROM ranked WHERE rn = 1"""
 
 
-_SUBMISSION_REASON_SQL = f"""CASE WHEN id IS NULL THEN 'null_id'
+SUBMISSION_REASON_SQL = f"""CASE WHEN id IS NULL THEN 'null_id'
              WHEN length(id) > 15 OR length(subreddit) > 50 OR length(author) > 20
                   OR length(author_flair_text) > 100 OR length(author_flair_css) > 100 OR length(domain) > 1000
                   OR length(name) > 15 OR length(permalink) > 100 OR length(url) > 1000
@@ -242,19 +244,19 @@ _SUBMISSION_REASON_SQL = f"""CASE WHEN id IS NULL THEN 'null_id'
              WHEN {_nul_in(['id', 'subreddit', 'author', 'author_flair_text', 'author_flair_css', 'domain', 'name',
                             'permalink', 'url', 'selftext', 'title'])} THEN 'nul' END"""
 
-_HISTORY_REASON_SQL = f"""CASE WHEN id IS NULL THEN 'null_id'
+HISTORY_REASON_SQL = f"""CASE WHEN id IS NULL THEN 'null_id'
              WHEN length(id) > 15 OR length(subreddit) > 50 OR length(author) > 20
                   OR length(author_flair_text) > 100 OR length(author_flair_css) > 100
                   OR length(body) > 50000 THEN 'too_long'
              WHEN {_nul_in(['id', 'author', 'subreddit', 'author_flair_text', 'author_flair_css', 'link_permalink',
                             'body'])} THEN 'nul' END"""
 
-APPENDED_COMMENTS_SQL = _appended_sql(NORMALIZED_COMMENTS_SQL, "comments", _COMMENT_COLUMNS, _REASON_SQL)
-APPENDED_SUBMISSIONS_SQL = _appended_sql(NORMALIZED_SUBMISSIONS_SQL, "submissions", _SUBMISSION_COLUMNS,
-                                         _SUBMISSION_REASON_SQL)
+APPENDED_COMMENTS_SQL = appended_sql(NORMALIZED_COMMENTS_SQL, "comments", _COMMENT_COLUMNS, REASON_SQL)
+APPENDED_SUBMISSIONS_SQL = appended_sql(NORMALIZED_SUBMISSIONS_SQL, "submissions", _SUBMISSION_COLUMNS,
+                                         SUBMISSION_REASON_SQL)
 
 
-APPENDED_THREAD_COMMENTS_SQL = _appended_sql(FLATTEN_THREADS_SQL, "comments", _COMMENT_COLUMNS, _REASON_SQL)
+APPENDED_THREAD_COMMENTS_SQL = appended_sql(FLATTEN_THREADS_SQL, "comments", _COMMENT_COLUMNS, REASON_SQL)
 
 
 APPENDED_HISTORY_SQL = f"""
@@ -265,7 +267,7 @@ APPENDED_HISTORY_SQL = f"""
                  SELECT *, row_number() OVER (PARTITION BY author_key ORDER BY t DESC, id DESC) AS rn FROM latest)
              WHERE rn <= {HISTORY_CAP}),
     fresh AS (SELECT k.* FROM keyed k JOIN kept USING (author_key, id)
-              WHERE ({_HISTORY_REASON_SQL}) IS NULL
+              WHERE ({HISTORY_REASON_SQL}) IS NULL
                 AND NOT EXISTS (SELECT 1 FROM user_comments u WHERE u.id = k.id AND lower(u.author) = k.author_key)),
     ranked AS (SELECT *, row_number() OVER (PARTITION BY author_key, id
                                             ORDER BY {_greatest_first(_HISTORY_COLUMNS, ('id',))}) AS rn

@@ -13,7 +13,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,8 @@ from chorus.functions.text import author_key
 from chorus.operators.dedup import BROADCAST_KEY_LIMIT, audit_counts, choose_one, fits
 from chorus.operators.profiles import newest_ids
 from chorus.operators.validate import with_reject_reason
-from chorus.sources.stores import Store, exists, finished
+from chorus.sources.catalogue import IdCatalogue
+from chorus.sources.stores import Store, finished
 
 
 @dataclass
@@ -59,64 +59,34 @@ def classify(normalized: DataFrame, stored: DataFrame, keys: Sequence[str],
             .unionByName(no_id))
 
 
-def stored_near(store: Store, batch: DataFrame, slack: timedelta) -> DataFrame:
-    """The stored rows created within `slack` of the batch's creation times,
-    plus the undated ones.
-
-    This reads a small slice of a date-partitioned store: its date folders
-    are pruned, and Parquet statistics skip other row groups.  It finds every
-    stored id only while a comment's creation time never changes.
-    """
-    spark = batch.sparkSession
-    micros = F.unix_micros("created_utc")
-    bounds = batch.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
-    if bounds["lo"] is None:
-        return store.read(spark).where(F.col("created_utc").isNull())
-    lo = datetime.fromtimestamp(bounds["lo"] / 1e6, tz=timezone.utc) - slack
-    hi = datetime.fromtimestamp(bounds["hi"] / 1e6, tz=timezone.utc) + slack
-    near = F.col("created_utc").between(F.lit(lo), F.lit(hi)) | F.col("created_utc").isNull()
-    parts = [spark.read.schema(store.schema).parquet(p).where(near) for p in store.snapshots]
-    if store.partition_by_date and exists(spark, store.location):
-        dated = store.read_partitioned(spark).where(
-            F.col(schemas.PARTITION_COLUMN).between(F.lit(lo.date()), F.lit(hi.date()))
-            | F.col(schemas.PARTITION_COLUMN).isNull())
-        parts.append(dated.where(near).drop(schemas.PARTITION_COLUMN))
-    elif exists(spark, store.location):
-        parts.append(spark.read.schema(store.schema).parquet(store.location).where(near))
-    if not parts:
-        return spark.createDataFrame([], store.schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def load_batch(normalized: DataFrame, store: Store, work_dir: str, limits: Sequence[tuple[str, int]],
                keys: Sequence[str] = ("id",), rejected_location: str | None = None,
                audit_location: str | None = None, dedup: bool = True, batch_id: int | None = None,
-               lookup_slack: timedelta | None = None) -> LoadResult:
+               catalogue: IdCatalogue | None = None) -> LoadResult:
     """Append the new, valid rows of a normalised batch to `store`.
 
     `work_dir` is a fresh folder for this batch's staging tables.  A stream
     names its `batch_id`: a batch replayed after a failure goes on from what it
     staged before, appends what the store still lacks, and writes its rejects
     and its audit once, as `batch=<id>` below their locations.  With
-    `dedup=False` every valid row is appended, stored or not.  With
-    `lookup_slack`, stored keys are looked up only among rows created within
-    that time of the batch's rows (see `stored_near`); by default the whole
-    store is searched.
+    `dedup=False` every valid row is appended, stored or not.  With a
+    `catalogue` of the store's ids, known records are found in it without
+    reading the store, and the appended ids are added to it; it serves stores
+    keyed by id alone.
     """
     spark = normalized.sparkSession
     columns = [f.name for f in store.schema.fields]
     keys = list(keys)
     staging = f"{work_dir}/classified"
     replayed = batch_id is not None and finished(spark, staging)
-    stored = store.read(spark) if lookup_slack is None else stored_near(store, normalized, lookup_slack)
-    if dedup:
-        classified = classify(normalized, stored, keys, limits)
-    else:
-        classified = _with_keys(with_reject_reason(normalized, limits), keys).withColumn("_known", F.lit(False))
+    if catalogue is not None and keys != ["id"]:
+        raise ValueError("a catalogue lists ids; it can't tell whether other keys are stored")
     if not replayed:
+        if dedup:
+            stored = store.read(spark) if catalogue is None else catalogue.covering(normalized)
+            classified = classify(normalized, stored, keys, limits)
+        else:
+            classified = _with_keys(with_reject_reason(normalized, limits), keys).withColumn("_known", F.lit(False))
         classified.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
 
@@ -132,6 +102,10 @@ def load_batch(normalized: DataFrame, store: Store, work_dir: str, limits: Seque
     else:
         store.append(inserted)
 
+    if catalogue is not None:
+        # Named after the batch's own folder: a replayed batch lists its ids once.
+        catalogue.add(inserted.select("id").distinct(), uuid.uuid5(uuid.NAMESPACE_URL, work_dir).hex)
+
     rejected = staged.where(~F.col("_known") & F.col("reject_reason").isNotNull()).select(*columns, "reject_reason")
     audit = audit_counts(staged, keys)
     run = batch_id if batch_id is not None else uuid.uuid4().hex[:12]

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from chorus.plans import load_jobs, store_reports, trend_reports, user_reports
+from chorus.plans import load_jobs, store_reports, trend_reports, update_jobs, user_reports
 from chorus.streaming import jobs as stream_jobs
 from tests.conftest import as_bag, duck, tables_dir
 
@@ -72,6 +72,8 @@ CASES = {
     "register_communities": (load_jobs.register_communities, load_jobs.UPDATED_REGISTRY_SQL),
     "append_comments": (load_jobs.append_comments, load_jobs.APPENDED_COMMENTS_SQL),
     "comment_backfill_load": (load_jobs.comment_backfill_load, load_jobs.APPENDED_THREAD_COMMENTS_SQL),
+    "id_catalogue": (update_jobs.id_catalogue, update_jobs.ID_CATALOGUE_SQL),
+    "nightly_update": (update_jobs.nightly_update, update_jobs.NIGHTLY_UPDATE_SQL),
     "submission_load": (load_jobs.submission_load, load_jobs.APPENDED_SUBMISSIONS_SQL),
     "history_load": (load_jobs.history_load, load_jobs.APPENDED_HISTORY_SQL),
     "user_profile_schedule": (load_jobs.user_profile_schedule, load_jobs.PROFILE_SCHEDULE_SQL),

@@ -4,11 +4,21 @@ query.  Record contents are made up for the tests."""
 
 from __future__ import annotations
 
+import re
+import time
+
 from chorus import schemas
+from chorus.operators.normalize import normalize_comments
+from chorus.plans import store_reports
 from chorus.plans.loading import comment_store
 from chorus.session import run_folder
+from chorus.sources.catalogue import IdCatalogue
+from chorus.sources.tables import load
+from chorus.streaming import dedup
+from chorus.streaming import jobs as stream_jobs
 from chorus.streaming.ingest import ingest_comment_stream, stream_records
 from chorus.streaming.trends import read_trend, stream_community_trend, write_trend
+from tests.conftest import tables_dir
 from tests.fixtures import rows_of
 
 BASE = 1483228800.0
@@ -66,34 +76,73 @@ def test_stream_trend_survives_a_restart(spark):
     assert got == {("2017010110", 2), ("2017010111", 1), ("2017010102", 1)}
 
 
-def test_bounded_dedup_drops_repeats_and_records_past_the_delay(spark):
-    from chorus.streaming.ingest import dedup_within, stream_comments
+def run_dedup(spark, landed, stored, run, remember=2):
+    raw = stream_records(spark, f"{landed}/*", schemas.RAW_COMMENT, max_files_per_trigger=1)
+    seeds = spark.createDataFrame([("alpha", i) for i in stored], "subreddit string, id string")
+    passed = dedup.without_repeats(raw, seeds, remember, shards=1)
+    dedup.start(passed, f"{run}/passed", f"{run}/checkpoint", available_now=True).awaitTermination()
+    return sorted(str(r["id"]) for r in spark.read.parquet(f"{run}/passed").collect())
+
 
-    run = run_folder(spark, "test-stream-bounded")
+def test_live_records_pass_once_however_late(spark):
+    run = run_folder(spark, "test-stream-dedup")
     landed = f"{run}/landed"
-    land(spark, landed, "b1", [record("a", 10), record("b", 10), record("a", 10)])
-    land(spark, landed, "b2", [record("c", 11), record("b", 10)])
-    land(spark, landed, "b3", [record("late", 2), record("d", 12)])
-    seed = spark.createDataFrame([("d",)], "id string")
-    stream = dedup_within(stream_comments(spark, f"{landed}/*", max_files_per_trigger=1), "1 hour", seed)
-    q = (stream.writeStream.format("parquet").option("path", f"{run}/out")
-         .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    assert sorted(r["id"] for r in spark.read.parquet(f"{run}/out").collect()) == ["a", "b", "c"]
+    land(spark, landed, "b1", [record("a", 10), record("stored", 10), record("a", 10), record(None, 10)])
+    land(spark, landed, "b2", [record("stored", 10), record("late", -9_000), record("a", 10), record(None, 10)])
+    assert run_dedup(spark, landed, ["stored"], run, 9) == ["None", "None", "a", "late"]
+    # A restart goes on with the remembered ids, and looks at no other seeds.
+    land(spark, landed, "b3", [record("a", 10), record("late", 1), record("b", 10)])
+    assert run_dedup(spark, landed, ["b"], run, 9) == ["None", "None", "a", "b", "late"]
+
 
+def test_an_id_is_forgotten_only_after_enough_others(spark):
+    run = run_folder(spark, "test-stream-forget")
+    landed = f"{run}/landed"
+    for n, id_ in enumerate(["a", "s", "b", "s", "a", "b", "s"]):
+        land(spark, landed, f"b{n}", [record(id_)])
+        time.sleep(0.01)  # files are taken in the order of their times
+    # Two ids are remembered.  "a" had seen "s" and "b" when it came again, then "b" had seen "s" and "a".
+    assert run_dedup(spark, landed, ["s"], run) == ["a", "a", "b", "b", "s"]
+
+
+def test_the_seeded_stream_passes_every_unseen_comment(spark, data_root):
+    folder = tables_dir(data_root, "sf0.01")
+    passed = stream_jobs.stream_dedup(spark, folder)
+    got = [(r["subreddit"], r["id"]) for r in passed.collect()]
+    seeds = {(r["subreddit"], r["id"]) for r in store_reports.latest_ids_per_community(spark, folder).collect()}
+    landed = {(r["subreddit"], r["id"]) for r in load(spark, folder, "raw_comments").collect()}
+    assert passed.columns == schemas.column_names(schemas.COMMENTS)
+    assert len(got) == len(set(got)) and set(got) == landed - seeds
 
-def test_date_pruned_lookup_still_skips_stored_ids(spark):
-    from datetime import timedelta
 
-    run = run_folder(spark, "test-stream-pruned")
+def test_a_load_reads_only_the_ranges_of_its_ids(spark):
+    run = run_folder(spark, "test-catalogue")
     landed = f"{run}/landed"
-    store = comment_store(f"{run}/comments")
-    land(spark, landed, "b1", [record("a", 10), record("b", 500)])
-    land(spark, landed, "b2", [record("a", 10), record("c", 11), record("b", 500)])
-    raw = stream_records(spark, f"{landed}/*", schemas.RAW_COMMENT, max_files_per_trigger=1)
-    ingest_comment_stream(raw, store, f"{run}/staging", f"{run}/checkpoint", f"{run}/rejected", f"{run}/audit",
-                          available_now=True, lookup_slack=timedelta(hours=1)).awaitTermination()
-    assert sorted(r["id"] for r in store.read(spark).collect()) == ["a", "b", "c"]
+    store, catalogue = comment_store(f"{run}/comments"), IdCatalogue(f"{run}/ids")
+    stored = [record(i) for i in ("1000000", "1000001", "1000001", "2000000", "short", "x")]
+    store.append(normalize_comments(rows_of(spark, schemas.RAW_COMMENT, stored)))
+    catalogue.create(store.read(spark))
+    land(spark, landed, "b1", [record("2000000"), record("2000001"), record("2000001"), record(None)])
+    land(spark, landed, "b2", [record("2000001"), record("1000001", -90_000), record("x"), record("3000000"), record("bad", body="y" * 60_000)])
+
+    def ingest():
+        raw = stream_records(spark, f"{landed}/*", schemas.RAW_COMMENT, max_files_per_trigger=1)
+        ingest_comment_stream(raw, store, f"{run}/staging", f"{run}/checkpoint", f"{run}/rejected", f"{run}/audit",
+                              available_now=True, catalogue=catalogue).awaitTermination()
+
+    ingest()
+    assert sorted(r["id"] for r in store.read(spark).collect()) == ["1000000", "1000001", "1000001", "2000000", "2000001", "3000000", "short", "x"]
+    listed = {"1000000": (1, False), "1000001": (2, False), "2000000": (1, False), "2000001": (1, True), "3000000": (1, True), "short": (1, False), "x": (1, False)}
+    rows = lambda frame: {r["id"]: (r["copies"], r["is_new"]) for r in frame.collect()}
+    assert rows(catalogue.read(spark)) == listed
+    near = catalogue.covering(spark.createDataFrame([("2000009",), (None,)], "id string"))
+    assert rows(near).keys() == {"2000000", "2000001"}
+    assert re.search(r"PartitionFilters: \[[^]]*id_range", near._jdf.queryExecution().toString())
+    catalogue.compact(spark)
+    assert rows(catalogue.read(spark)) == listed
+    land(spark, landed, "b3", [record("2000001"), record("4000000")])
+    ingest()
+    assert rows(catalogue.read(spark)) == listed | {"4000000": (1, True)}
 
 
 def test_a_batch_replayed_after_a_crash_leaves_no_trace(spark):
