@@ -24,8 +24,12 @@ from chorus.sources.stores import exists, finished
 
 def stream_community_trend(raw_stream: DataFrame, terms: Sequence[str], grain: str = "hour") -> DataFrame:
     """Running (subreddit, period, n) of distinct matching records; no zero rows."""
-    rows = raw_stream.select("id", "subreddit", strip_nul("body").alias("body"),
-                             epoch_to_instant("created_utc").alias("created_utc"))
+    return count_mentions(raw_stream.withColumn("created_utc", epoch_to_instant("created_utc")), terms, grain)
+
+
+def count_mentions(stream: DataFrame, terms: Sequence[str], grain: str) -> DataFrame:
+    """Running (subreddit, period, n) of distinct matching comments (id, subreddit, body, created_utc)."""
+    rows = stream.select("id", "subreddit", strip_nul("body").alias("body"), "created_utc")
     keyed = (rows.where(matches_any("body", terms) & F.col("created_utc").isNotNull() & F.col("id").isNotNull())
              .select("subreddit", bucket_key("created_utc", grain).alias("period"), "id"))
     return (keyed.dropDuplicates(["subreddit", "period", "id"])
@@ -52,6 +56,33 @@ def write_trend(trend: DataFrame, location: str, checkpoint: str, available_now:
     return writer.start()
 
 
+def write_changes(trend: DataFrame, location: str, checkpoint: str, available_now: bool = False,
+                  processing_time: str | None = None) -> StreamingQuery:
+    """Keep a table of the trend current: each batch writes only the rows whose count changed.
+
+    The table is a log with one folder a batch; `read_current` takes each row's
+    newest count.  A batch replayed after a failure rewrites only its own folder.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{location}/batch={batch_id}")
+
+    writer = trend.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def read_current(spark: SparkSession, location: str) -> DataFrame:
+    """(subreddit, period, n) as the newest batches left them; empty before the first one."""
+    if not exists(spark, location):
+        return spark.createDataFrame([], "subreddit string, period string, n bigint")
+    changes = spark.read.schema("subreddit string, period string, n bigint, batch bigint").parquet(location)
+    return changes.groupBy("subreddit", "period").agg(F.max_by("n", "batch").alias("n"))
+
+
 def read_trend(spark: SparkSession, location: str) -> DataFrame:
     """The newest published trend under `location`; empty if none was published."""
     schema = "subreddit string, period string, n bigint"

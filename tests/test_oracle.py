@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from chorus.plans import load_jobs, store_reports, trend_reports, update_jobs, user_reports
+from chorus.plans import audience_reports, load_jobs, store_reports, trend_reports, update_jobs, user_reports
 from chorus.streaming import jobs as stream_jobs
 from tests.conftest import as_bag, duck, tables_dir
 
@@ -74,6 +74,12 @@ CASES = {
     "comment_backfill_load": (load_jobs.comment_backfill_load, load_jobs.APPENDED_THREAD_COMMENTS_SQL),
     "id_catalogue": (update_jobs.id_catalogue, update_jobs.ID_CATALOGUE_SQL),
     "nightly_update": (update_jobs.nightly_update, update_jobs.NIGHTLY_UPDATE_SQL),
+    "community_overlap": (audience_reports.community_overlap, audience_reports.COMMUNITY_OVERLAP_SQL),
+    "posting_sessions": (audience_reports.posting_sessions, audience_reports.POSTING_SESSIONS_SQL),
+    "user_retention": (audience_reports.user_retention, audience_reports.USER_RETENTION_SQL),
+    "reply_delays": (audience_reports.reply_delays, audience_reports.REPLY_DELAYS_SQL),
+    "watchlist_trend": (audience_reports.watchlist_trend, audience_reports.WATCHLIST_TREND_SQL),
+    "live_topic_table": (stream_jobs.live_topic_table, stream_jobs.LIVE_TOPIC_TABLE_SQL),
     "submission_load": (load_jobs.submission_load, load_jobs.APPENDED_SUBMISSIONS_SQL),
     "history_load": (load_jobs.history_load, load_jobs.APPENDED_HISTORY_SQL),
     "user_profile_schedule": (load_jobs.user_profile_schedule, load_jobs.PROFILE_SCHEDULE_SQL),
@@ -113,6 +119,15 @@ def test_approximate_trend_is_within_its_bound(spark, data_root, tables):
         assert abs(approx[key] - n) <= 0.05 * n + 1 and (approx[key] == 0) == (n == 0), key
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_audiences_are_within_their_bound(spark, data_root, tables):
+    folder = tables_dir(data_root, tables)
+    exact = {r[:2]: r[2:] for r in _duck(folder).execute(audience_reports.ACTIVE_USERS_SQL).fetchall()}
+    about = {tuple(r[:2]): tuple(r[2:]) for r in audience_reports.active_users(spark, folder).collect()}
+    assert about.keys() == exact.keys()
+    assert all(abs(a - n) <= 0.05 * n + 1 for key in exact for a, n in zip(about[key], exact[key]))
+
+
 @pytest.mark.parametrize("name", ["community_trend_week", "posting_schedule_tz", "merged_schedule", "recent_history",
                                   "first_submission", "normalize_comments"])
 def test_results_do_not_depend_on_the_session_zone(spark, data_root, name):
