@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chorus.llm.tables import written
+from chorus.llm.tables import in_order, written
 
 FANOUT = 16
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -37,22 +37,6 @@ def leaf_digest(*fields: str) -> Column:
     return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(value(f)), F.lit(":"), value(f)), F.lit("-")) for f in fields]), 256)
 
 
-def in_order(rows: DataFrame, *order: str) -> DataFrame:
-    """`rows` numbered from 0 without gaps in `number`, by a range sort that no task holds alone."""
-    row_bits = 33  # monotonically_increasing_id: the partition above, the row within it below
-    ranged = written(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()), "ordered")
-    partition = F.shiftright("_at", row_bits)
-    # One row a partition.
-    sizes = sorted((r["partition"], r["n"]) for r in ranged.groupBy(partition.alias("partition")).agg(F.count("*").alias("n")).collect())
-    starts, total = [], 0
-    for number, n in sizes:
-        starts.append((number, total))
-        total += n
-    before = F.broadcast(rows.sparkSession.createDataFrame(starts, "_partition long, _before long"))
-    return (ranged.join(before, partition == F.col("_partition"))
-            .withColumn("number", F.col("_before") + F.col("_at").bitwiseAND((1 << row_bits) - 1)).drop("_at", "_partition", "_before"))
-
-
 def with_copy(rows: DataFrame) -> DataFrame:
     """`rows` (source, doc_id, digest) with their `number`, and the `copy` they are of their source and id."""
     numbered = written(in_order(rows, "source", "doc_id", "digest"), "numbered")

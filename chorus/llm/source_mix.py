@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chorus.llm.tables import WORD_PATTERN, written
+from chorus.llm.tables import WORD_PATTERN, running_total, written
 
 BLOCKS_PER_SHARD = 500
 
@@ -120,3 +120,15 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     taken = F.col("_rounds") * F.col("size") + picked_before(F.col("_end")) - picked_before(F.col("_end") - F.col("size"))
     return placed.select("doc_id", "source", "size", "source_size", F.col("target").cast("double").alias("target"),
                          taken.cast("long").alias("taken"))
+
+
+def whole_copies(mixed: DataFrame, seed: int = 0) -> DataFrame:
+    """doc_id, copies: the mix of `mix_sources` in whole documents, which may stand in it twice or not at all.
+
+    A document's share of a copy that is rounded away goes to the next one of its source in order of size.
+    Neighbours are about as long, so a source's words differ from the mix by no more than its longest document.
+    """
+    shares = (mixed.filter("size > 0").select("doc_id", "source", "size", F.xxhash64(F.lit(seed), "doc_id").alias("_seeded"), (F.col("taken") / F.col("size")).alias("_share")))
+    start = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1000)) / 1000
+    placed = running_total(shares, "_share", "source", "size", "_seeded").withColumn("_from", F.col("before") + start)
+    return placed.select("doc_id", (F.floor(F.col("_from") + F.col("_share")) - F.floor("_from")).cast("int").alias("copies"))

@@ -14,8 +14,9 @@ batch, and then send arrays of hashes by hash bucket instead of rows.  Answers
 come back as arrays too, one for each bucket and batch.
 
 Words are runs of characters other than ASCII blanks.  Null texts have none.
-Rows that repeat a doc_id are judged as one document; a null id comes first.
-Other columns are ignored.
+Rows that repeat an id, or have none, are documents of their own if their texts
+differ, in an order that stays the same; copies of a row count as one.  A null id
+comes first.  Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chorus.llm.tables import in_order
 from chorus.llm.words import dealt, pack, pieces, unpack, window_hashes, word_hashes, word_positions
 
 BUCKET_TEXT_BYTES = 16 << 20
-NO_ID = -(1 << 63)
 
 # Hashes sent to a bucket, or (without keys) places that a batch settled by itself.
 ENTRIES = pa.schema([("bucket", pa.int32()), ("home", pa.int64()), ("n", pa.int32()), ("keys", pa.binary()), ("docs", pa.binary()),
@@ -198,17 +199,29 @@ def _remove(window: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Rec
             kept = np.cumsum(change)[:-1] == 0
             left = np.add.reduceat(np.append(kept, False), starts) * (counts > 0) if len(kept) else counts * 0
             texts = [b" ".join(w if n == len(w) else compress(w, kept[a:a + len(w)].tolist())) for w, n, a in zip(split, left, starts)]
-            yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()),
-                                              pa.array(counts - left, pa.int64())], ["id", "text", "n_words", "n_removed"])
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()),
+                                              pa.array(counts - left, pa.int64())], ["doc_id", "text", "n_words", "n_removed"])
     return run
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and an `id` that orders the documents and that no two different ones share."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    known = texts.select("doc_id", F.xxhash64("text").alias("text_hash")).distinct()
+    n_known, n_ids, n_with_id = known.agg(F.count("*"), F.countDistinct("doc_id"), F.count("doc_id")).first()
+    if n_known == n_ids == n_with_id:
+        return texts.withColumn("id", F.col("doc_id"))
+    numbers = in_order(known, "doc_id", "text_hash").select(F.col("doc_id").alias("_id"), "text_hash", F.col("number").alias("id"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("text_hash"))
+    return texts.join(numbers, same).select("doc_id", "text", "id")
+
+
 def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """doc_id, text, n_words, n_removed: every document without its repeated
     passages of `window` words or more; kept words are joined by one space."""
     block = (window + 1) // 2
-    # Both joins below read the same two columns, so Spark shuffles the texts once.
-    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("id"), "text")
+    # Both joins below read the same columns, so Spark shuffles the texts once.
+    texts = _numbered(docs)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_TEXT_BYTES
 
@@ -217,8 +230,7 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         return marks.groupBy(F.col("doc_id").alias("id")).agg(F.flatten(F.collect_list("marks")).alias("marks"))
 
     hits = texts.mapInArrow(_probe(block, buckets), ENTRY_COLUMNS).groupBy("bucket").applyInArrow(_hits, ANSWER_COLUMNS)
-    near = texts.join(by_document(hits), "id").select("id", "text", "marks")
+    near = texts.join(by_document(hits), "id").select("doc_id", "id", "text", "marks")
     repeats = near.mapInArrow(_extend(window, block, buckets), ENTRY_COLUMNS).groupBy("bucket").applyInArrow(_repeats, ANSWER_COLUMNS)
     return (texts.join(by_document(repeats), "id", "left")
-            .mapInArrow(_remove(window), "id long, text string, n_words long, n_removed long")
-            .select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "text", "n_words", "n_removed"))
+            .mapInArrow(_remove(window), "doc_id long, text string, n_words long, n_removed long"))

@@ -53,3 +53,37 @@ def numbered(frame: DataFrame, group: str, order: str, slot: str, rows_per_part:
             .join(starts.drop("_n"), [group, "_part"])
             .withColumn(slot, (F.col("_start") + F.col("_row") - 1).cast("long"))
             .drop("_part", "_row", "_start"))
+
+
+# monotonically_increasing_id holds the partition above these bits, and the row within it below.
+_ROW_BITS = 33
+
+
+def _ranged(rows: DataFrame, *order: str) -> DataFrame:
+    """`rows` range-sorted into a written table, with their place in it as `_at`."""
+    return written(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()), "ordered")
+
+
+def in_order(rows: DataFrame, *order: str) -> DataFrame:
+    """`rows` numbered from 0 without gaps in `number`, by a range sort that no task holds alone."""
+    ranged, partition = _ranged(rows, *order), F.shiftright("_at", _ROW_BITS)
+    # One row a partition.
+    sizes = sorted((r["partition"], r["n"]) for r in ranged.groupBy(partition.alias("partition")).agg(F.count("*").alias("n")).collect())
+    starts, total = [], 0
+    for number, n in sizes:
+        starts.append((number, total))
+        total += n
+    before = F.broadcast(rows.sparkSession.createDataFrame(starts, "_partition long, _before long"))
+    return (ranged.join(before, partition == F.col("_partition"))
+            .withColumn("number", F.col("_before") + F.col("_at").bitwiseAND((1 << _ROW_BITS) - 1)).drop("_at", "_partition", "_before"))
+
+
+def running_total(rows: DataFrame, value: str, group: str, *order: str) -> DataFrame:
+    """`rows` with `before`: the sum of `value` over the earlier rows of their group.  A large group is many parts."""
+    ranged = _ranged(rows, group, *order).withColumn("_part", F.shiftright("_at", _ROW_BITS))
+    earlier = lambda by, at: F.coalesce(F.sum(value).over(Window.partitionBy(*by).orderBy(at).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    parts = ranged.groupBy(group, "_part").agg(F.sum(value).alias(value)).withColumn("_start", earlier([group], "_part"))
+    starts = parts.select(F.col(group).alias("_group"), F.col("_part").alias("_of"), "_start")
+    return (ranged.withColumn("_within", earlier([group, "_part"], "_at"))
+            .join(starts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_of")))
+            .withColumn("before", F.col("_start") + F.col("_within")).drop("_at", "_part", "_within", "_group", "_of", "_start"))
