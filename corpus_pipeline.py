@@ -13,8 +13,8 @@ from chorus.llm.tables import load, written
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """`docs` with `_row`: the same for equal documents only, also where ids are missing or repeat."""
-    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    """`docs` with `_row`: the same for copies of a document only, also where ids are missing or repeat."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "source", "text"))
 
 
 def _by_row(docs: DataFrame) -> DataFrame:
@@ -42,11 +42,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats or leaves out whole documents so that sources come near their
-    target weights.  Documents without words add nothing to a mix and go."""
-    times = (source_mix.mix_sources(_by_row(docs)).filter("size > 0").groupBy(F.col("doc_id").alias("_row"))
-             .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_times")).filter("_times > 0"))
-    return _keyed(docs).join(times, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    """Repeats or leaves out whole documents so that each source meets its target
+    weight to one document.  Documents without words add nothing to a mix and go."""
+    copies = source_mix.whole_copies(source_mix.mix_sources(_by_row(docs)))
+    times = copies.groupBy(F.col("doc_id").alias("_row")).agg(F.sum("copies").cast("int").alias("_times")).filter("_times > 0")
+    once = _keyed(docs).dropDuplicates(["_row"])
+    return once.join(times, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
