@@ -7,9 +7,12 @@ random projection in one distributed pass.  Long items are compared in cuts of
 about a passage's length, and each `CUTS_PER_SPACE` cuts have a space of their own.
 Texts are read once: later passes use their words' places in the benchmark's
 vocabulary.  Items near a passage by cosine are candidates.  A candidate is a leak if enough of the item's words stand in the
-passage's surroundings in the item's order (longest common subsequence).  The
+item's order (longest common subsequence) in one stretch near the passage that is
+little longer than the item; words scattered over a page are no leak.  The
 answer, the last part of an item, settles less certain cases: a looser match
-counts if the answer is there in full.
+counts if the answer is there in full.  Items of less than `SHORT_ITEM` words, such as
+everyday questions, have to stand there word for word, and those of less than
+`LEAST_WORDS` have to be the whole text.
 
 Words compare by their letters and digits, regardless of ASCII case.  The
 benchmark is worked off in blocks of `ITEM_BLOCK` items, the bound of what is
@@ -40,6 +43,7 @@ ITEM_BLOCK = 10_000
 ROWS_AT_ONCE = 8_192
 # Bytes of texts or packed words that a task spreads over passages at once.
 TEXT_AT_ONCE = 1 << 20
+SHORT_ITEM, LEAST_WORDS = 12, 5
 
 
 @dataclass
@@ -189,6 +193,16 @@ def share_in_order(places: dict[int, int], size: int, region: list[int]) -> floa
     return (size - open_.bit_count()) / size
 
 
+def closest_stretch(places: dict[int, int], size: int, region: list[int]) -> tuple[float, list[int]]:
+    """The stretch of `region`, little longer than an item of `size` words, that holds
+    the largest share of it in order, after that share.  A short item is there in full or not at all."""
+    short = size < SHORT_ITEM
+    width, step = (size, 1) if short else (size + size // 4, size // 8)
+    stretches = [region[at:at + width] for at in range(0, max(len(region) - width, 0) + step, step)]
+    share, at = max((share_in_order(places, size, stretch), -i) for i, stretch in enumerate(stretches))
+    return (0.0 if short and share < 1 else share), stretches[-at]
+
+
 def _stretches(found: list[tuple[int, float]], reach: int) -> Iterator[tuple[int, int, float, int]]:
     """(first start, last start, best cosine, its start) of passages (start, cosine)
     in order, joined while they lie within `reach` words."""
@@ -227,10 +241,13 @@ def _searched(benchmark: Benchmark, owners: np.ndarray, word_features: np.ndarra
                 # Passages close together for the item's length share one comparison.
                 for first, last, near, start in _stretches(sorted(starts.items()), (len(wanted) - PASSAGE) // 2):
                     region = words[max(a, first - len(wanted)):min(b, last + PASSAGE + len(wanted))]
-                    overlap = share_in_order(places(item), len(wanted), region := region.tolist())
-                    if overlap < least_overlap:
+                    # The whole region bounds the share of any stretch in it.
+                    if share_in_order(places(item), len(wanted), region := region.tolist()) < least_overlap:
+                        continue
+                    overlap, stretch = closest_stretch(places(item), len(wanted), region)
+                    if overlap < least_overlap or len(wanted) < min(LEAST_WORDS, b - a):
                         continue
-                    match = (overlap, share_in_order(word_places(tail), len(tail), region), near, start - int(a))
+                    match = (overlap, share_in_order(word_places(tail), len(tail), stretch), near, start - int(a))
                     best[row, item] = max(best.get((row, item), match), match)
             if best:
                 yield pa.RecordBatch.from_arrays(

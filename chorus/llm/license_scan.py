@@ -5,7 +5,8 @@ equivalent spellings no longer matter), hashed, and joined to the digests of
 the known licences.  Whole documents are looked up, and each of their lines, as
 a licence often stands as a notice of one line in another text.
 
-Null and empty texts match nothing.  Rows that repeat a doc_id are rows of their own.
+Null and empty texts match nothing.  Rows that repeat a doc_id, or have none, give
+one row with the licences of all.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    # The first line of the header that the licence recommends.
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
     ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
     ("LGPL-3.0-only", "This work is licensed under the GNU Lesser General Public License, version 3."),
@@ -108,7 +111,9 @@ def wordings(license: str, text: str) -> set[str]:
 def known_licences() -> list[tuple[str, str]]:
     """(SPDX identifier, text) of all notices and of all wordings of the whole texts."""
     files = [(f.stem.split("_")[0], f.read_text(encoding="utf-8")) for f in sorted(FOLDER.glob("*.txt"))]
-    return NOTICES + [(name, x) for name, text in TEXTS + files for x in sorted(wordings(name, text))]
+    # The tag that source files carry in place of a notice.
+    tags = [(name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in NOTICES + TEXTS + files})]
+    return NOTICES + tags + [(name, x) for name, text in TEXTS + files for x in sorted(wordings(name, text))]
 
 
 def canonical(text: Column) -> Column:
@@ -135,7 +140,9 @@ def license_matches(docs: DataFrame, digests: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = docs.select("doc_id", F.explode(F.split(text, "\n", -1)).alias("unit"), F.lit(False).alias("whole"))
     units = lines.unionByName(docs.select("doc_id", text.alias("unit"), F.lit(True).alias("whole")))
-    found = (units.withColumn("canonical_sha256", F.sha2(canonical(F.col("unit")), 256))
+    # A digest is never null here.  Saying so spares Spark a filter that would work out each one twice.
+    digest = F.coalesce(F.sha2(canonical(F.col("unit")), 256), F.lit(""))
+    found = (units.withColumn("canonical_sha256", digest)
              .join(F.broadcast(digests), "canonical_sha256").select("doc_id", "license", "whole"))
     return (docs.select("doc_id", F.lit(None).cast("string").alias("license"), F.lit(False).alias("whole")).unionByName(found)
             .groupBy("doc_id").agg(F.sort_array(F.collect_set("license")).alias("licenses"), F.max("whole").alias("whole_text")))

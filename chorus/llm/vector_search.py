@@ -10,7 +10,7 @@ Queries are taken in blocks of `QUERY_BLOCK`, the bound of what is broadcast.
 Of equal vectors only the k + 1 smallest ids can be in a result, so the others
 are left out of the file, and a vector with very many copies costs no more.
 
-Vectors that are null, hold a null or non-finite component, or differ in length
+Vectors that have no id, are null, hold a null or non-finite component, or differ in length
 from most others take no part.  Ties go to the smaller id.  A repeated query id
 is asked once; repeated rows of a candidate count as one.
 """
@@ -36,7 +36,7 @@ EDGE_SAMPLE = 10_000
 
 def usable(vectors: DataFrame) -> DataFrame:
     """id, vector (array<double>) of the rows that can take part."""
-    valid = vectors.filter(F.expr("vector is not null and size(vector) > 0 and forall(vector, "
+    valid = vectors.filter(F.expr("id is not null and vector is not null and size(vector) > 0 and forall(vector, "
                                   "x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"))
     length = valid.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 0
     return valid.filter(F.size("vector") == length).groupBy("id").agg(F.max("vector").alias("vector"))
@@ -80,6 +80,8 @@ def _bounded(edges: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: i
     up, down = np.maximum(queries, 0).T, np.minimum(queries, 0).T
     dims = np.arange(edges.shape[1])
     by_id = np.argsort(query_ids)
+    # All vectors score 0 with a query of zeros: only the smallest ids can be in its result.
+    zero = ~queries.any(axis=1)
     # Room for rounding, so that a bound never cuts off a true result.
     slack = 1e-12 * (np.abs(edges).max(axis=0) * np.abs(queries)).sum(axis=1)
 
@@ -99,7 +101,9 @@ def _bounded(edges: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: i
                 least[same, by_id[own[same]]] = most[same, by_id[own[same]]] = -np.inf
                 together = np.concatenate([best, least])
                 best = np.partition(together, len(together) - k, axis=0)[-k:]
-                row, query = np.nonzero((most >= best.min(axis=0)) & (most > -np.inf))
+                reaches = (most >= best.min(axis=0)) & (most > -np.inf)
+                reaches[np.ix_(np.argsort(ids)[k + 1:], zero)] = False
+                row, query = np.nonzero(reaches)
                 found.append((query, ids[row], least[row, query], most[row, query]))
         if found:
             query, ids, least, most = (np.concatenate(x) for x in zip(*found))

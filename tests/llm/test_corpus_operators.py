@@ -177,9 +177,11 @@ def test_shards_are_even_gapless_and_keep_copies_together(spark, docs, texts, no
 
 def test_licences_match_in_any_usual_spelling(spark, docs, texts):
     mit = dict(license_scan.TEXTS)["MIT"]
-    rows = [(1, "Copyright (c) 2020 Somebody\n" + mit.upper()), (2, "text\n released under the mit licence!\n"), (3, None), (4, ""), (5, mit + " and more")]
+    rows = [(1, "Copyright (c) 2020 Somebody\n" + mit.upper()), (2, "text\n released under the mit licence!\n"), (3, None), (4, ""), (5, mit + " and more"),
+            (6, "# SPDX-License-Identifier: MIT\nimport os"), (7, 'x\n * Licensed under the Apache License, Version 2.0 (the "License");\n * you may not use'), (6, "MIT")]
     found = license_scan.license_matches(spark.createDataFrame(rows, "doc_id long, text string"), license_scan.licence_digests(spark))
-    assert by_id(found, "licenses", "whole_text") == {1: (["MIT"], True), 2: (["MIT"], False), 3: ([], False), 4: ([], False), 5: ([], False)}
+    assert by_id(found, "licenses", "whole_text") == {1: (["MIT"], True), 2: (["MIT"], False), 3: ([], False), 4: ([], False), 5: ([], False),
+                                                                 6: (["MIT"], False), 7: (["Apache-2.0"], False)}
     assert license_scan.license_matches(docs, license_scan.licence_digests(spark)).count() == len(texts)
 
 
@@ -216,6 +218,13 @@ def test_nearest_vectors_are_exact(spark):
     assert vector_search.nearest(vectors.filter("id < 0"), vectors).count() == 0
 
 
+def test_vectors_without_an_id_and_queries_of_zeros(spark):
+    rows = [(i, [float(i % 3), 1.0]) for i in range(200)] + [(None, [9.0, 9.0]), (3, None), (500, [0.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "id long, vector array<double>")
+    found = vector_search.nearest(vectors, vectors.filter("id = 500 or id is null"), k=3)
+    assert [tuple(r) for r in found.orderBy("rank").collect()] == [(500, i + 1, i, 0.0) for i in range(3)]
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark, no_docs):
     rng = random.Random(2)
     common = {"en": "the of and with that this from have", "de": "der die und nicht mit auch eine von",
@@ -267,6 +276,19 @@ def test_verbatim_leaks_of_a_thousand_items_are_found(spark):
     assert found_leaks(spark, texts, items) == {(i, i) for i in range(1000)}
 
 
+def test_everyday_questions_are_not_found_in_prose(spark):
+    # Made-up questions and answers as short benchmarks hold them, against the licence texts' prose.
+    questions = ["Where is the source of the river", "yes", "no", "What is the name of the work", "Who may use the software", "Is it free of charge", "all of the above",
+                 "What is the purpose of this section", "When does the term of the license end", "How many copies are in the library", "the following conditions",
+                 "What is the best way to make a copy of the key", "Which part of the program is under the control of the user", "none of these"]
+    words = " ".join(f.read_text() for f in sorted(license_scan.FOLDER.glob("*.txt"))).split()
+    prose = [" ".join(words[i:i + 150]) for i in range(0, len(words), 150)]
+    alone = ["yes we can do this", "Yes!", "He asked: what is the name of the work? Nobody knew, and so we went on."]
+    found = found_leaks(spark, prose + alone, questions)
+    assert {x for x in found if x[0] >= len(prose)} == {(len(prose) + 1, 1), (len(prose) + 2, 3)}
+    assert {x for x in found if x[0] < len(prose) and questions[x[1]].lower() not in prose[x[0]].lower()} == set()
+
+
 def test_long_items_are_found(spark):
     rng = random.Random(13)
     items = [made_up_text(rng, n) for n in (20, 400, 1500)]
