@@ -104,7 +104,18 @@ def newest_ids(df: DataFrame, n: int, by: Sequence[str] = ()) -> DataFrame:
     Order is time descending, then id descending; undated rows are never
     newest.  Per group, Spark applies the limit before the shuffle
     (WindowGroupLimit), so a hot group sends at most n rows per task.
+    Without groups only the newest rows leave their tasks: the first n ids among them are
+    certain, and more rows are taken only while repeats leave fewer.
     """
+    if not by:
+        newest_first = df.where(F.col("created_utc").isNotNull()).select("id", "created_utc").orderBy(F.desc("created_utc"), F.desc("id"))
+        rows = 2 * n
+        while True:
+            found, ids = newest_first.limit(rows).agg(F.count(F.lit(1)), F.countDistinct("id")).first()
+            if ids >= n or found < rows:
+                break
+            rows *= 4
+        df = newest_first.limit(rows)
     latest = (df.where(F.col("created_utc").isNotNull())
               .groupBy(*by, "id").agg(F.max("created_utc").alias("created_utc")))
     order = [F.desc("created_utc"), F.desc("id")]

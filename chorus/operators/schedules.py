@@ -150,16 +150,18 @@ def of_users(rows: DataFrame, users: Sequence[str] | DataFrame | None) -> DataFr
     return rows.where(author_key().isin(_named(users)))
 
 
-def _community_side(history: DataFrame, comments: DataFrame, communities: DataFrame | None,
-                    tz: str | None) -> DataFrame:
-    """(id, author_key, cell, n, in_history) of the community comments, repeats collapsed first."""
-    side = comments if communities is None else registered_comments(comments, communities)
-    collapsed = (side.where(F.col("author").isNotNull())
-                 .select("id", author_key().alias("author_key"), week_cell("created_utc", tz).alias("cell"))
-                 .groupBy("id", "author_key", "cell").agg(F.count(F.lit(1)).alias("n")))
-    pairs = history_pairs(history).withColumn("in_history", F.lit(True))
-    return (collapsed.join(pairs, ["id", "author_key"], "left")
-            .withColumn("in_history", F.coalesce(F.col("in_history"), F.lit(False))))
+def _community_side(comments: DataFrame, communities: DataFrame | None) -> DataFrame:
+    return comments if communities is None else registered_comments(comments, communities)
+
+
+def _in_history(side: DataFrame, history: DataFrame, broadcast_limit: int = PAIRS_BROADCAST_LIMIT) -> DataFrame:
+    """The comments whose (id, lower(author)) pair is in the history.  Only these are
+    told apart by id, so counts of all comments never need a shuffle by id."""
+    pairs = history_pairs(history)
+    if fits(history, pairs, broadcast_limit):
+        pairs = F.broadcast(pairs)
+    rows = side.where(F.col("author").isNotNull()).select("id", "author", "created_utc", author_key().alias("author_key"))
+    return rows.join(pairs, ["id", "author_key"], "left_semi")
 
 
 def _history_users(history: DataFrame, users: Sequence[str] | DataFrame | None) -> DataFrame:
@@ -176,11 +178,11 @@ def merged_cells(history: DataFrame, comments: DataFrame, communities: DataFrame
     """(author_key, cells) of the merged schedule: all history rows plus the
     registered-community rows whose (id, author) pair is not in the history."""
     history, comments = of_users(history, users), of_users(comments, users)
-    hist = cell_counts(history, tz)
-    community = (_community_side(history, comments, communities, tz)
-                 .where(~F.col("in_history"))
-                 .groupBy("author_key", "cell").agg(F.sum("n").alias("n")))
-    merged = hist.unionByName(community).groupBy("author_key", "cell").agg(F.sum("n").alias("n"))
+    side = _community_side(comments, communities)
+    # Everything is counted where it is read; what stands on both sides is taken off once.
+    overlap = cell_counts(_in_history(side, history), tz).withColumn("n", -F.col("n"))
+    merged = (cell_counts(history, tz).unionByName(cell_counts(side, tz)).unionByName(overlap)
+              .groupBy("author_key", "cell").agg(F.sum("n").alias("n")))
     return _history_users(history, users).join(per_user_cells(merged), "author_key", "left")
 
 
@@ -206,11 +208,10 @@ def merged_schedule_sources(history: DataFrame, comments: DataFrame, communities
     among them, and the merged total (history + community - overlap)."""
     hist = (history.where(F.col("created_utc").isNotNull())
             .groupBy(author_key().alias("author_key")).agg(F.count(F.lit(1)).alias("history_rows")))
-    community = (_community_side(history, comments, communities, None)
-                 .where(F.col("cell").isNotNull())
-                 .groupBy("author_key")
-                 .agg(F.sum("n").alias("community_rows"),
-                      F.sum(F.when(F.col("in_history"), F.col("n")).otherwise(F.lit(0))).alias("overlap_rows")))
+    side = _community_side(comments, communities)
+    dated = lambda rows, name: (rows.where(F.col("created_utc").isNotNull() & F.col("author").isNotNull())
+                                .groupBy(author_key().alias("author_key")).agg(F.count(F.lit(1)).alias(name)))
+    community = dated(side, "community_rows").join(dated(_in_history(side, history), "overlap_rows"), "author_key", "left")
     out = _history_users(history, users).join(hist, "author_key", "left").join(community, "author_key", "left")
     h, c, o = (F.coalesce(F.col(x), F.lit(0)).cast("long") for x in ("history_rows", "community_rows", "overlap_rows"))
     return out.select("author_key", h.alias("history_rows"), c.alias("community_rows"), o.alias("overlap_rows"),

@@ -33,8 +33,9 @@ class LoadResult:
     audit: DataFrame
 
 
-def _with_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.withColumn("author_key", author_key()) if "author_key" in keys else df
+def with_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`df` with the case-folded user name, if it is a key and not there yet."""
+    return df.withColumn("author_key", author_key()) if "author_key" in keys and "author_key" not in df.columns else df
 
 
 def classify(normalized: DataFrame, stored: DataFrame, keys: Sequence[str],
@@ -46,12 +47,12 @@ def classify(normalized: DataFrame, stored: DataFrame, keys: Sequence[str],
     is scanned but not shuffled.  Rows without an id never match and skip
     the lookup, which keeps them from piling into one partition.
     """
-    tagged = _with_keys(with_reject_reason(normalized, limits), keys)
+    tagged = with_keys(with_reject_reason(normalized, limits), keys)
     with_id = tagged.where(F.col("id").isNotNull())
     batch_keys = with_id.select(*keys).distinct()
     small = fits(with_id, batch_keys, broadcast_limit)
     probe = F.broadcast(batch_keys) if small else batch_keys
-    known = (_with_keys(stored, keys).select(*keys).join(probe, list(keys), "left_semi")
+    known = (with_keys(stored, keys).select(*keys).join(probe, list(keys), "left_semi")
              .distinct().withColumn("_known", F.lit(True)))
     looked_up = with_id.join(F.broadcast(known) if small else known, list(keys), "left")
     no_id = tagged.where(F.col("id").isNull()).withColumn("_known", F.lit(False))
@@ -70,23 +71,22 @@ def load_batch(normalized: DataFrame, store: Store, work_dir: str, limits: Seque
     staged before, appends what the store still lacks, and writes its rejects
     and its audit once, as `batch=<id>` below their locations.  With
     `dedup=False` every valid row is appended, stored or not.  With a
-    `catalogue` of the store's ids, known records are found in it without
-    reading the store, and the appended ids are added to it; it serves stores
-    keyed by id alone.
+    `catalogue` of the store's keys, known records are found in it without
+    reading the store, and the appended ones are added to it.
     """
     spark = normalized.sparkSession
     columns = [f.name for f in store.schema.fields]
     keys = list(keys)
     staging = f"{work_dir}/classified"
     replayed = batch_id is not None and finished(spark, staging)
-    if catalogue is not None and keys != ["id"]:
-        raise ValueError("a catalogue lists ids; it can't tell whether other keys are stored")
+    if catalogue is not None and keys != list(catalogue.keys):
+        raise ValueError(f"the catalogue lists {catalogue.keys}, not {keys}")
     if not replayed:
         if dedup:
             stored = store.read(spark) if catalogue is None else catalogue.covering(normalized)
             classified = classify(normalized, stored, keys, limits)
         else:
-            classified = _with_keys(with_reject_reason(normalized, limits), keys).withColumn("_known", F.lit(False))
+            classified = with_keys(with_reject_reason(normalized, limits), keys).withColumn("_known", F.lit(False))
         classified.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
 
@@ -97,14 +97,14 @@ def load_batch(normalized: DataFrame, store: Store, work_dir: str, limits: Seque
     # and the rows returned are the same.
     inserted = chosen.select(*columns)
     if replayed:
-        missing = _with_keys(inserted, keys).join(_with_keys(store.read(spark), keys).select(*keys), keys, "left_anti")
+        missing = with_keys(inserted, keys).join(with_keys(store.read(spark), keys).select(*keys), keys, "left_anti")
         store.append(missing.select(*columns))
     else:
         store.append(inserted)
 
     if catalogue is not None:
         # Named after the batch's own folder: a replayed batch lists its ids once.
-        catalogue.add(inserted.select("id").distinct(), uuid.uuid5(uuid.NAMESPACE_URL, work_dir).hex)
+        catalogue.add(with_keys(inserted, keys).select(*keys).distinct(), uuid.uuid5(uuid.NAMESPACE_URL, work_dir).hex)
 
     rejected = staged.where(~F.col("_known") & F.col("reject_reason").isNotNull()).select(*columns, "reject_reason")
     audit = audit_counts(staged, keys)

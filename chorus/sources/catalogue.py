@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from chorus.sources.stores import exists, finished
 
 RANGE_CHARS = 4
-SCHEMA = "id string, copies bigint, is_new boolean"
 # Ranges that are named to Spark one by one; a batch that touches more reads the whole catalogue.
 MAX_NAMED_RANGES = 10_000
 
@@ -29,17 +28,20 @@ def id_range(c: str | Column = "id") -> Column:
 
 @dataclass
 class IdCatalogue:
-    """One row for each stored id: `copies` stored rows carry it; `is_new` if a load added it since the catalogue was made.
+    """One row for each stored key: `copies` stored rows carry it; `is_new` if a load added it since the catalogue was made.
+
+    Keys are ids, or ids with further text columns, such as the user of a history.
 
     The catalogue at `location` consists of numbered versions; the newest finished one counts.
     A version grows by one folder a load; `compact` gathers them in the next version.
     """
 
     location: str
+    keys: tuple[str, ...] = ("id",)
 
     def create(self, stored: DataFrame) -> None:
-        """List all ids of a store (`id`)."""
-        ids = stored.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("copies"))
+        """List all keys of a store's rows."""
+        ids = stored.where(F.col("id").isNotNull()).groupBy(*self.keys).agg(F.count(F.lit(1)).alias("copies"))
         self._write_version(ids.withColumn("is_new", F.lit(False)), 0)
 
     def compact(self, spark: SparkSession) -> None:
@@ -55,10 +57,10 @@ class IdCatalogue:
         rows = self._ranges(batch.sparkSession)
         return (rows.where(F.col("id_range").isin([r[0] for r in touched])) if len(touched) <= MAX_NAMED_RANGES else rows).drop("id_range")
 
-    def add(self, ids: DataFrame, load: str) -> None:
-        """List the ids that a load appended, each once.  The same load again replaces its own ids."""
-        self._write(ids.select("id", F.lit(1).cast("long").alias("copies"), F.lit(True).alias("is_new")),
-                    f"{self._folder(self._version(ids.sparkSession))}/load={load}")
+    def add(self, keys: DataFrame, load: str) -> None:
+        """List the keys that a load appended, each once.  The same load again replaces its own."""
+        self._write(keys.select(*self.keys, F.lit(1).cast("long").alias("copies"), F.lit(True).alias("is_new")),
+                    f"{self._folder(self._version(keys.sparkSession))}/load={load}")
 
     def _folder(self, version: int) -> str:
         return f"{self.location}/version-{version}"
@@ -72,7 +74,8 @@ class IdCatalogue:
         return version
 
     def _ranges(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.schema(f"{SCHEMA}, load string, id_range string").parquet(self._folder(self._version(spark)))
+        columns = ", ".join(f"{k} string" for k in self.keys)
+        rows = spark.read.schema(f"{columns}, copies bigint, is_new boolean, load string, id_range string").parquet(self._folder(self._version(spark)))
         return rows.drop("load")
 
     def _write_version(self, rows: DataFrame, version: int) -> None:

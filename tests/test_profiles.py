@@ -102,3 +102,12 @@ def test_recent_history_ranks_newest_first(spark):
              ("a", "2017-01-03 00:00:00")]]
     r = profiles.recent_history(rows_of(spark, schemas.COMMENTS, rows), n=2).orderBy("rank").collect()
     assert [(x["id"], x["rank"]) for x in r] == [("a", 1), ("c", 2)]
+
+
+def test_newest_ids_among_many_repeats(spark):
+    from chorus.operators.profiles import newest_ids
+
+    rows = [dict(id=f"c{i}", subreddit="a", created_utc=at(f"2017-01-{1 + i:02}")) for i in range(20) for _ in range(1 + 40 * (i > 16))]
+    frame = rows_of(spark, schemas.COMMENTS, rows + [dict(id="undated", subreddit="a")])
+    assert [r["id"] for r in newest_ids(frame, 5).orderBy("rank").collect()] == ["c19", "c18", "c17", "c16", "c15"]
+    assert newest_ids(frame, 100).count() == 20

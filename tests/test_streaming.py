@@ -8,9 +8,9 @@ import re
 import time
 
 from chorus import schemas
-from chorus.operators.normalize import normalize_comments
+from chorus.operators.normalize import normalize_comments, normalize_history
 from chorus.plans import store_reports
-from chorus.plans.loading import comment_store
+from chorus.plans.loading import comment_store, history_store, load_batch, with_keys
 from chorus.session import run_folder
 from chorus.sources.catalogue import IdCatalogue
 from chorus.sources.tables import load
@@ -145,6 +145,18 @@ def test_a_load_reads_only_the_ranges_of_its_ids(spark):
     assert rows(catalogue.read(spark)) == listed | {"4000000": (1, True)}
 
 
+def test_a_history_is_catalogued_by_user_and_id(spark):
+    run = run_folder(spark, "test-history-catalogue")
+    store, catalogue = history_store(f"{run}/histories"), IdCatalogue(f"{run}/keys", ("author_key", "id"))
+    history = lambda *keys: normalize_history(rows_of(spark, schemas.RAW_COMMENT, [record(i) | {"author": a} for a, i in keys]))
+    store.append(history(("Ann", "1"), ("bob", "2")))
+    catalogue.create(with_keys(store.read(spark), catalogue.keys))
+    for n in range(2):  # the second load finds everything stored
+        load_batch(history(("ANN", "1"), ("ann", "2"), ("bob", "2"), ("cat", "3")), store, f"{run}/staging-{n}", schemas.HISTORY_LIMITS,
+                   catalogue.keys, catalogue=catalogue)
+        assert sorted((r["author"], r["id"]) for r in store.read(spark).collect()) == [("Ann", "1"), ("ann", "2"), ("bob", "2"), ("cat", "3")]
+
+
 def test_a_batch_replayed_after_a_crash_leaves_no_trace(spark):
     import os
     import shutil
