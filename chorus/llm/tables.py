@@ -61,6 +61,7 @@ _ROW_BITS = 33
 
 def _ranged(rows: DataFrame, *order: str) -> DataFrame:
     """`rows` range-sorted into a written table, with their place in it as `_at`."""
+    rows = written(rows, "unordered")  # finding the ranges reads all rows once more
     return written(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()), "ordered")
 
 
