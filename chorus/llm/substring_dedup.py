@@ -210,7 +210,8 @@ def _numbered(docs: DataFrame) -> DataFrame:
     known = texts.select("doc_id", F.xxhash64("text").alias("text_hash")).distinct()
     n_known, n_ids, n_with_id = known.agg(F.count("*"), F.countDistinct("doc_id"), F.count("doc_id")).first()
     if n_known == n_ids == n_with_id:
-        return texts.withColumn("id", F.col("doc_id"))
+        # No id is null here.  Saying so leaves both joins the same texts to read.
+        return texts.withColumn("id", F.coalesce("doc_id", F.lit(0)))
     numbers = in_order(known, "doc_id", "text_hash").select(F.col("doc_id").alias("_id"), "text_hash", F.col("number").alias("id"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("text_hash"))
     return texts.join(numbers, same).select("doc_id", "text", "id")
