@@ -5,8 +5,8 @@ texts always share a shard.  Each node is split along the dimension in which
 its points spread widest, at the weighted median, or at the fitting fraction
 where the number of shards is odd.  Medians are found by summing bytes over
 4,096 equal cells and again inside the cell that holds the median: each step is
-one aggregation for all nodes of a level, and the driver only sees the cells of
-the nodes, whose number is bounded by the number of shards.
+one aggregation for all nodes of a level, and the driver only sees one row for
+each node.
 
 A null text has no bytes.  Null metadata sorts lowest.  Rows that repeat a
 doc_id are rows of their own.  An empty table gives an empty result.  A text
@@ -15,7 +15,7 @@ whose copies outweigh a whole shard makes that shard larger, as it is not cut.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chorus.llm.tables import digest, numbered, written
@@ -56,23 +56,20 @@ def _cuts(points: DataFrame, names: list[str], leaves: dict[int, int]) -> dict[i
     spark = points.sparkSession
     for step in range(BITS // STEP_BITS):
         shift = BITS - STEP_BITS * (step + 1)
-        nodes = spark.createDataFrame([(n, widest[n], low[n]) for n in widest], "node long, axis string, low long")
+        nodes = spark.createDataFrame([(n, widest[n], low[n], before[n], goal[n]) for n in widest],
+                                      "node long, axis string, low long, before long, goal double")
         at = F.coalesce(*[F.when(F.col("axis") == n, F.col(n)) for n in names]) - F.col("low")
         cells = (points.join(nodes, "node").withColumn("cell", F.shiftright(at, shift))
                  .filter(F.col("cell").between(0, (1 << STEP_BITS) - 1))
-                 .groupBy("node", "cell").agg(F.sum("bytes").alias("bytes")).collect())
-        by_node: dict[int, list[tuple[int, int]]] = {}
-        for r in cells:
-            by_node.setdefault(r["node"], []).append((r["cell"], r["bytes"]))
-        for node, found in by_node.items():
-            found.sort()
-            for cell, size in found:
-                # Stop in the cell in which the goal lies; at the last step, on its nearer side.
-                here = before[node] + size
-                if here >= goal[node] or cell == found[-1][0]:
-                    break
-                before[node] = here
+                 .groupBy("node", "cell").agg(F.sum("bytes").alias("bytes"), F.first("before").alias("before"), F.first("goal").alias("goal"))
+                 .withColumn("here", F.col("before") + F.sum("bytes").over(Window.partitionBy("node").orderBy("cell"))))
+        # The cell in which the goal lies: the first that reaches it, or else the last.
+        found = F.struct("cell", "here", "bytes")
+        reached = cells.groupBy("node").agg(F.coalesce(F.min(F.when(F.col("here") >= F.col("goal"), found)), F.max(found)).alias("found"))
+        for node, (cell, here, size) in reached.collect():
+            before[node] = here - size
             low[node] += cell << shift
+            # At the last step, cut on the cell's nearer side.
             if shift == 0 and here - goal[node] > goal[node] - before[node]:
                 low[node] -= 1
     return {n: (widest[n], low[n]) for n in widest}
