@@ -47,7 +47,7 @@ def deduplicated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's score under a language model that learns from six sevenths of them."""
     docs = load(spark, tables_dir, "documents")
-    scored = ngram_lm.score_texts(docs, fold(7) != 2)
+    scored, _ = ngram_lm.fit_and_score(docs, fold(7) != 2)
     return scored.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

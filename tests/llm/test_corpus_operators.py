@@ -10,12 +10,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chorus.llm import (decontamination, language_id, license_scan, line_dedup, near_duplicates, ngram_lm, sharding, source_mix,
                         substring_dedup, vector_search)
+from chorus.llm.words import word_hashes
 
 # `h1`, `id`, `key` and `block` clash with names that the operators use inside.
 COLUMNS = "doc_id long, text string, lang string, source string, h1 string, id int, key string, block int"
@@ -110,33 +112,65 @@ def test_prefixes_shorten_until_the_recall_is_reached():
     assert lengths == sorted(lengths) and lengths[0] < lengths[2]
 
 
-def test_language_model_scores(docs, texts, no_docs):
+def test_language_model_scores(docs, texts, no_docs, monkeypatch):
+    # Few frequent tokens and small buckets, so that trigrams go by each of their tokens.
+    monkeypatch.setattr(ngram_lm, "FREQUENT", 20)
+    monkeypatch.setattr(ngram_lm, "SHARES", 150)
+    monkeypatch.setattr(ngram_lm, "BUCKET_TEXT_BYTES", 50_000)
     learned = lambda i: zlib.crc32(str(i).encode()) % 7 != 2
     tokens = lambda t: [w.translate({c: c + 32 for c in range(65, 91)}) for w in words(t)] + ["</s>"]
-    counts, pairs, starts = Counter(), Counter(), 0
+    counts, pairs, triples, starts = Counter(), Counter(), Counter(), 0
     for i, t in texts.items():
         if learned(i):
-            counts.update(tokens(t))
-            pairs.update(zip(["<s>", *tokens(t)], tokens(t)))
+            own = tokens(t)
+            counts.update(own)
+            pairs.update(zip(["<s>", *own], own))
+            triples.update(zip(["<s>", "<s>", *own], ["<s>", *own], own))
             starts += 1
-    size, prior = sum(counts.values()) + len(counts) + 1, 200.0
-    contexts = {**counts, "<s>": starts}
-    found = by_id(ngram_lm.score_texts(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2, prior),
-                  "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    size, pair_prior, trigram_prior = sum(counts.values()) + len(counts) + 1, 50.0, 5.0
+    contexts, pairs["<s>", "<s>"] = {**counts, "<s>": starts}, starts
+    least = sorted(counts.values(), reverse=True)[149]
+    assert sum(n >= least for n in counts.values()) >= 150
+    scores, model = ngram_lm.fit_and_score(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2, pair_prior, trigram_prior)
+    assert model.buckets > 2
+    found = by_id(scores, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    # Which tokens have a share of their own is decided by count; equal counts at the edge by hash.
+    own_share = {w for w in counts if _has_share(model, w)}
+    others = [w for w in counts if w not in own_share]
+    assert len(own_share) == 150 and all(counts[w] <= least for w in others)
+    rest = (sum(counts[w] for w in others) + len(others) + 1) / (len(others) + 1)
+    share = lambda w: (counts[w] + 1 if w in own_share else rest) / size
+
+    def chance(a, b, c):
+        after_pair = (pairs[b, c] + pair_prior * share(c)) / (contexts.get(b, 0) + pair_prior)
+        return (triples[a, b, c] + trigram_prior * after_pair) / (pairs[a, b] + trigram_prior)
+
     for i, t in texts.items():
         own = tokens(t)
         base = sum(math.log10((counts[w] + 1) / size) for w in own)
-        model = sum(math.log10((pairs[v, w] + prior * (counts[w] + 1) / size) / (contexts.get(v, 0) + prior)) for v, w in zip(["<s>", *own], own))
+        score = sum(math.log10(chance(*x)) for x in zip(["<s>", "<s>", *own], ["<s>", *own], own))
         assert found[i][:3] == (len(own), sum(counts[w] > 0 for w in own), sum(counts.values()))
-        assert found[i][3] == pytest.approx(base) and found[i][4] == pytest.approx(model, rel=1e-3)
-    assert ngram_lm.score_texts(no_docs, F.lit(True)).count() == 0
+        assert found[i][3] == pytest.approx(base) and found[i][4] == pytest.approx(score, rel=1e-3)
+    # The probabilities of all tokens, and of one unknown token for all others, add up to 1.
+    assert sum(chance("w1", "w2", w) for w in [*counts, "unknown"]) == pytest.approx(1)
+    # The written levels give the same scores again, without learning.
+    again = by_id(ngram_lm.score_texts(docs, model), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    assert all(again[i] == pytest.approx(found[i]) for i in found) and len(again) == len(found)
+    nothing, untrained = ngram_lm.fit_and_score(no_docs, F.lit(True))
+    assert nothing.count() == 0
+    assert by_id(ngram_lm.score_texts(docs, untrained), "n_known")[1] == 0
+
+
+def _has_share(model, word):
+    token = np.uint64(ngram_lm.END) if word == "</s>" else word_hashes(pa.array([word]))[1][0]
+    return bool(np.isin(token & np.uint64((1 << 31) - 1), model.names))
 
 
 def test_sorted_sequences_find_their_members():
     rng = np.random.default_rng(1)
     for n, universe in ((0, 10), (1, 1), (500, 1 << 40), (400, 401)):
         values = np.unique(rng.integers(0, universe, n, dtype=np.uint64))
-        code = ngram_lm.EliasFano(values, universe)
+        code = ngram_lm.EliasFano.of(values, universe)
         asked = np.concatenate([values, rng.integers(0, universe, 50, dtype=np.uint64)])
         place = {int(v): i for i, v in enumerate(values)}
         assert code.find(asked).tolist() == [place.get(int(v), -1) for v in asked]
