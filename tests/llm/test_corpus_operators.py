@@ -134,12 +134,11 @@ def test_language_model_scores(docs, texts, no_docs, monkeypatch):
     scores, model = ngram_lm.fit_and_score(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2, pair_prior, trigram_prior)
     assert model.buckets > 2
     found = by_id(scores, "n_tokens", "n_known", "train_tokens", "base_score", "score")
-    # Which tokens have a share of their own is decided by count; equal counts at the edge by hash.
+    # Which tokens' shares every task knows is decided by count; equal counts at the edge by hash.
     own_share = {w for w in counts if _has_share(model, w)}
     others = [w for w in counts if w not in own_share]
     assert len(own_share) == 150 and all(counts[w] <= least for w in others)
-    rest = (sum(counts[w] for w in others) + len(others) + 1) / (len(others) + 1)
-    share = lambda w: (counts[w] + 1 if w in own_share else rest) / size
+    share = lambda w: (counts[w] + 1) / size
 
     def chance(a, b, c):
         after_pair = (pairs[b, c] + pair_prior * share(c)) / (contexts.get(b, 0) + pair_prior)
@@ -163,7 +162,25 @@ def test_language_model_scores(docs, texts, no_docs, monkeypatch):
 
 def _has_share(model, word):
     token = np.uint64(ngram_lm.END) if word == "</s>" else word_hashes(pa.array([word]))[1][0]
-    return bool(np.isin(token & np.uint64((1 << 31) - 1), model.names))
+    return bool(np.isin(token & ngram_lm.KEY, model.ranked))
+
+
+def test_every_token_has_its_own_probability(spark, monkeypatch):
+    monkeypatch.setattr(ngram_lm, "FREQUENT", 1)
+    monkeypatch.setattr(ngram_lm, "SHARES", 2)
+    # Made-up texts: "often" occurs 9 times, "once" once, "never" not at all; none of them after "start".
+    learned = ["the start the"] * 20 + [f"x{i} often" for i in range(9)] + ["y once"]
+    rows = [(i, t, True) for i, t in enumerate(learned)] + [(100 + i, f"start {w}", False) for i, w in enumerate(["often", "once", "never"])]
+    scores, model = ngram_lm.fit_and_score(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), F.col("learn"))
+    size, starts = sum(len(t.split()) + 1 for t in learned) + 15 + 1, 20
+    assert model.size == size
+    tokens = {r["doc_id"]: r["score"] for r in scores.collect()}
+    end = (30 + 1) / size
+    for i, (count, after) in enumerate([(9, 9), (1, 1), (0, 0)]):
+        chance = 200 * (count + 1) / size / (starts + 200)
+        last = (after + 200 * end) / (count + 200)
+        first = (2 * 200 * 21 / size / (30 + 200)) / (30 + 2)
+        assert tokens[100 + i] == pytest.approx(math.log10(first * chance * last), rel=1e-3)
 
 
 def test_sorted_sequences_find_their_members():
