@@ -16,7 +16,7 @@ def replies(comments: DataFrame, submissions: DataFrame) -> DataFrame:
     """(replier, author, n): distinct comments of one user that answer another's comment or submission."""
     posts = lambda rows, kind: rows.select(F.concat(F.lit(kind), "id").alias("name"), author_key().alias("author"))
     posted = posts(comments, "t1_").unionByName(posts(submissions, "t3_")).where("author IS NOT NULL AND name IS NOT NULL").distinct()
-    return (comments.select(author_key().alias("replier"), F.col("parent_id").alias("name"), "id").join(posted, "name")
+    return (comments.select(author_key().alias("replier"), F.col("parent_id").alias("name"), "id").join(posted.hint("merge"), "name")
             .where("replier <> author").groupBy("replier", "author").agg(F.countDistinct("id").alias("n")))
 
 
@@ -27,19 +27,21 @@ def user_influence(comments: DataFrame, submissions: DataFrame, damping: float =
     Influence is weighted PageRank: each user passes `damping` of theirs to the
     users they answer, by the number of replies, or to all alike if they answer
     nobody, and the rest is spread evenly.  Steps repeat until all changes add up to less than `tolerance`.  Each
-    step is a written table, so a lost executor repeats one step at most.
+    step is a written table, so a lost executor repeats one step at most.  All
+    joins are sort-merge joins: a broadcast would pass the users through the driver in every step.
     """
     spark = comments.sparkSession
     run = run_folder(spark, "user_influence")
     edges = replies(comments, submissions)
     edges.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("replier"))).write.parquet(f"{run}/replies")
-    # Kept in place by replier: no step moves the replies again.
-    edges = spark.read.parquet(f"{run}/replies").repartition("replier").persist()
+    # Kept in place and in order by replier: no step moves or sorts the replies again.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = spark.read.parquet(f"{run}/replies").repartition(parts, "replier").sortWithinPartitions("replier").persist()
     users = comments.select(author_key().alias("author_key")).unionByName(submissions.select(author_key().alias("author_key")))
     users = users.where("author_key IS NOT NULL").distinct()
     n_users = users.count()
     answering = edges.select(F.col("replier").alias("author_key"), F.lit(True).alias("answers")).distinct()
-    ranks = users.join(answering, "author_key", "left").withColumn("influence", F.lit(1.0 / max(n_users, 1)))
+    ranks = users.join(answering.hint("merge"), "author_key", "left").withColumn("influence", F.lit(1.0 / max(n_users, 1)))
     try:
         for step in range(max_steps + 1):
             state = Observation()
@@ -51,10 +53,10 @@ def user_influence(comments: DataFrame, submissions: DataFrame, damping: float =
             silent = state.get["silent"]
             if state.get["change"] < tolerance or not n_users:
                 break
-            passed = (edges.join(ranks.select(F.col("author_key").alias("replier"), "influence"), "replier")
+            passed = (edges.join(ranks.select(F.col("author_key").alias("replier"), "influence").hint("merge"), "replier")
                       .groupBy(F.col("author").alias("author_key")).agg(F.sum(F.col("influence") * F.col("share")).alias("passed")))
             everyone = (1 - damping + damping * silent) / n_users
-            ranks = (ranks.select("author_key", "answers", F.col("influence").alias("before")).join(passed, "author_key", "left")
+            ranks = (ranks.select("author_key", "answers", F.col("influence").alias("before")).join(passed.hint("merge"), "author_key", "left")
                      .withColumn("influence", everyone + damping * F.coalesce("passed", F.lit(0.0))).drop("passed"))
         else:
             raise RuntimeError(f"influence did not settle within {max_steps} steps")
@@ -62,7 +64,7 @@ def user_influence(comments: DataFrame, submissions: DataFrame, damping: float =
         edges.unpersist()
     answered = spark.read.parquet(f"{run}/replies").groupBy(F.col("author").alias("author_key")).agg(
         F.count(F.lit(1)).alias("repliers"), F.sum("n").alias("replies"))
-    return ranks.join(answered, "author_key", "left").select(
+    return ranks.join(answered.hint("merge"), "author_key", "left").select(
         "author_key", F.coalesce("repliers", F.lit(0)).cast("long").alias("repliers"), F.coalesce("replies", F.lit(0)).cast("long").alias("replies"), "influence")
 
 

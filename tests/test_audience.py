@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chorus import schemas
 from chorus.operators import engagement, network, topics
-from chorus.session import run_folder
+from chorus.session import run_folder, setting
 from chorus.sources.tables import load
 from chorus.streaming.ingest import stream_records
 from chorus.streaming.trends import read_current, stream_community_trend, write_changes
@@ -47,6 +47,13 @@ def test_influence_solves_its_equations(spark):
     assert {u: (r["repliers"], r["replies"]) for u, r in got.items() if r["replies"]} == {"gus": (1, 1), "ann": (2, 2), "bob": (1, 1), "eve": (1, 1), "fay": (1, 1)}
 
 
+def test_influence_passes_no_table_through_the_driver(spark):
+    comments = [dict(id=str(i), subreddit="a", author=f"user{i % 7}", parent_id=f"t1_{i // 2}") for i in range(1, 40)]
+    with setting(spark, "spark.sql.maxBroadcastTableSize", "1b"):  # any broadcast fails
+        found = network.user_influence(rows_of(spark, schemas.COMMENTS, comments), rows_of(spark, schemas.SUBMISSIONS, [])).collect()
+    assert len(found) == 7 and abs(sum(r["influence"] for r in found) - 1) < 1e-9
+
+
 def test_influence_without_users(spark):
     none = rows_of(spark, schemas.COMMENTS, [])
     assert network.user_influence(none, rows_of(spark, schemas.SUBMISSIONS, [])).count() == 0
